@@ -18,6 +18,8 @@ from alertloom.model import TICK_SECONDS
 from alertloom.operators import alerts as A
 from alertloom.operators import cases as C
 from alertloom.operators import detect as D
+from alertloom.operators import lifecycle as LC
+from alertloom.operators import resolution as RS
 from alertloom.operators import rules as R
 from alertloom.operators import windows as W
 from alertloom.session import register_functions
@@ -127,3 +129,26 @@ class Funnel:
         ack = self.table("alert_acks").agg(F.max("acked_at").alias("t"))
         clo = self.table("case_closures").agg(F.max("closed_at").alias("t"))
         return ev.unionByName(ack).unionByName(clo).agg(F.max("t").alias("as_of"))
+
+    # ---- resolution and lifecycle ----------------------------------------
+    @cached_property
+    def keyed_alerts(self) -> DataFrame:
+        return RS.with_alert_id(self.alerts)
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        return RS.resolutions(self.alerts, self.table("alert_acks"))
+
+    @cached_property
+    def keyed_members(self) -> DataFrame:
+        return RS.with_alert_id(self.members)
+
+    def as_of_micros(self) -> int:
+        """Latest input time in epoch micros (one small aggregate)."""
+        row = self.latest_input_time().select(F.unix_micros("as_of").alias("u")).first()
+        return int(row["u"])
+
+    def history(self, as_of: int | None = None, closures: bool = True):
+        as_of = self.as_of_micros() if as_of is None else as_of
+        clo = self.table("case_closures") if closures else None
+        return LC.history(self.keyed_members, self.resolved, clo, self.case_types, as_of)
