@@ -291,3 +291,24 @@ def attach_or_open(spark: SparkSession, root: str, cut: str = "2026-02-15T00:00:
     return C.attach_or_open(f.members, f.case_types, ts(cut)).select(
         "case_type_id", "classifier", "opened_at", "last_alert_at", "alert_count", "origin")
 
+
+
+# ---- rule isolation ---------------------------------------------------------
+
+def rule_isolation(spark: SparkSession, root: str) -> DataFrame:
+    """Every rule expression that cannot run, whether or not the rule is active.
+
+    Event conditions are analysed over event columns, case filters and
+    classifiers over alert columns and action inputs over case columns;
+    window rules need a known function and operator and a usable
+    threshold. The other rules keep running whatever this reports.
+    """
+    from alertloom.operators import actions as X
+    from alertloom.operators import rules as R
+    from alertloom.sources.tables import rule_rows
+    f = Funnel(spark, root)
+    _, ev_err = R.compile_event_rules(spark, f.event_rule_rows, only_active=False)
+    _, win_err = R.compile_window_rules(f.window_rule_rows, only_active=False)
+    _, ct_err = R.compile_case_types(spark, f.case_type_rows)
+    actions = X.compile_actions(spark, rule_rows(f.table("action_defs")))
+    return R.errors_frame(spark, ev_err + win_err + ct_err + X.input_errors(actions))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,3 +96,21 @@ def scratch_path(spark: SparkSession, name: str) -> str | None:
     if not d:
         return None
     return f"{d.rstrip('/')}/alertloom-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def work_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for the tables a job writes (requests, logs, checkpoints).
+
+    It lies under the cluster's shared checkpoint folder
+    (``spark.checkpoint.dir``). Only a local-mode session without that
+    setting gets a folder of its own on this machine; a cluster session
+    without it is an error, since executors could not share the files.
+    """
+    path = scratch_path(spark, name)
+    if path is not None:
+        return path
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    base = tempfile.mkdtemp(prefix="alertloom-")
+    spark.conf.set("spark.checkpoint.dir", base)
+    return f"{base}/alertloom-{name}-{uuid.uuid4().hex[:12]}"
