@@ -27,6 +27,17 @@ def _carried(rule: EventRule):
     )
 
 
+def _in_force(rule: EventRule):
+    """True where the rule version is in force at the event's time."""
+    t = F.unix_micros(F.col("occurred_at"))
+    cond = F.lit(True)
+    if rule.valid_from_us is not None:
+        cond = cond & (t >= F.lit(rule.valid_from_us))
+    if rule.valid_to_us is not None:
+        cond = cond & (t < F.lit(rule.valid_to_us))
+    return cond
+
+
 def rule_matches(events: DataFrame, rules: list[EventRule]) -> DataFrame:
     """(rule, event columns, carried) for every (rule, event) pair that matches.
 
@@ -45,7 +56,7 @@ def rule_matches(events: DataFrame, rules: list[EventRule]) -> DataFrame:
     topics = sorted({r.topic for r in live})
     with lenient_expressions(spark):
         hits = F.array(*[
-            F.when((F.col("topic") == F.lit(r.topic)) & F.coalesce(F.expr(r.condition), F.lit(False)),
+            F.when((F.col("topic") == F.lit(r.topic)) & _in_force(r) & F.coalesce(F.expr(r.condition), F.lit(False)),
                    F.struct(F.lit(r.idx).alias("rule"), F.lit(r.id).alias("detector_id"),
                             F.lit(r.name).alias("detector_name"), F.lit(r.severity).alias("severity"),
                             F.lit(r.condition).alias("condition"), _carried(r).alias("carried")))

@@ -94,6 +94,9 @@ class EventRule:
     carry_fields: list[str]
     active: bool
     boolean: bool = True
+    # Validity of this rule version by event time, in epoch micros: [from, to).
+    valid_from_us: int | None = None
+    valid_to_us: int | None = None
 
 
 @dataclass

@@ -142,16 +142,12 @@ def _breach(rules: list[WindowRule], rule: Column, value: Column) -> Column:
     return F.coalesce(out, F.lit(False))
 
 
-def window_values(events: DataFrame, rules: list[WindowRule], tick: int = TICK_SECONDS,
-                  breaching_only: bool = True) -> DataFrame:
-    """(rule, dims, m, value, sample_size) for every breaching (rule, tick m, group).
+def window_spans(events: DataFrame, rules: list[WindowRule], tick: int = TICK_SECONDS) -> DataFrame:
+    """(rule, dims, m, next_m, measures..., value): the aggregate over ticks [m, next_m).
 
-    The tick instant is ``m * tick`` seconds since the epoch. With
-    ``breaching_only=False`` every tick with a non-empty window is returned.
+    One row per stretch of ticks over which a group's window contents do
+    not change and are not empty; the threshold is not applied yet.
     """
-    if not rules:
-        return events.sparkSession.createDataFrame(
-            [], "rule INT, dims ARRAY<STRING>, m BIGINT, value DOUBLE, sample_size BIGINT")
     hits = rule_hits(events, rules, tick)
     panes = hits.groupBy("rule", "dims", "k").agg(*_measures(F.col("x")))
 
@@ -188,14 +184,55 @@ def window_values(events: DataFrame, rules: list[WindowRule], tick: int = TICK_S
     ).where(F.col("kind") == 1)
     spans = at_change.withColumn("next_m", F.lead("m").over(part))
     value = aggregate_value(rules, rix)
-    spans = spans.where((F.col("cnt") > 0) & (F.col("next_m") > F.col("m"))).withColumn("value", value)
+    return spans.where((F.col("cnt") > 0) & (F.col("next_m") > F.col("m"))).select(
+        "rule", "dims", "m", "next_m", *MEASURES, value.alias("value"))
+
+
+def window_values(events: DataFrame, rules: list[WindowRule], tick: int = TICK_SECONDS,
+                  breaching_only: bool = True) -> DataFrame:
+    """(rule, dims, m, value, sample_size) for every breaching (rule, tick m, group).
+
+    The tick instant is ``m * tick`` seconds since the epoch. With
+    ``breaching_only=False`` every tick with a non-empty window is returned.
+    """
+    if not rules:
+        return events.sparkSession.createDataFrame(
+            [], "rule INT, dims ARRAY<STRING>, m BIGINT, value DOUBLE, sample_size BIGINT")
+    spans = window_spans(events, rules, tick)
     if breaching_only:
-        spans = spans.where(_breach(rules, rix, F.col("value")))
+        spans = spans.where(_breach(rules, F.col("rule"), F.col("value")))
     return spans.select(
         "rule", "dims", F.explode(F.sequence(F.col("m"), F.col("next_m") - 1)).alias("m"),
         "value", F.col("cnt").alias("sample_size"))
 
 
+def versioned_window_values(events: DataFrame, rules: list[WindowRule], versions: DataFrame,
+                            tick: int = TICK_SECONDS) -> DataFrame:
+    """Breaching (rule, dims, m, value, sample_size, threshold) under rule versions.
+
+    ``versions`` has one row per active rule version: ``rule``,
+    ``threshold`` and the tick range ``[m_lo, m_hi)`` over which it is in
+    force. Spans are computed once per rule, since versions differ only in
+    threshold and activity, then cut to each version's ticks.
+    """
+    if not rules:
+        return events.sparkSession.createDataFrame(
+            [], "rule INT, dims ARRAY<STRING>, m BIGINT, value DOUBLE, sample_size BIGINT, threshold DOUBLE")
+    spans = window_spans(events, rules, tick)
+    # one row per rule version: a configuration-sized table, safe to broadcast
+    j = spans.join(F.broadcast(versions), "rule")
+    lo = F.greatest(F.col("m"), F.col("m_lo"))
+    hi = F.least(F.col("next_m"), F.col("m_hi"))
+    rix = F.col("rule")
+    breach = None
+    for r in rules:
+        b = breaches(F.col("value"), r.operator, F.col("threshold"))
+        breach = F.when(rix == r.idx, b) if breach is None else breach.when(rix == r.idx, b)
+    kept = j.where((lo < hi) & F.coalesce(breach, F.lit(False)))
+    return kept.select("rule", "dims", F.explode(F.sequence(lo, hi - 1)).alias("m"), "value",
+                       F.col("cnt").alias("sample_size"), "threshold")
+
+
 def late_window_values(events: DataFrame, rules: list[WindowRule], tick: int = TICK_SECONDS) -> DataFrame:
     """Breaching (rule, dims, m, value, sample_size) counting only arrived events.
 
