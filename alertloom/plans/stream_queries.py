@@ -30,3 +30,11 @@ def stream_window_alerts(spark: SparkSession, root: str, out_dir: str | None = N
     SD.run_window_alert_stream(spark, root, out_dir)
     SD.flush_windows(spark, root, out_dir)
     return spark.read.parquet(f"{out_dir}/alerts").select(*W.WINDOW_ALERT_COLUMNS)
+
+
+def stream_rule_reload(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Alerts from a telemetry stream whose rules and edits are re-read every micro-batch."""
+    out_dir = out_dir or work_path(spark, "stream-rule-reload")
+    SD.run_rule_reload_stream(spark, root, out_dir)
+    SD.flush_rule_reload(spark, root, out_dir)
+    return spark.read.parquet(f"{out_dir}/alerts").select(*SD.REPLAY_COLUMNS)

@@ -198,3 +198,92 @@ def flush_windows(spark: SparkSession, root: str, out_dir: str, tick: int = TICK
     if lo < hi:
         write_batch(window_alerts_for_ticks(stored, rules, lo, hi, tick), f"{out_dir}/alerts", FLUSH_BATCH)
         write_batch(spark.createDataFrame([(hi - 1,)], "done_m BIGINT"), f"{out_dir}/progress", FLUSH_BATCH)
+
+
+# ---- rules reloaded between micro-batches ---------------------------------------------
+
+def _versioned_rules(spark: SparkSession, root: str, tick: int):
+    """Event rule versions, base window rules and their version frame, read afresh."""
+    from alertloom.operators import versions as V
+    edits = V.edit_rows(read_table(spark, root, "rule_edits"))
+    ev_rows = rule_rows(read_table(spark, root, "event_rules"))
+    win_rows = rule_rows(read_table(spark, root, "window_rules"))
+    ev_rules, _ = V.compile_event_versions(spark, V.versions(ev_rows, edits, "event"))
+    base, _ = R.compile_window_rules(win_rows, only_active=False)
+    frame = V.window_version_frame(spark, base, V.versions(win_rows, edits, "window"), tick)
+    topics = sorted({r["topic"] for r in ev_rows + win_rows if r.get("topic")})
+    return ev_rules, base, frame, topics
+
+
+REPLAY_COLUMNS = ["alert_kind", "detector_id", "event_id", "raised_at", "dimension_values", "source", "severity",
+                  "observed", "threshold"]
+
+
+def _event_replay_alerts(events: DataFrame, ev_rules) -> DataFrame:
+    return D.rule_matches(events, ev_rules).select(
+        F.lit("event").alias("alert_kind"), "detector_id", "event_id", F.col("occurred_at").alias("raised_at"),
+        F.lit(None).cast("array<string>").alias("dimension_values"), "source", "severity",
+        F.lit(None).cast("double").alias("observed"), F.lit(None).cast("double").alias("threshold"))
+
+
+def _window_replay_alerts(events: DataFrame, base, frame: DataFrame, lo_m: int, hi_m: int, tick: int) -> DataFrame:
+    spark = events.sparkSession
+    longest = max(r.window_seconds for r in base)
+    start = F.timestamp_micros(F.lit(lo_m * tick * MICROS - longest * MICROS))
+    end = F.timestamp_micros(F.lit(hi_m * tick * MICROS))
+    sliced = events.where((F.col("occurred_at") >= start) & (F.col("occurred_at") < end))
+    clipped = frame.select("rule", "threshold", F.greatest("m_lo", F.lit(lo_m)).alias("m_lo"),
+                           F.least("m_hi", F.lit(hi_m)).alias("m_hi")).where(F.col("m_lo") < F.col("m_hi"))
+    vals = W.versioned_window_values(sliced, base, clipped, tick)
+    meta = F.broadcast(W.rule_table(spark, base).select("rule", "detector_id", "topic", "severity"))
+    return vals.join(meta, "rule").select(
+        F.lit("window").alias("alert_kind"), "detector_id", F.lit(None).cast("string").alias("event_id"),
+        W.tick_instant(F.col("m"), tick).alias("raised_at"), F.col("dims").alias("dimension_values"),
+        W.source_label(F.col("dims"), F.col("topic")).alias("source"), "severity",
+        W.round_observed(F.col("value")).alias("observed"), "threshold")
+
+
+def run_rule_reload_stream(spark: SparkSession, root: str, out_dir: str, max_files: int | None = None,
+                           lateness_seconds: int = DEFAULT_LATENESS_SECONDS, tick: int = TICK_SECONDS) -> None:
+    """Alerts under the rule versions in force, with rule tables re-read every micro-batch.
+
+    Event alerts of a batch's new events use the version in force at each
+    event's time; window ticks that become final use the version in force
+    at the tick. Alerts already written are never revised.
+    """
+    _, _, _, topics = _versioned_rules(spark, root, tick)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        ev_rules, base, frame, _ = _versioned_rules(spark, root, tick)
+        events = new_events(batch, out_dir, batch_id)
+        out = _event_replay_alerts(events, ev_rules)
+        stored = read_batches(spark, f"{out_dir}/events", batch_id + 1)
+        done = _final_tick(spark, out_dir, batch_id)
+        latest = stored.agg(F.max(F.unix_micros("occurred_at")).alias("t")).first()["t"]
+        lo = done + 1 if done is not None else _first_tick(stored, tick)
+        if base and latest is not None and lo is not None:
+            hi = max(lo, (latest - lateness_seconds * MICROS) // (tick * MICROS) + 1)
+            out = out.unionByName(_window_replay_alerts(stored, base, frame, lo, hi, tick))
+            write_batch(spark.createDataFrame([(hi - 1,)], "done_m BIGINT"), f"{out_dir}/progress", batch_id)
+        write_batch(out, f"{out_dir}/alerts", batch_id)
+
+    stream = telemetry_stream(spark, root, topics, max_files)
+    _run(stream.writeStream.foreachBatch(process), f"{out_dir}/checkpoint")
+
+
+def flush_rule_reload(spark: SparkSession, root: str, out_dir: str, tick: int = TICK_SECONDS) -> None:
+    """End of input for the reloading job: make every remaining window tick final."""
+    _, base, frame, _ = _versioned_rules(spark, root, tick)
+    stored = read_batches(spark, f"{out_dir}/events", FLUSH_BATCH)
+    if not base or stored is None:
+        return
+    done = _final_tick(spark, out_dir, FLUSH_BATCH)
+    lo = done + 1 if done is not None else _first_tick(stored, tick)
+    latest = stored.agg(F.max(F.unix_micros("occurred_at")).alias("t")).first()["t"]
+    if latest is None or lo is None:
+        return
+    longest = max(r.window_seconds for r in base)
+    hi = (latest + longest * MICROS) // (tick * MICROS) + 2
+    if lo < hi:
+        write_batch(_window_replay_alerts(stored, base, frame, lo, hi, tick), f"{out_dir}/alerts", FLUSH_BATCH)
+        write_batch(spark.createDataFrame([(hi - 1,)], "done_m BIGINT"), f"{out_dir}/progress", FLUSH_BATCH)
