@@ -31,10 +31,11 @@ def from_event_alerts(ea: DataFrame) -> DataFrame:
 
 
 def from_window_alerts(wa: DataFrame) -> DataFrame:
+    value = F.col("value") if "value" in wa.columns else F.lit(None).cast("double").alias("value")
     return wa.select(
         F.lit("window").alias("alert_kind"), "detector_id", F.lit(None).cast("string").alias("event_id"),
         "raised_at", "dimension_values", "detector_name", "topic", "severity", "source",
-        F.lit("ACTIVE").alias("status"), "attributes", "observed", "sample_size", "threshold", "value",
+        F.lit("ACTIVE").alias("status"), "attributes", "observed", "sample_size", "threshold", value,
     )
 
 

@@ -38,3 +38,23 @@ def stream_rule_reload(spark: SparkSession, root: str, out_dir: str | None = Non
     SD.run_rule_reload_stream(spark, root, out_dir)
     SD.flush_rule_reload(spark, root, out_dir)
     return spark.read.parquet(f"{out_dir}/alerts").select(*SD.REPLAY_COLUMNS)
+
+
+CASE_COLUMNS = ["case_type_id", "classifier", "opened_at", "case_type_name", "priority", "status", "last_alert_at",
+                "closed_at", "closed_reason", "alert_count", "detector_names"]
+
+
+def stream_cases(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Cases maintained from streamed alerts, acknowledgements and closures.
+
+    The detection jobs fill the alert log first; the correlation job then
+    reads that log, the acknowledgements and the closures as streams.
+    """
+    from alertloom.streaming import cases as SC
+    out_dir = out_dir or work_path(spark, "stream-cases")
+    ev_dir, win_dir, case_dir = f"{out_dir}/event-detection", f"{out_dir}/window-detection", f"{out_dir}/cases"
+    SD.run_event_alert_stream(spark, root, ev_dir)
+    SD.run_window_alert_stream(spark, root, win_dir)
+    SD.flush_windows(spark, root, win_dir)
+    SC.run_case_stream(spark, root, {"event": f"{ev_dir}/alerts", "window": f"{win_dir}/alerts"}, case_dir)
+    return SC.current_cases(spark, case_dir).select(*CASE_COLUMNS)
