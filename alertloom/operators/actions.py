@@ -36,7 +36,10 @@ from alertloom.session import lenient_expressions, register_functions, strict_ex
 
 KEY = ["case_type_id", "classifier"]
 PAIR = ["action_id", *KEY]
-EMPTY_MAP = F.create_map().cast(STR_MAP)
+
+
+def _empty_map() -> Column:
+    return F.create_map().cast(STR_MAP)
 
 
 @dataclass
@@ -162,13 +165,13 @@ def bind_inputs(cases: DataFrame, actions: list[ActionDef]) -> DataFrame:
     frame = case_columns(cases)
     if not actions:
         return frame.select(F.lit(None).cast("string").alias("action_id"), *KEY, F.lit(False).alias("bound"),
-                            EMPTY_MAP.alias("inputs")).where(F.lit(False))
+                            _empty_map().alias("inputs")).where(F.lit(False))
     items = []
     with lenient_expressions(spark):
         for a in actions:
             if not a.analysable:
                 items.append(F.struct(F.lit(a.id).alias("action_id"), F.lit(False).alias("bound"),
-                                      EMPTY_MAP.alias("inputs")))
+                                      _empty_map().alias("inputs")))
                 continue
             values = [as_text(F.expr(i.text), i.dtype) for i in a.inputs]
             failed = [v.isNull() for v, i in zip(values, a.inputs) if i.fails_on_rows]
@@ -177,9 +180,9 @@ def bind_inputs(cases: DataFrame, actions: list[ActionDef]) -> DataFrame:
                 m = F.map_from_arrays(F.array(*[F.lit(i.name) for i in a.inputs]),
                                       F.array(*[v.cast("string") for v in values]))
             else:
-                m = EMPTY_MAP
+                m = _empty_map()
             items.append(F.struct(F.lit(a.id).alias("action_id"), bound.alias("bound"),
-                                  F.when(bound, m).otherwise(EMPTY_MAP).alias("inputs")))
+                                  F.when(bound, m).otherwise(_empty_map()).alias("inputs")))
         projected = frame.select(*KEY, F.array(*items).alias("a"))
     return projected.select(*KEY, F.explode("a").alias("a")).select("a.action_id", *KEY, "a.bound", "a.inputs")
 
@@ -212,7 +215,7 @@ def render(bound: DataFrame, actions: list[ActionDef]) -> DataFrame:
     ok = bound.where("bound")
     if not actions:
         return ok.select(*PAIR, *[F.lit(None).cast("string").alias(c) for c in ["method", "url", "body"]],
-                         EMPTY_MAP.alias("headers"))
+                         _empty_map().alias("headers"))
     body = _by_action(actions, lambda a: _fill(F.lit(a.body).cast("string"), a))
     sent = F.when(body.isNull() | body.rlike(r"^\s*$"), F.lit(None).cast("string")).otherwise(body)
     static = _by_action(actions, lambda a: F.create_map(*[F.lit(x) for kv in a.headers.items() for x in kv])
@@ -224,7 +227,7 @@ def render(bound: DataFrame, actions: list[ActionDef]) -> DataFrame:
     added = F.map_concat(F.create_map(F.lit("Accept"), F.lit("application/json")),
                          F.when(F.col("body").isNotNull(),
                                 F.create_map(F.lit("Content-Type"), F.lit("application/json")))
-                         .otherwise(EMPTY_MAP))
+                         .otherwise(_empty_map()))
     extra = F.map_filter(added, lambda k, v: ~F.array_contains(F.map_keys("static"), k))
     return staged.select(*PAIR, "method", "url", "body", F.map_concat("static", extra).alias("headers"))
 
@@ -347,12 +350,12 @@ def extract_outputs(body: Column, actions: list[ActionDef]) -> Column:
 
     def for_action(a: ActionDef) -> Column:
         if not a.outputs:
-            return EMPTY_MAP
+            return _empty_map()
         m = F.map_from_arrays(F.array(*[F.lit(n) for n, _ in a.outputs]),
                               F.array(*[pointer_value(doc, p) for _, p in a.outputs]))
-        return F.when(doc.isNull(), EMPTY_MAP).otherwise(m)
+        return F.when(doc.isNull(), _empty_map()).otherwise(m)
 
-    return F.coalesce(_by_action(actions, for_action), EMPTY_MAP)
+    return F.coalesce(_by_action(actions, for_action), _empty_map())
 
 
 def results(bound: DataFrame, replies: DataFrame, actions: list[ActionDef]) -> DataFrame:
@@ -376,8 +379,8 @@ def results(bound: DataFrame, replies: DataFrame, actions: list[ActionDef]) -> D
     out = j.select(
         *PAIR, success.alias("successful"),
         F.when(ok, F.col("status_code")).otherwise(F.lit(0)).cast("int").alias("status_code"),
-        F.when(ok, F.col("inputs")).otherwise(EMPTY_MAP).alias("inputs"),
-        F.when(success, extract_outputs(F.col("body"), actions)).otherwise(EMPTY_MAP).alias("outputs"),
+        F.when(ok, F.col("inputs")).otherwise(_empty_map()).alias("inputs"),
+        F.when(success, extract_outputs(F.col("body"), actions)).otherwise(_empty_map()).alias("outputs"),
         F.when(success, F.lit(None).cast("string")).otherwise(failure).alias("failure"),
     )
     return out.join(F.broadcast(names), "action_id", "left").select(

@@ -286,7 +286,7 @@ def window_as_of(events: DataFrame, rules: list[WindowRule], now: Column) -> Dat
 
 
 def tick_instant(m: Column, tick: int = TICK_SECONDS) -> Column:
-    return F.timestamp_micros(m * F.lit(tick * MICROS))
+    return F.timestamp_micros(m.cast("long") * F.lit(tick * MICROS).cast("long"))
 
 
 def _attributes(rules: list[WindowRule], rix: Column) -> Column:
