@@ -20,8 +20,6 @@ its own output and a restart repeats no case.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,19 +32,11 @@ from alertloom.operators import resolution as RS
 from alertloom.operators import rules as R
 from alertloom.sources.tables import read_table, rule_rows, table_path
 from alertloom.sources.telemetry import classify_rows
-from alertloom.streaming.detection import _run, read_batches, write_batch
+from alertloom.streaming.detection import _run, file_stream, read_batches, write_batch
 
 KEY = ["case_type_id", "classifier"]
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A file stream over one Parquet file or a folder tree of them."""
-    reader = spark.readStream.schema(schema)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-    return reader.option("recursiveFileLookup", "true").parquet(path)
-
-
 def _envelope(kind: str, src: DataFrame, types: dict) -> DataFrame:
     """One stream's rows in the shared shape (kind, alert, ack, closure, at)."""
     cols = []

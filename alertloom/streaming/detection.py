@@ -38,20 +38,22 @@ MICROS = 1_000_000
 DEFAULT_LATENESS_SECONDS = 6 * 3600
 
 
+def file_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+    """A file stream over one Parquet file, or over a folder tree that keeps receiving files."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.option("recursiveFileLookup", "true").parquet(path)
+
+
 def telemetry_stream(spark: SparkSession, root: str, topics: list[str], max_files: int | None = None) -> DataFrame:
     """Telemetry of the given topics as a file stream with the declared schema.
 
-    ``root/telemetry.parquet`` may be one file or a folder of part files
-    that keeps receiving new files; both are watched.
+    ``root/telemetry.parquet`` may be one file or a folder of landed files.
     """
-    reader = spark.readStream.schema(TELEMETRY_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    path = table_path(root, "telemetry")
-    if os.path.isfile(path):
-        stream = reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-    else:
-        stream = reader.parquet(path)
+    stream = file_stream(spark, table_path(root, "telemetry"), TELEMETRY_SCHEMA, max_files)
     return stream.where(F.col("topic").isin(topics) if topics else F.lit(False))
 
 
