@@ -13,7 +13,7 @@ from alertloom.operators import lifecycle as LC
 from alertloom.operators import reports as RP
 from alertloom.operators import resolution as RS
 from alertloom.operators.alerts import IDENTITY
-from alertloom.plans.funnel import Funnel
+from alertloom.plans.funnel import Funnel, job_funnel
 from alertloom.plans.queries import ts
 
 KEY = ["case_type_id", "classifier"]
@@ -27,16 +27,30 @@ def resolve_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_all(spark: SparkSession, root: str, now: str = "2026-02-20T00:00:00Z") -> DataFrame:
-    """How many alerts raised by ``now`` were still active at ``now``."""
-    f = Funnel(spark, root)
-    return RS.resolve_all(f.alerts, f.resolved, ts(now)).agg(F.count(F.lit(1)).alias("resolved_count"))
-
-
-def alert_log(spark: SparkSession, root: str) -> DataFrame:
-    """Current state of every alert: one row per identity with its status."""
-    f = Funnel(spark, root)
-    log = f.keyed_alerts.withColumn("write_seq", F.lit(0))
-    state = RS.alert_log_state(log.select("alert_id", *IDENTITY, "source", "severity", "write_seq"), f.resolved)
+    """Resolve every alert still active at ``now``; report how many were resolved.
+
+    The new resolutions are appended to the resolution log of the job.
+    """
+    f = job_funnel(spark, root, "resolve-all")
+    RS.resolve_all(f.alerts, f.resolved, ts(now)).write.mode("append").parquet(f"{f.out_dir}/resolutions")
+    appended = spark.read.parquet(f"{f.out_dir}/resolutions").where(F.col("resolved_at") == ts(now))
+    return appended.agg(F.count(F.lit(1)).alias("resolved_count"))
+
+
+def alert_log(spark: SparkSession, root: str, f: Funnel | None = None) -> DataFrame:
+    """Current state of every alert: one row per identity with its status.
+
+    Alert batches are appended to a log; the current-state table is the log
+    merged by alert id, with acknowledgements merged in as status updates.
+    Merging the same batch again gives the same table.
+    """
+    f = f or job_funnel(spark, root, "alert-log")
+    log_path = f"{f.out_dir}/alert_log"
+    batch = f.keyed_alerts.select("alert_id", *IDENTITY, "source", "severity").withColumn("write_seq", F.lit(0))
+    batch.write.mode("append").parquet(log_path)
+    state = RS.alert_log_state(spark.read.parquet(log_path), f.resolved)
+    state = f._written(state.select("alert_id", "alert_kind", "detector_id", "event_id", "raised_at",
+                                    "dimension_values", "source", "severity", "status", "resolved_at"), "alert_state")
     return state.select("alert_kind", "detector_id", "event_id", "raised_at", "dimension_values", "source",
                         "severity", "status", "resolved_at")
 
@@ -61,22 +75,33 @@ def _cases_with_gate(f: Funnel, now):
 
 def all_resolved_gate(spark: SparkSession, root: str, as_of: str = "2026-03-01T00:00:00Z") -> DataFrame:
     """Whether every member alert of each case is resolved by ``as_of``."""
-    f = Funnel(spark, root)
+    f = job_funnel(spark, root, "all_resolved_gate")
     return _cases_with_gate(f, ts(as_of)).select(*KEY, F.coalesce("all_resolved", F.lit(False)).alias("all_resolved"))
 
 
 def _sweep(spark: SparkSession, root: str, now: str) -> DataFrame:
-    f = Funnel(spark, root)
+    f = job_funnel(spark, root, "sweep")
     at = ts(now)
     gates = LC.gate(f.keyed_members, f.resolved, at)
     return LC.sweep(f.cases, gates, f.case_types, at)
 
 
 def sweep_cases(spark: SparkSession, root: str, now: str = "2026-03-01T00:00:00Z") -> DataFrame:
-    """Cases one auto-close pass at ``now`` closes, with time and reason."""
-    return _sweep(spark, root, now).where("closes").select(
-        *KEY, ts(now).alias("closed_at"), LC.closed_reason(F.col("alert_count")).alias("closed_reason"),
-        "alert_count")
+    """Cases one auto-close pass at ``now`` closes, with time and reason.
+
+    The job writes the case table after the pass: closed cases get status
+    CLOSED, ``closed_at`` and ``closed_reason``; the others stay OPEN.
+    """
+    f = job_funnel(spark, root, "sweep")
+    at = ts(now)
+    swept = LC.sweep(f.cases, LC.gate(f.keyed_members, f.resolved, at), f.case_types, at)
+    updated = swept.select(
+        *KEY, "case_type_name", "priority", "opened_at", "last_alert_at", "alert_count", "detector_names",
+        F.when(F.col("closes"), F.lit("CLOSED")).otherwise(F.lit("OPEN")).alias("status"),
+        F.when(F.col("closes"), at).alias("closed_at"),
+        F.when(F.col("closes"), LC.closed_reason(F.col("alert_count"))).alias("closed_reason"))
+    cases = f._written(updated, "cases")
+    return cases.where(F.col("status") == "CLOSED").select(*KEY, "closed_at", "closed_reason", "alert_count")
 
 
 def close_disabled(spark: SparkSession, root: str) -> DataFrame:
@@ -123,15 +148,24 @@ HISTORY_COLUMNS = ["case_type_id", "classifier", "opened_at", "case_type_name",
                    "last_alert_at", "closed_at", "closed_reason", "alert_count", "detector_names"]
 
 
-def case_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every case ever opened up to the latest input time, with recurrence and closes."""
-    cases, _ = Funnel(spark, root).history()
+def case_history(spark: SparkSession, root: str, f: Funnel | None = None) -> DataFrame:
+    """Every case ever opened up to the latest input time, with recurrence and closes.
+
+    The job writes the case table, the membership table and the closure log
+    next to the funnel's event and alert tables, and returns the case table.
+    """
+    f = f or job_funnel(spark, root, "case-history")
+    cases, membership = f.history()
+    cases = f._written(cases.select(*HISTORY_COLUMNS, "case_seq"), "cases")
+    f._written(membership.select(*KEY, "case_seq", "alert_id").distinct(), "membership")
+    f._written(cases.where(F.col("status") == "CLOSED").select(*KEY, "case_seq", "opened_at", "closed_at",
+                                                              "closed_reason"), "closure_log")
     return cases.select(*HISTORY_COLUMNS)
 
 
 def case_recurrence(spark: SparkSession, root: str) -> DataFrame:
     """The case (number and opening time) each claimed alert joined, without explicit closes."""
-    cases, members = Funnel(spark, root).history(closures=False)
+    cases, members = job_funnel(spark, root, "case-recurrence").history(closures=False)
     opened = cases.select(*KEY, "case_seq", "opened_at")
     return members.join(opened, [*KEY, "case_seq"]).select(
         *KEY, *IDENTITY, F.col("case_seq").cast("long"), "opened_at")
@@ -160,14 +194,14 @@ def case_list(spark: SparkSession, root: str) -> DataFrame:
 
 def status_summary(spark: SparkSession, root: str) -> DataFrame:
     """One funnel status row."""
-    f = Funnel(spark, root)
+    f = job_funnel(spark, root, "status-summary")
     ev, win = f.event_rule_rows, f.window_rule_rows
     topics = {r["topic"] for r in ev + win if r.get("active")}
     # both sides are single-row global aggregates, joined on a constant key
-    alerts = alert_log(spark, root).agg(
+    alerts = alert_log(spark, root, f).agg(
         F.count(F.lit(1)).alias("alerts"), F.count_if(F.col("status") == "ACTIVE").alias("active_alerts")
     ).withColumn("one", F.lit(1))
-    cases = case_history(spark, root).agg(
+    cases = case_history(spark, root, f).agg(
         F.count_if(F.col("status") == "OPEN").alias("open_cases"), F.count(F.lit(1)).alias("total_cases")
     ).withColumn("one", F.lit(1))
     return alerts.join(cases, "one").select(
@@ -181,13 +215,13 @@ def status_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_resolution_times(spark: SparkSession, root: str) -> DataFrame:
     """Per detector: raised, resolved, median and max seconds to resolution."""
-    f = Funnel(spark, root)
+    f = job_funnel(spark, root, "alert_resolution_times")
     return RP.resolution_times(f.alerts, f.resolved)
 
 
 def case_backlog_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Open cases and daily opens and closes per case type at each day's end."""
-    f = Funnel(spark, root)
+    f = job_funnel(spark, root, "case_backlog_by_day")
     cases, _ = f.history()
     last_day = f.events.agg(F.max("occurred_at").alias("t")).select(
         F.date_from_unix_date(F.floor(F.unix_micros("t") / F.lit(86_400_000_000)).cast("int")).alias("d"))

@@ -5,6 +5,12 @@ each stage as a DataFrame. Stages are built on first use and shared, so a
 query that needs alerts and cases plans the event scan once; identical
 subplans (the deduplicated events feeding both detectors) are reused by
 Spark's exchange reuse.
+
+With ``out_dir`` the funnel is a job: the event table (partitioned by topic
+and event date, with its quarantine), the alert table (partitioned by
+day) and the case membership are written there once and read back, so
+every later stage and report reads the written tables instead of
+recomputing detection.
 """
 
 from __future__ import annotations
@@ -13,6 +19,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from alertloom.model import TICK_SECONDS
 from alertloom.operators import alerts as A
@@ -24,23 +31,47 @@ from alertloom.operators import rules as R
 from alertloom.operators import windows as W
 from alertloom.session import register_functions
 from alertloom.sources.tables import read_table, rule_rows
-from alertloom.sources.telemetry import build_events
+from alertloom.functions.evidence import utc_day
+from alertloom.model import EVENT_SCHEMA
+from alertloom.sources.telemetry import EVENT_COLUMNS, build_events, write_events
+
+# The written event table: event columns plus its partition columns.
+EVENT_PARTITIONED = T.StructType(EVENT_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
 
 
 class Funnel:
-    def __init__(self, spark: SparkSession, root: str, tick: int = TICK_SECONDS):
+    def __init__(self, spark: SparkSession, root: str, tick: int = TICK_SECONDS, out_dir: str | None = None):
         self.spark = spark
         self.root = root
         self.tick = tick
+        self.out_dir = out_dir
         register_functions(spark)
 
+    def _written(self, df: DataFrame, name: str, partition: list[str] | None = None) -> DataFrame:
+        """``df`` written under ``out_dir/name`` and read back (unchanged when no folder)."""
+        if not self.out_dir:
+            return df
+        path = f"{self.out_dir}/{name}"
+        writer = df.write.mode("overwrite")
+        if partition:
+            writer = writer.partitionBy(*partition)
+        writer.parquet(path)
+        back = self.spark.read.parquet(path)
+        return back.select(*df.columns)
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
     # ---- events -------------------------------------------------------------
     @cached_property
     def _ingested(self) -> tuple[DataFrame, DataFrame]:
-        return build_events(self.table("telemetry"))
+        events, quarantine = build_events(self.table("telemetry"))
+        if not self.out_dir:
+            return events, quarantine
+        ev_path, q_path = f"{self.out_dir}/events", f"{self.out_dir}/quarantine"
+        write_events(events, quarantine, ev_path, q_path)
+        return (self.spark.read.schema(EVENT_PARTITIONED).parquet(ev_path).select(*EVENT_COLUMNS),
+                self.spark.read.parquet(q_path))
 
     @property
     def events(self) -> DataFrame:
@@ -107,7 +138,11 @@ class Funnel:
 
     @cached_property
     def alerts(self) -> DataFrame:
-        return A.union_alerts(self.event_alerts, self.window_alerts)
+        alerts = A.union_alerts(self.event_alerts, self.window_alerts)
+        if not self.out_dir:
+            return alerts
+        keyed = RS.with_alert_id(alerts).withColumn("alert_day", utc_day(F.col("raised_at")))
+        return self._written(keyed, "alerts", ["alert_day"]).drop("alert_day")
 
     # ---- cases --------------------------------------------------------------
     @cached_property
@@ -116,7 +151,10 @@ class Funnel:
 
     @cached_property
     def members(self) -> DataFrame:
-        return C.fanout(self.classified)
+        members = C.fanout(self.classified)
+        if not self.out_dir:
+            return members
+        return self._written(RS.with_alert_id(members), "members")
 
     @cached_property
     def cases(self) -> DataFrame:
@@ -152,3 +190,9 @@ class Funnel:
         as_of = self.as_of_micros() if as_of is None else as_of
         clo = self.table("case_closures") if closures else None
         return LC.history(self.keyed_members, self.resolved, clo, self.case_types, as_of)
+
+
+def job_funnel(spark: SparkSession, root: str, name: str) -> Funnel:
+    """A funnel that writes its stages to a fresh folder under the shared checkpoint folder."""
+    from alertloom.session import work_path
+    return Funnel(spark, root, out_dir=work_path(spark, name))

@@ -21,6 +21,7 @@ from alertloom.operators import windows as W
 from alertloom.operators.rules import compile_event_rules
 from alertloom.operators.detect import rule_matches
 from alertloom.plans.funnel import Funnel
+from alertloom.session import work_path
 
 UTC = dt.timezone.utc
 
@@ -32,9 +33,14 @@ def ts(text: str) -> F.Column:
 
 # ---- events -----------------------------------------------------------------
 
-def ingest_telemetry(spark: SparkSession, root: str) -> DataFrame:
-    """Valid, deduplicated events with attributes as a text map."""
-    return Funnel(spark, root).events
+def ingest_telemetry(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Valid, deduplicated events with attributes as a text map.
+
+    The job writes the event table partitioned by topic and event date and
+    the quarantine of invalid rows; partitions are overwritten dynamically,
+    so a rerun over the same input leaves the table unchanged.
+    """
+    return Funnel(spark, root, out_dir=out_dir or work_path(spark, "ingest")).events
 
 
 def scan_time_range(spark: SparkSession, root: str, topic: str = "payments",
@@ -278,11 +284,21 @@ def case_rollup(spark: SparkSession, root: str) -> DataFrame:
         "alert_count", "detector_names")
 
 
-def rule_driven_funnel(spark: SparkSession, root: str) -> DataFrame:
-    """Flagship: events to alerts to open cases under all active rules."""
-    return Funnel(spark, root).cases.select(
+def rule_driven_funnel(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Flagship job: events to alerts to open cases under all active rules.
+
+    Writes, under ``out_dir``: the event table and its quarantine, the
+    alert table, the case membership (one row per case key and alert), the
+    case table, the rule error report and the unclassified alerts; returns
+    the case table.
+    """
+    f = Funnel(spark, root, out_dir=out_dir or work_path(spark, "funnel"))
+    f._written(f.rule_errors, "rule_errors")
+    f._written(C.unclassified(f.classified).select("case_type_id", *A.IDENTITY, "classifier"), "unclassified")
+    f._written(f.members.select("case_type_id", "classifier", "alert_id").distinct(), "membership")
+    return f._written(f.cases.select(
         "case_type_id", "classifier", "case_type_name", "priority", "status", "opened_at", "last_alert_at",
-        "alert_count", "detector_names")
+        "alert_count", "detector_names"), "cases")
 
 
 def attach_or_open(spark: SparkSession, root: str, cut: str = "2026-02-15T00:00:00Z") -> DataFrame:

@@ -32,48 +32,52 @@ def _last_key_wins(m: Column) -> Column:
     return F.map_from_entries(kept)
 
 
-def parse_payload(payload: Column) -> tuple[Column, Column]:
-    """(attributes, is_object) for a JSON payload column.
+def to_attributes(payload: Column) -> Column:
+    """The text map of a JSON object payload; of duplicate keys the last wins."""
+    parsed = F.from_json(payload, STR_MAP)
+    keys = F.map_keys(parsed)
+    has_dup = F.size(keys) != F.size(F.array_distinct(keys))
+    return F.when(has_dup, _last_key_wins(parsed)).otherwise(parsed)
+
 
-    ``from_json`` gives the text map; ``try_parse_json`` additionally
-    rejects non-standard JSON (single quotes, NaN tokens) that the lenient
-    map reader would accept. The variant parser also rejects duplicate
-    keys, which are allowed here with the last one winning.
+def is_object(payload: Column) -> Column:
+    """Whether the payload is one standard JSON object.
+
+    The variant parser is strict (no single quotes or NaN tokens) and a
+    valid document opening with '{' is an object. It rejects duplicate
+    keys, which are allowed here, so only payloads it rejects are parsed
+    again as a map to look for them.
     """
+    strict = F.try_parse_json(payload).isNotNull() & payload.rlike(r"^\s*\{")
     parsed = F.from_json(payload, STR_MAP)
     keys = F.map_keys(parsed)
-    has_dup = F.size(keys) != F.size(F.array_distinct(keys))
-    strict_ok = F.try_parse_json(payload).isNotNull()
-    is_object = parsed.isNotNull() & (strict_ok | has_dup)
-    attributes = F.when(has_dup, _last_key_wins(parsed)).otherwise(parsed)
-    return attributes, is_object
+    dup_object = parsed.isNotNull() & (F.size(keys) != F.size(F.array_distinct(keys)))
+    return F.when(strict, F.lit(True)).otherwise(F.coalesce(dup_object, F.lit(False)))
 
 
 def classify_rows(raw: DataFrame) -> DataFrame:
-    """Raw telemetry with ``attributes`` and a quarantine ``reason`` (null when valid)."""
-    attributes, is_object = parse_payload(F.col("payload"))
+    """Raw telemetry with a quarantine ``reason`` (null when valid)."""
     reason = (
         F.when(F.col("occurred_at").isNull(), F.lit("missing occurred_at"))
         .when(F.col("payload").isNull(), F.lit("missing payload"))
-        .when(~is_object, F.lit("payload is not one JSON object"))
+        .when(~is_object(F.col("payload")), F.lit("payload is not one JSON object"))
     )
-    return raw.select("*", attributes.alias("attributes"), reason.alias("reason"))
+    return raw.select("*", reason.alias("reason"))
 
 
 def dedupe_events(valid: DataFrame) -> DataFrame:
-    """One row per event_id: the copy with the earliest arrival, then smallest payload.
+    """One event per event_id: the valid copy that arrived first, then smallest payload.
 
-    ``min_by`` is a declarative aggregate, so exact copies collapse in the
-    map-side partial aggregation before the shuffle on event_id; a hot
-    producer id therefore does not pile its copies onto one reducer.
+    Only the raw columns cross the shuffle on event_id; ``min_by`` is a
+    declarative aggregate, so exact copies collapse in the map-side partial
+    aggregation and a hot producer id does not pile its copies onto one
+    reducer. The attribute map is built afterwards, once per event.
     """
-    row = F.struct(*[F.col(c) for c in EVENT_COLUMNS if c != "event_id"])
+    row = F.struct("topic", "source", "occurred_at", "arrived_at", "payload")
     order = F.struct(F.col("arrived_at"), F.col("payload"))
-    return (
-        valid.groupBy("event_id")
-        .agg(F.min_by(row, order).alias("e"))
-        .select("event_id", "e.*")
-    )
+    first = valid.groupBy("event_id").agg(F.min_by(row, order).alias("e")).select("event_id", "e.*")
+    return first.select("event_id", "topic", "source", "occurred_at", "arrived_at",
+                        to_attributes(F.col("payload")).alias("attributes"))
 
 
 def build_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -83,7 +87,8 @@ def build_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     per distinct event_id among valid rows.
     """
     rows = classify_rows(raw)
-    valid = rows.where(F.col("reason").isNull()).drop("reason")
+    valid = rows.where(F.col("reason").isNull()).select("event_id", "topic", "source", "occurred_at", "arrived_at",
+                                                       "payload")
     quarantine = rows.where(F.col("reason").isNotNull()).select(
         "event_id", "topic", "source", "occurred_at", "arrived_at", "payload", "reason"
     )
