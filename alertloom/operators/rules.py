@@ -70,11 +70,24 @@ def _short(e: Exception) -> str:
     return (text[0] if text else type(e).__name__)[:500]
 
 
+def _probe(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty frame with ``schema``, built JVM-side and kept per session."""
+    cache = _PROBES.setdefault(id(spark), {})
+    key = schema.json()
+    if key not in cache:
+        cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+        cache[key] = spark.range(0).select(*cols)
+    return cache[key]
+
+
+_PROBES: dict[int, dict[str, DataFrame]] = {}
+
+
 def analyse(spark: SparkSession, schema: T.StructType, text: str | None) -> tuple[T.DataType | None, str | None]:
     """Result type of ``text`` over ``schema``, or the analysis error."""
     if text is None:
         return None, "expression is null"
-    probe = spark.createDataFrame([], schema)
+    probe = _probe(spark, schema)
     try:
         with lenient_expressions(spark):
             dtype = probe.select(F.expr(text).alias("v")).schema["v"].dataType

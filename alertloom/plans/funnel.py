@@ -40,11 +40,15 @@ EVENT_PARTITIONED = T.StructType(EVENT_SCHEMA.fields + [T.StructField("event_dat
 
 
 class Funnel:
-    def __init__(self, spark: SparkSession, root: str, tick: int = TICK_SECONDS, out_dir: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, tick: int = TICK_SECONDS, out_dir: str | None = None,
+                 event_layout: bool = False):
         self.spark = spark
         self.root = root
         self.tick = tick
         self.out_dir = out_dir
+        # True: write the event table in its published layout (partitioned by topic
+        # and event date); False: write it as the job's own intermediate, as it comes.
+        self.event_layout = event_layout
         register_functions(spark)
 
     def _written(self, df: DataFrame, name: str, partition: list[str] | None = None) -> DataFrame:
@@ -69,6 +73,8 @@ class Funnel:
         if not self.out_dir:
             return events, quarantine
         ev_path, q_path = f"{self.out_dir}/events", f"{self.out_dir}/quarantine"
+        if not self.event_layout:
+            return self._written(events, "events"), self._written(quarantine, "quarantine")
         write_events(events, quarantine, ev_path, q_path)
         return (self.spark.read.schema(EVENT_PARTITIONED).parquet(ev_path).select(*EVENT_COLUMNS),
                 self.spark.read.parquet(q_path))
@@ -147,14 +153,14 @@ class Funnel:
     # ---- cases --------------------------------------------------------------
     @cached_property
     def classified(self) -> DataFrame:
-        return C.classify(self.alerts, self.case_types)
+        classified = C.classify(self.alerts, self.case_types)
+        if not self.out_dir:
+            return classified
+        return self._written(RS.with_alert_id(classified), "classified")
 
     @cached_property
     def members(self) -> DataFrame:
-        members = C.fanout(self.classified)
-        if not self.out_dir:
-            return members
-        return self._written(RS.with_alert_id(members), "members")
+        return C.fanout(self.classified)
 
     @cached_property
     def cases(self) -> DataFrame:

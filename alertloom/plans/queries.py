@@ -40,7 +40,7 @@ def ingest_telemetry(spark: SparkSession, root: str, out_dir: str | None = None)
     the quarantine of invalid rows; partitions are overwritten dynamically,
     so a rerun over the same input leaves the table unchanged.
     """
-    return Funnel(spark, root, out_dir=out_dir or work_path(spark, "ingest")).events
+    return Funnel(spark, root, out_dir=out_dir or work_path(spark, "ingest"), event_layout=True).events
 
 
 def scan_time_range(spark: SparkSession, root: str, topic: str = "payments",
