@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from alertloom.model import TELEMETRY_SCHEMA, TICK_SECONDS
 from alertloom.operators import detect as D
+from alertloom.operators import events as E
 from alertloom.operators import rules as R
 from alertloom.operators import windows as W
 from alertloom.sources.tables import read_table, rule_rows, table_path
@@ -48,13 +49,15 @@ def file_stream(spark: SparkSession, path: str, schema, max_files: int | None =
     return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
-def telemetry_stream(spark: SparkSession, root: str, topics: list[str], max_files: int | None = None) -> DataFrame:
-    """Telemetry of the given topics as a file stream with the declared schema.
+def telemetry_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """Telemetry as a file stream with the declared schema.
 
     ``root/telemetry.parquet`` may be one file or a folder of landed files.
+    All topics are read: copies of one event id may carry different topic
+    spellings, and de-duplication must see every copy to keep the one that
+    arrived first. The topic gate applies to the de-duplicated events.
     """
-    stream = file_stream(spark, table_path(root, "telemetry"), TELEMETRY_SCHEMA, max_files)
-    return stream.where(F.col("topic").isin(topics) if topics else F.lit(False))
+    return file_stream(spark, table_path(root, "telemetry"), TELEMETRY_SCHEMA, max_files)
 
 
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
@@ -108,10 +111,10 @@ def run_event_alert_stream(spark: SparkSession, root: str, out_dir: str, max_fil
     topics = sorted({r.topic for r in rules})
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        events = new_events(batch, out_dir, batch_id)
+        events = E.topic_gate(new_events(batch, out_dir, batch_id), topics)
         write_batch(D.event_alerts(events, rules), f"{out_dir}/alerts", batch_id)
 
-    stream = telemetry_stream(spark, root, topics, max_files)
+    stream = telemetry_stream(spark, root, max_files)
     _run(stream.writeStream.foreachBatch(process), f"{out_dir}/checkpoint")
 
 
@@ -163,7 +166,7 @@ def run_window_alert_stream(spark: SparkSession, root: str, out_dir: str, max_fi
         new_events(batch, out_dir, batch_id)
         if not rules:
             return
-        stored = read_batches(spark, f"{out_dir}/events", batch_id + 1)
+        stored = E.topic_gate(read_batches(spark, f"{out_dir}/events", batch_id + 1), topics)
         done = _final_tick(spark, out_dir, batch_id)
         latest = stored.agg(F.max(F.unix_micros("occurred_at")).alias("t")).first()["t"]
         lo = done + 1 if done is not None else _first_tick(stored, tick)
@@ -174,7 +177,7 @@ def run_window_alert_stream(spark: SparkSession, root: str, out_dir: str, max_fi
         write_batch(window_alerts_for_ticks(stored, rules, lo, hi, tick), f"{out_dir}/alerts", batch_id)
         write_batch(spark.createDataFrame([(hi - 1,)], "done_m BIGINT"), f"{out_dir}/progress", batch_id)
 
-    stream = telemetry_stream(spark, root, topics, max_files)
+    stream = telemetry_stream(spark, root, max_files)
     _run(stream.writeStream.foreachBatch(process), f"{out_dir}/checkpoint")
 
 
@@ -190,6 +193,7 @@ def flush_windows(spark: SparkSession, root: str, out_dir: str, tick: int = TICK
     stored = read_batches(spark, f"{out_dir}/events", FLUSH_BATCH)
     if not rules or stored is None:
         return
+    stored = E.topic_gate(stored, sorted({r.topic for r in rules}))
     done = _final_tick(spark, out_dir, FLUSH_BATCH)
     lo = done + 1 if done is not None else _first_tick(stored, tick)
     latest = stored.agg(F.max(F.unix_micros("occurred_at")).alias("t")).first()["t"]
@@ -253,13 +257,11 @@ def run_rule_reload_stream(spark: SparkSession, root: str, out_dir: str, max_fil
     event's time; window ticks that become final use the version in force
     at the tick. Alerts already written are never revised.
     """
-    _, _, _, topics = _versioned_rules(spark, root, tick)
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        ev_rules, base, frame, _ = _versioned_rules(spark, root, tick)
-        events = new_events(batch, out_dir, batch_id)
+        ev_rules, base, frame, topics = _versioned_rules(spark, root, tick)
+        events = E.topic_gate(new_events(batch, out_dir, batch_id), topics)
         out = _event_replay_alerts(events, ev_rules)
-        stored = read_batches(spark, f"{out_dir}/events", batch_id + 1)
+        stored = E.topic_gate(read_batches(spark, f"{out_dir}/events", batch_id + 1), topics)
         done = _final_tick(spark, out_dir, batch_id)
         latest = stored.agg(F.max(F.unix_micros("occurred_at")).alias("t")).first()["t"]
         lo = done + 1 if done is not None else _first_tick(stored, tick)
@@ -269,16 +271,17 @@ def run_rule_reload_stream(spark: SparkSession, root: str, out_dir: str, max_fil
             write_batch(spark.createDataFrame([(hi - 1,)], "done_m BIGINT"), f"{out_dir}/progress", batch_id)
         write_batch(out, f"{out_dir}/alerts", batch_id)
 
-    stream = telemetry_stream(spark, root, topics, max_files)
+    stream = telemetry_stream(spark, root, max_files)
     _run(stream.writeStream.foreachBatch(process), f"{out_dir}/checkpoint")
 
 
 def flush_rule_reload(spark: SparkSession, root: str, out_dir: str, tick: int = TICK_SECONDS) -> None:
     """End of input for the reloading job: make every remaining window tick final."""
-    _, base, frame, _ = _versioned_rules(spark, root, tick)
+    _, base, frame, topics = _versioned_rules(spark, root, tick)
     stored = read_batches(spark, f"{out_dir}/events", FLUSH_BATCH)
     if not base or stored is None:
         return
+    stored = E.topic_gate(stored, topics)
     done = _final_tick(spark, out_dir, FLUSH_BATCH)
     lo = done + 1 if done is not None else _first_tick(stored, tick)
     latest = stored.agg(F.max(F.unix_micros("occurred_at")).alias("t")).first()["t"]
