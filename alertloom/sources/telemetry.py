@@ -32,14 +32,23 @@ def _last_key_wins(m: Column) -> Column:
     return F.map_from_entries(kept)
 
 
-def to_attributes(payload: Column) -> Column:
-    """The text map of a JSON object payload; of duplicate keys the last wins."""
-    parsed = F.from_json(payload, STR_MAP)
+def parse_map(payload: Column) -> Column:
+    """The payload parsed as a text map, duplicate keys as they appear."""
+    return F.from_json(payload, STR_MAP)
+
+
+def last_key_wins(parsed: Column) -> Column:
+    """A parsed map with one entry per key; of duplicate keys the last wins."""
     keys = F.map_keys(parsed)
     has_dup = F.size(keys) != F.size(F.array_distinct(keys))
     return F.when(has_dup, _last_key_wins(parsed)).otherwise(parsed)
 
 
+def to_attributes(payload: Column) -> Column:
+    """The text map of a JSON object payload; of duplicate keys the last wins."""
+    return last_key_wins(parse_map(payload))
+
+
 def is_object(payload: Column) -> Column:
     """Whether the payload is one standard JSON object.
 
@@ -76,8 +85,11 @@ def dedupe_events(valid: DataFrame) -> DataFrame:
     row = F.struct("topic", "source", "occurred_at", "arrived_at", "payload")
     order = F.struct(F.col("arrived_at"), F.col("payload"))
     first = valid.groupBy("event_id").agg(F.min_by(row, order).alias("e")).select("event_id", "e.*")
-    return first.select("event_id", "topic", "source", "occurred_at", "arrived_at",
-                        to_attributes(F.col("payload")).alias("attributes"))
+    # parse once into its own column, then fold duplicate keys over it
+    parsed = first.select("event_id", "topic", "source", "occurred_at", "arrived_at",
+                          parse_map(F.col("payload")).alias("parsed"))
+    return parsed.select("event_id", "topic", "source", "occurred_at", "arrived_at",
+                         last_key_wins(F.col("parsed")).alias("attributes"))
 
 
 def build_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
