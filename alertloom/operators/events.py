@@ -42,14 +42,23 @@ def topic_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("topic").agg(F.count(F.lit(1)).alias("events"))
 
 
-def retain_last_n(events: DataFrame, n: int) -> DataFrame:
+def retain_last_n(events: DataFrame, n: int, spread: int = 64) -> DataFrame:
     """The last ``n`` arrivals per topic (arrived_at, then event_id, descending).
 
-    A window rank over each topic, with Spark's rank-limit optimisation
-    keeping only the top ``n`` per partition before the final sort.
+    Two rounds of top-n keep a busy topic off a single task: events are
+    first ranked within (topic, bucket of event_id), keeping the top ``n``
+    of each of ``spread`` buckets, then the survivors (at most
+    ``spread * n`` per topic) are ranked per topic. The overall top ``n``
+    of a topic are always among the top ``n`` of their buckets, so the
+    result is exact.
     """
-    w = Window.partitionBy("topic").orderBy(F.col("arrived_at").desc(), F.col("event_id").desc())
-    return events.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+    order = [F.col("arrived_at").desc(), F.col("event_id").desc()]
+    bucket = F.pmod(F.xxhash64("event_id"), F.lit(spread))
+    first = Window.partitionBy("topic", "_bucket").orderBy(*order)
+    kept = (events.withColumn("_bucket", bucket).withColumn("_rn", F.row_number().over(first))
+            .where(F.col("_rn") <= n).drop("_rn", "_bucket"))
+    final = Window.partitionBy("topic").orderBy(*order)
+    return kept.withColumn("_rn", F.row_number().over(final)).where(F.col("_rn") <= n).drop("_rn")
 
 
 def group_by_dimensions(events: DataFrame, topic: str, dimensions: list[str]) -> DataFrame:

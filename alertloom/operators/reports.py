@@ -29,27 +29,38 @@ def positions(df: DataFrame, order: list[Column], name: str = "position") -> Dat
 def resolution_times(alerts: DataFrame, resolved: DataFrame) -> DataFrame:
     """Per detector: alerts, resolved alerts, median and max seconds to resolve.
 
-    The median is exact (mean of the two middle values for an even count).
-    Durations are first counted per distinct value, and the middle ranks
-    are found with a running count over those distinct values, so no group
-    is ever gathered into one in-memory list.
+    The median is exact (mean of the two middle values for an even count)
+    and no detector's durations are gathered or sorted in one task:
+
+    1. Durations are counted per whole second (a partial aggregate); a
+       running count over those seconds, bounded by the span of durations
+       rather than by the number of alerts, finds the second holding each
+       middle rank and the rank's offset within it.
+    2. Only durations in those seconds are counted per distinct value, and
+       a running count within each such second finds the middle values.
     """
     total = alerts.groupBy("detector_id").agg(F.count(F.lit(1)).alias("alerts"))
     secs = (F.unix_micros("resolved_at") - F.unix_micros("raised_at")) / F.lit(1_000_000.0)
-    d = resolved.select("detector_id", secs.alias("s"))
-    per_value = d.groupBy("detector_id", "s").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("detector_id").orderBy("s")
-    ranked = per_value.withColumn("hi", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
-        "lo", F.col("hi") - F.col("c") + 1)
+    d = resolved.select("detector_id", secs.alias("s"), F.floor(secs).alias("b"))
     n = d.groupBy("detector_id").agg(F.count(F.lit(1)).alias("resolved"), F.max("s").alias("max_seconds"))
-    ranked = ranked.join(n, "detector_id")
-    k1 = F.floor((F.col("resolved") + 1) / 2)
-    k2 = F.ceil((F.col("resolved") + 1) / 2)
-    mids = ranked.select(
-        "detector_id",
-        F.when((F.col("lo") <= k1) & (k1 <= F.col("hi")), F.col("s")).alias("v1"),
-        F.when((F.col("lo") <= k2) & (k2 <= F.col("hi")), F.col("s")).alias("v2"),
-    ).groupBy("detector_id").agg(((F.max("v1") + F.max("v2")) / 2).alias("median_seconds"))
+    per_bucket = d.groupBy("detector_id", "b").agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy("detector_id").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
+    buckets = per_bucket.withColumn("hi", F.sum("c").over(w)).withColumn("lo", F.col("hi") - F.col("c") + 1).join(
+        n.select("detector_id", "resolved"), "detector_id")
+    ranks = buckets.select("detector_id", "b", "lo", "hi",
+                           F.explode(F.array(F.floor((F.col("resolved") + 1) / 2).cast("long"),
+                                             F.ceil((F.col("resolved") + 1) / 2).cast("long"))).alias("k"))
+    # (detector, bucket, rank within bucket) for each middle rank
+    wanted = ranks.where((F.col("lo") <= F.col("k")) & (F.col("k") <= F.col("hi"))).select(
+        "detector_id", "b", "k", (F.col("k") - F.col("lo") + 1).alias("r"))
+    in_wanted = d.join(wanted.select("detector_id", "b").distinct(), ["detector_id", "b"], "left_semi")
+    per_value = in_wanted.groupBy("detector_id", "b", "s").agg(F.count(F.lit(1)).alias("c"))
+    wv = Window.partitionBy("detector_id", "b").orderBy("s").rowsBetween(Window.unboundedPreceding, 0)
+    values = per_value.withColumn("hi", F.sum("c").over(wv)).withColumn("lo", F.col("hi") - F.col("c") + 1)
+    picked = values.join(wanted, ["detector_id", "b"]).where(
+        (F.col("lo") <= F.col("r")) & (F.col("r") <= F.col("hi")))
+    mids = picked.groupBy("detector_id").agg(
+        (F.sum("s") / F.count(F.lit(1))).alias("median_seconds"))
     return (total.join(n, "detector_id", "left").join(mids, "detector_id", "left").select(
         "detector_id", "alerts", F.coalesce("resolved", F.lit(0)).cast("long").alias("resolved"),
         "median_seconds", "max_seconds"))

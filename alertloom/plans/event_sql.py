@@ -99,3 +99,18 @@ SELECT event_id, occurred_at FROM events
 WHERE topic = (SELECT topic FROM event_rules WHERE id = 'ed-slow-payment')
   AND {number_of('duration_ms')} > 3000
 """
+
+# Rows failing validation, per reason and topic.
+QUARANTINE_BY_REASON = """
+WITH checked AS (
+  SELECT *, CASE WHEN occurred_at IS NULL THEN 'missing occurred_at'
+                 WHEN payload IS NULL THEN 'missing payload'
+                 WHEN NOT coalesce(CASE WHEN json_valid(payload) THEN json_type(payload::JSON) = 'OBJECT' END,
+                                   false)
+                   THEN 'payload is not one JSON object' END AS reason
+  FROM telemetry
+)
+SELECT reason, topic, count(*) AS rows, count(DISTINCT event_id) AS event_ids,
+       min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at
+FROM checked WHERE reason IS NOT NULL GROUP BY ALL
+"""

@@ -363,3 +363,16 @@ def rules_as_of(spark: SparkSession, root: str) -> DataFrame:
     """History replayed under the rule versions in force at each moment."""
     f = Funnel(spark, root)
     return alerts_under_history(f, f.table("rule_edits")).select(*AS_OF_COLUMNS)
+
+
+# ---- ingest quality ---------------------------------------------------------
+
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows rejected by telemetry ingest, per reason and topic.
+
+    Each row counts the rejected rows and distinct event ids with their
+    first and last arrival, so producers of bad payloads can be found.
+    """
+    return Funnel(spark, root).quarantine.groupBy("reason", "topic").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("event_id").alias("event_ids"),
+        F.min("arrived_at").alias("first_arrived_at"), F.max("arrived_at").alias("last_arrived_at"))

@@ -21,6 +21,7 @@ CASES = [
     (Q.agg_percentage, S.PAYMENTS_PER_HOUR_FAILED_SHARE),
     (Q.retain_last_n, S.LAST_ARRIVALS_PER_TOPIC),
     (Q.detect_events, S.SLOW_PAYMENTS),
+    (Q.quarantine_report, S.QUARANTINE_BY_REASON),
 ]
 
 
