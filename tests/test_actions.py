@@ -81,3 +81,14 @@ def test_fake_transport_and_results(spark):
     assert ok["inputs"] == {"service": "checkout", "alerts": "5", "priority": "P1"}
     bad = res["ledger"]
     assert not bad["successful"] and bad["status_code"] == 0 and bad["outputs"] == {} and bad["failure"]
+
+
+def test_blank_body_sends_no_content_type_and_other_case_header_stays(spark):
+    plain = dict(TICKET, id="plain", body="  ", headers={"content-type": "text/plain"}, url="u/{service}")
+    actions = defs(spark, [plain, dict(TICKET, id="json", headers={"content-type": "text/plain"})])
+    bound = X.bind_inputs(cases(spark), actions)
+    req = {r["action_id"]: r for r in X.render(bound, actions).where("classifier = 'checkout'").collect()}
+    assert req["plain"]["body"] is None
+    assert req["plain"]["headers"] == {"content-type": "text/plain", "Accept": "application/json"}
+    assert req["json"]["headers"] == {"content-type": "text/plain", "Accept": "application/json",
+                                      "Content-Type": "application/json"}
