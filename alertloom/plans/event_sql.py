@@ -1,4 +1,4 @@
-"""Plain SQL statements of the event-level queries, for checking them independently.
+"""Plain SQL statements of the event-level and window queries, for checking them independently.
 
 Each constant is standard SQL (DuckDB dialect) over the input tables
 registered as views under their names (``telemetry``, ``event_rules``,
@@ -114,3 +114,114 @@ SELECT reason, topic, count(*) AS rows, count(DISTINCT event_id) AS event_ids,
        min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at
 FROM checked WHERE reason IS NOT NULL GROUP BY ALL
 """
+
+# Number of the attribute named by a column (the rule's fact field), as in number_of.
+_NUMBER_BY_COLUMN = """coalesce(CASE WHEN regexp_full_match(
+    regexp_replace(json_extract_string(e.payload, '$."' || r.fact_field || '"'), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),
+    '(NaN|[+-]?Infinity|[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)')
+  THEN TRY_CAST(regexp_replace(json_extract_string(e.payload, '$."' || r.fact_field || '"'),
+    '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS DOUBLE) ELSE 0 END, 0)"""
+
+# Every active window rule at every 10-second tick t: events of its topic with
+# t - window <= occurred_at < t, grouped by the text of its dimensions, the
+# function over the fact (missing reads 0, NaN wins in MIN and MAX), compared
+# with the threshold (NaN never breaches). Each event is fanned out to the
+# ticks whose window holds it.
+def _window_groups(arrived_only: bool) -> str:
+    """The breaching groups; with ``arrived_only`` an event counts at a tick only once it arrived."""
+    arrived = "WHERE m * 10000000 >= epoch_us(arrived_at)" if arrived_only else ""
+    return EVENTS + f"""
+, rules AS (SELECT * FROM window_rules WHERE active)
+, hits AS (
+  SELECT r.id AS detector_id, r.topic, r.function, r.operator, r.threshold, r.window_seconds,
+         list_transform(coalesce(r.dimensions, []),
+                        lambda d: coalesce(json_extract_string(e.payload, '$."' || d || '"'), '')) AS dimension_values,
+         CASE WHEN r.function = 'COUNT' OR r.fact_field IS NULL THEN 0::DOUBLE ELSE {_NUMBER_BY_COLUMN} END AS x,
+         e.arrived_at,
+         unnest(range(epoch_us(e.occurred_at) // 10000000 + 1,
+                      (epoch_us(e.occurred_at) + r.window_seconds * 1000000) // 10000000 + 1)) AS m
+  FROM events e JOIN rules r ON e.topic = r.topic
+), counted AS (
+  SELECT * FROM hits {arrived}
+), groups AS (
+  SELECT detector_id, m, dimension_values, any_value(topic) AS topic, any_value(function) AS function,
+         any_value(operator) AS operator, any_value(threshold) AS threshold,
+         any_value(window_seconds) AS window_seconds, count(*) AS sample_size, sum(x) AS s,
+         min(x) FILTER (WHERE NOT isnan(x)) AS mn, max(x) FILTER (WHERE NOT isnan(x)) AS mx,
+         count(*) FILTER (WHERE x <> 0 OR isnan(x)) AS nz, count(*) FILTER (WHERE isnan(x)) AS nans
+  FROM counted GROUP BY detector_id, m, dimension_values
+), valued AS (
+  SELECT *, CASE function WHEN 'COUNT' THEN sample_size::DOUBLE WHEN 'SUM' THEN s
+                          WHEN 'AVERAGE' THEN s / sample_size
+                          WHEN 'MIN' THEN CASE WHEN nans > 0 THEN 'NaN'::DOUBLE ELSE mn END
+                          WHEN 'MAX' THEN CASE WHEN nans > 0 THEN 'NaN'::DOUBLE ELSE mx END
+                          WHEN 'PERCENTAGE' THEN nz * 100.0 / sample_size END AS value
+  FROM groups
+), breaching AS (
+  SELECT * FROM valued
+  WHERE NOT isnan(value) AND CASE operator WHEN 'GREATER_THAN' THEN value > threshold
+                                           WHEN 'GREATER_OR_EQUAL' THEN value >= threshold
+                                           WHEN 'LESS_THAN' THEN value < threshold
+                                           WHEN 'LESS_OR_EQUAL' THEN value <= threshold END
+)
+"""
+
+
+_WINDOW_GROUPS = _window_groups(False)
+
+WINDOW_BREACHES_EVERY_TICK = _WINDOW_GROUPS + """
+SELECT detector_id, make_timestamp(m * 10000000) AS raised_at, dimension_values, value, sample_size
+FROM breaching
+"""
+
+# One tick only: 2026-02-15T12:00:00Z is tick 177115680.
+WINDOW_BREACHES_AT_NOON_FEB_15 = _WINDOW_GROUPS + """
+SELECT detector_id, dimension_values,
+       CASE WHEN len(dimension_values) > 0 THEN array_to_string(dimension_values, '/') ELSE topic END AS source,
+       CASE WHEN isnan(value) OR isinf(value) THEN value ELSE floor(value * 100 + 0.5) / 100 END AS observed,
+       sample_size, make_timestamp(m * 10000000 - window_seconds * 1000000) AS window_from,
+       make_timestamp(m * 10000000) AS window_to
+FROM breaching WHERE m = 177115680
+"""
+
+
+# Breaches of rules using one operator, with the unrounded value.
+def _by_operator(op: str) -> str:
+    return _WINDOW_GROUPS + f"""
+SELECT detector_id, make_timestamp(m * 10000000) AS raised_at, dimension_values, value
+FROM breaching WHERE operator = '{op}'
+"""
+
+
+WINDOW_BREACHES_GREATER_THAN = _by_operator("GREATER_THAN")
+WINDOW_BREACHES_GREATER_OR_EQUAL = _by_operator("GREATER_OR_EQUAL")
+WINDOW_BREACHES_LESS_THAN = _by_operator("LESS_THAN")
+WINDOW_BREACHES_LESS_OR_EQUAL = _by_operator("LESS_OR_EQUAL")
+
+# Evidence of every breach: rounded value, group label and window bounds as UTC text.
+WINDOW_BREACHES_ROUNDED = _WINDOW_GROUPS + """
+SELECT detector_id, make_timestamp(m * 10000000) AS raised_at, dimension_values,
+       CASE WHEN isnan(value) OR isinf(value) THEN value ELSE floor(value * 100 + 0.5) / 100 END AS observed
+FROM breaching
+"""
+
+WINDOW_BREACHES_LABELLED = _WINDOW_GROUPS + """
+SELECT detector_id, make_timestamp(m * 10000000) AS raised_at, dimension_values,
+       CASE WHEN len(dimension_values) > 0 THEN array_to_string(dimension_values, '/') ELSE topic END AS source
+FROM breaching
+"""
+
+WINDOW_BREACH_BOUNDS = _WINDOW_GROUPS + """
+SELECT detector_id, make_timestamp(m * 10000000) AS raised_at, dimension_values,
+       make_timestamp(m * 10000000 - window_seconds * 1000000) AS window_from,
+       make_timestamp(m * 10000000) AS window_to,
+       strftime(make_timestamp(m * 10000000 - window_seconds * 1000000), '%Y-%m-%dT%H:%M:%SZ') AS from_text,
+       strftime(make_timestamp(m * 10000000), '%Y-%m-%dT%H:%M:%SZ') AS to_text
+FROM breaching
+"""
+
+# As the backtest, but at each tick only events that had arrived by then count.
+WINDOW_BREACHES_AS_ARRIVED = _window_groups(True) + """
+SELECT detector_id, make_timestamp(m * 10000000) AS raised_at, dimension_values, value, sample_size
+FROM breaching
+"""

@@ -46,6 +46,8 @@ def duck_rows(con, sql: str) -> pd.DataFrame:
             cols.append(f'epoch_us("{name}") AS "{name}"')
         elif t == "DATE":
             cols.append(f'CAST("{name}" AS VARCHAR) AS "{name}"')
+        elif t.endswith("[]") or t.startswith(("MAP", "STRUCT")):
+            cols.append(f'CAST(to_json("{name}") AS VARCHAR) AS "{name}"')
         else:
             cols.append(f'"{name}"')
     return con.sql(f"SELECT {', '.join(cols)} FROM ({sql})").df()

@@ -22,6 +22,16 @@ CASES = [
     (Q.retain_last_n, S.LAST_ARRIVALS_PER_TOPIC),
     (Q.detect_events, S.SLOW_PAYMENTS),
     (Q.quarantine_report, S.QUARANTINE_BY_REASON),
+    (Q.window_sliding, S.WINDOW_BREACHES_EVERY_TICK),
+    (Q.window_as_of, S.WINDOW_BREACHES_AT_NOON_FEB_15),
+    (Q.threshold_gt, S.WINDOW_BREACHES_GREATER_THAN),
+    (Q.threshold_ge, S.WINDOW_BREACHES_GREATER_OR_EQUAL),
+    (Q.threshold_lt, S.WINDOW_BREACHES_LESS_THAN),
+    (Q.threshold_le, S.WINDOW_BREACHES_LESS_OR_EQUAL),
+    (Q.round_observed, S.WINDOW_BREACHES_ROUNDED),
+    (Q.source_label, S.WINDOW_BREACHES_LABELLED),
+    (Q.window_bounds, S.WINDOW_BREACH_BOUNDS),
+    (Q.late_events, S.WINDOW_BREACHES_AS_ARRIVED),
 ]
 
 
