@@ -343,3 +343,32 @@ WINDOW_ALERT_COLUMNS = [
     "observed", "threshold", "comparison", "sample_size", "window_from", "window_to", "function",
     "fact_field", "attributes",
 ]
+
+
+def rule_health(events: DataFrame, rules: list[WindowRule], tick: int = TICK_SECONDS) -> DataFrame:
+    """Per window rule: groups seen, group-ticks evaluated and how many breached.
+
+    A group-tick is one (group, tick) with a non-empty window. Counts come
+    from the spans of unchanged window contents (``next_m - m`` ticks each),
+    so no tick is ever expanded into a row; rules with no events get zeros.
+    """
+    spark = events.sparkSession
+    meta = F.broadcast(rule_table(spark, rules).select("rule", "detector_id", "function", "comparison",
+                                                       "threshold", "window_seconds"))
+    if not rules:
+        return meta.select("detector_id", F.lit(0).cast("long").alias("groups"),
+                           F.lit(0).cast("long").alias("group_ticks"),
+                           F.lit(0).cast("long").alias("breaching_group_ticks"),
+                           F.lit(None).cast("double").alias("breaching_percent"))
+    spans = window_spans(events, rules, tick)
+    ticks = (F.col("next_m") - F.col("m")).cast("long")
+    breach = _breach(rules, F.col("rule"), F.col("value"))
+    per_rule = spans.groupBy("rule").agg(
+        F.count_distinct("dims").alias("groups"), F.sum(ticks).alias("group_ticks"),
+        F.sum(F.when(breach, ticks).otherwise(F.lit(0))).alias("breaching_group_ticks"))
+    out = meta.join(per_rule, "rule", "left").fillna(0, ["groups", "group_ticks", "breaching_group_ticks"])
+    share = F.when(F.col("group_ticks") > 0,
+                   F.col("breaching_group_ticks") * F.lit(100.0) / F.col("group_ticks"))
+    return out.select("detector_id", "function", "comparison", "threshold", "window_seconds",
+                      F.col("groups").cast("long"), F.col("group_ticks").cast("long"),
+                      F.col("breaching_group_ticks").cast("long"), share.alias("breaching_percent"))

@@ -376,3 +376,13 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     return Funnel(spark, root).quarantine.groupBy("reason", "topic").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("event_id").alias("event_ids"),
         F.min("arrived_at").alias("first_arrived_at"), F.max("arrived_at").alias("last_arrived_at"))
+
+
+def window_rule_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per active window rule: groups, evaluated group-ticks and the share that breached.
+
+    Helps tune thresholds: a rule breaching at most ticks is noise, one
+    never breaching may be set too high.
+    """
+    f = Funnel(spark, root)
+    return W.rule_health(f.events, f.window_rules, f.tick)

@@ -116,3 +116,16 @@ def test_missing_dimension_forms_empty_group_and_label(spark):
     alerts = W.window_alerts(vals, rules).collect()
     assert {tuple(a["dimension_values"]) for a in alerts} == {("", "")}
     assert {a["source"] for a in alerts} == {"/"}
+
+
+def test_rule_health_counts_match_expanded_ticks(spark):
+    register_functions(spark)
+    rows = [(f"e{i}", "payments", NOW + dt.timedelta(seconds=23 * i), {"region": "r" + str(i % 3), "failed": str(i % 2)})
+            for i in range(30)]
+    ev = events(spark, rows)
+    rules, _ = R.compile_window_rules([window_rule(window_seconds=60)])
+    every = W.window_values(ev, rules, breaching_only=False).collect()
+    breaching = [r for r in every if r["value"] > 20.0]
+    h = W.rule_health(ev, rules).first()
+    assert h["group_ticks"] == len(every) and h["breaching_group_ticks"] == len(breaching)
+    assert h["groups"] == 3
