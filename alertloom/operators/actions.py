@@ -1,4 +1,4 @@
-"""Outbound actions on cases: bind inputs, render requests, dispatch, judge, extract.
+"""Outbound actions on cases: bind inputs, render requests, dispatch, assess, extract.
 
 An action definition is a row of a small configuration table: an HTTP
 method, URL and body templates with ``{name}`` placeholders, static
@@ -11,7 +11,7 @@ success. Every step is a DataFrame over (action, case) pairs:
 2. ``render`` fills the templates and builds the header map.
 3. ``dispatch`` hands persisted requests to a transport: the recorded
    reply table (an aggregate and a join) or a callable run on executors.
-4. ``results`` judges replies by status and extracts outputs with the
+4. ``results`` assesses replies by status and extracts outputs with the
    variant JSON functions, all JVM-side.
 
 Definitions hold a handful of rows and do not grow with the data, so they

@@ -73,7 +73,7 @@ def run_actions(run: ActionRun, out_dir: str, transport=None) -> DataFrame:
 
     ``out_dir/requests`` holds the rendered requests, written before any
     send; ``out_dir/replies`` one reply per request, appended only for
-    requests that have none yet; ``out_dir/results`` the judged results.
+    requests that have none yet; ``out_dir/results`` the assessed results.
     """
     spark = run.spark
     transport = transport or run.transport()
