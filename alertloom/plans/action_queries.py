@@ -9,8 +9,8 @@ request.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from alertloom.operators import actions as X
 from alertloom.plans.funnel import Funnel
@@ -86,7 +86,7 @@ def run_actions(run: ActionRun, out_dir: str, transport=None) -> DataFrame:
     try:
         done = spark.read.parquet(replies_path).select(*X.PAIR)
         todo = requests.join(done, X.PAIR, "left_anti")
-    except Exception:  # no replies written yet: every request is new
+    except AnalysisException:  # no replies written yet: every request is new
         todo = requests
     X.dispatch(todo, transport).write.mode("append").parquet(replies_path)
     replies = spark.read.parquet(replies_path)

@@ -92,3 +92,21 @@ def test_blank_body_sends_no_content_type_and_other_case_header_stays(spark):
     assert req["plain"]["headers"] == {"content-type": "text/plain", "Accept": "application/json"}
     assert req["json"]["headers"] == {"content-type": "text/plain", "Accept": "application/json",
                                       "Content-Type": "application/json"}
+
+
+def test_rerun_sends_no_request_twice(spark, small, tmp_path):
+    from alertloom.plans import action_queries as AQ
+
+    # made-up endpoint that accepts everything
+    def call(method, url, headers, body):
+        return 200, '{"id": "T-1"}'
+
+    run = AQ.ActionRun(spark, small)
+    out = str(tmp_path / "actions")
+    first = AQ.run_actions(run, out, X.CallableTransport(call)).count()
+    AQ.run_actions(run, out, X.CallableTransport(call))
+    requests = spark.read.parquet(f"{out}/requests").count()
+    replies = spark.read.parquet(f"{out}/replies")
+    assert replies.count() == requests
+    assert replies.select(*X.PAIR).distinct().count() == requests
+    assert spark.read.parquet(f"{out}/results").count() == first
