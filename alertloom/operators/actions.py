@@ -25,6 +25,9 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import pandas as pd
+from pyspark.errors import (ArithmeticException, ArrayIndexOutOfBoundsException, DateTimeException,
+                            IllegalArgumentException, NumberFormatException, SparkNoSuchElementException,
+                            SparkRuntimeException)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +39,10 @@ from alertloom.session import lenient_expressions, register_functions, strict_ex
 
 KEY = ["case_type_id", "classifier"]
 PAIR = ["action_id", *KEY]
+# Errors an expression raises on a row under ANSI mode; other failures (lost
+# executors, out of memory) propagate instead of marking an input as failing.
+ROW_ERRORS = (ArithmeticException, ArrayIndexOutOfBoundsException, DateTimeException, IllegalArgumentException,
+              NumberFormatException, SparkNoSuchElementException, SparkRuntimeException)
 
 
 def _empty_map() -> Column:
@@ -146,7 +153,7 @@ def mark_failing_inputs(cases: DataFrame, actions: list[ActionDef]) -> None:
         try:
             probe.write.format("noop").mode("overwrite").save()
             return True
-        except Exception:  # a runtime error of the expression, by design of this probe
+        except ROW_ERRORS:
             return False
 
     if runs(live):

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException, IllegalArgumentException, ParseException, SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +57,10 @@ CASE_RULE_COLUMNS = T.StructType([
 
 RULE_ERROR_SCHEMA = "rule_kind STRING, rule_id STRING, field STRING, error STRING"
 
+# Errors that mean an expression cannot run: it does not parse, or it names
+# unknown columns or functions, or its argument types do not fit.
+RULE_ERRORS = (AnalysisException, ParseException, IllegalArgumentException, SparkRuntimeException)
+
 
 @dataclass
 class RuleError:
@@ -92,7 +97,7 @@ def analyse(spark: SparkSession, schema: T.StructType, text: str | None) -> tupl
         with lenient_expressions(spark):
             dtype = probe.select(F.expr(text).alias("v")).schema["v"].dataType
         return dtype, None
-    except Exception as e:  # parse and analysis errors both mean "cannot run"
+    except RULE_ERRORS as e:
         return None, _short(e)
 
 
