@@ -156,7 +156,11 @@ class Funnel:
         classified = C.classify(self.alerts, self.case_types)
         if not self.out_dir:
             return classified
-        return self._written(RS.with_alert_id(classified), "classified")
+        # claimed alerts keep what correlation, resolution and history read; the
+        # attribute map and window evidence stay in the alert table
+        keep = ["ct", "case_type_id", "classifier", *A.IDENTITY, "alert_id", "detector_name", "topic", "severity",
+                "source", "status"]
+        return self._written(RS.with_alert_id(classified).select(*keep), "classified")
 
     @cached_property
     def members(self) -> DataFrame:
