@@ -91,7 +91,11 @@ def new_events(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
     fresh = dedupe_events(rows.where(F.col("reason").isNull()).drop("reason"))
     seen = read_batches(spark, f"{out_dir}/events", batch_id)
     if seen is not None:
-        fresh = fresh.join(seen.select("event_id"), "event_id", "left_anti")
+        # Probe the stored ids with this batch's ids first: while a batch's ids
+        # are under the broadcast threshold, the store is only scanned, not shuffled.
+        ids = fresh.select("event_id")
+        repeats = seen.select("event_id").join(ids, "event_id", "left_semi")
+        fresh = fresh.join(repeats, "event_id", "left_anti")
     write_batch(fresh.select(*EVENT_COLUMNS), f"{out_dir}/events", batch_id)
     return spark.read.parquet(f"{out_dir}/events/batch={batch_id}")
 
