@@ -233,3 +233,13 @@ def detector_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Alert volume per UTC day, detector and severity."""
     return RP.daily_detector_counts(Funnel(spark, root).alerts).select(
         "day", "detector_id", "severity", "alerts", "distinct_sources")
+
+
+def case_memberships(spark: SparkSession, root: str) -> DataFrame:
+    """Which case of the full history (with explicit closes) each claimed alert joined.
+
+    A case is named by its key and opening time, as in the case table.
+    """
+    cases, members = job_funnel(spark, root, "case-memberships").history()
+    opened = cases.select(*KEY, "case_seq", "opened_at")
+    return members.join(opened, [*KEY, "case_seq"]).select(*KEY, "opened_at", *IDENTITY)

@@ -48,3 +48,10 @@ def test_flagship_cases_equal_rollup_and_keys_are_unique(spark, odd):
     rolled = Q.case_rollup(spark, odd)
     ok, why = same_rows(spark_rows(cases.drop("status")), spark_rows(rolled.select(*cases.drop("status").columns)))
     assert ok, why
+
+
+def test_memberships_count_each_case_alerts(spark, odd):
+    members = CQ.case_memberships(spark, odd).groupBy("case_type_id", "classifier", "opened_at").count()
+    cases = CQ.case_history(spark, odd).select("case_type_id", "classifier", "opened_at", "alert_count")
+    joined = cases.join(members, ["case_type_id", "classifier", "opened_at"], "full_outer")
+    assert joined.where(F.col("count").isNull() | (F.col("count") != F.col("alert_count"))).count() == 0
