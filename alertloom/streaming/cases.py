@@ -59,7 +59,8 @@ def current_cases(spark: SparkSession, out_dir: str, before: int | None = None)
         "_last")
 
 
-def run_case_stream(spark: SparkSession, root: str, alert_dirs: dict[str, str], out_dir: str) -> None:
+def run_case_stream(spark: SparkSession, root: str, alert_dirs: dict[str, str], out_dir: str,
+                    max_files: int | None = None) -> None:
     """Maintain the case and membership tables from streamed alerts, acks and closures.
 
     ``alert_dirs`` maps 'event' and/or 'window' to alert log folders of the
@@ -71,15 +72,15 @@ def run_case_stream(spark: SparkSession, root: str, alert_dirs: dict[str, str],
     alert_schema = None
     for kind, d in sorted(alert_dirs.items()):
         schema = T.StructType([f for f in spark.read.parquet(d).schema.fields if f.name != "batch"])
-        s = file_stream(spark, d, schema)
+        s = file_stream(spark, d, schema, max_files)
         s = A.from_event_alerts(s) if kind == "event" else A.from_window_alerts(s)
         streams.append(s)
         alert_schema = s.schema
     types = {"alert": alert_schema, "ack": ALERT_ACKS_SCHEMA, "closure": CASE_CLOSURES_SCHEMA}
-    acks = file_stream(spark, table_path(root, "alert_acks"), ALERT_ACKS_SCHEMA)
-    closures = file_stream(spark, table_path(root, "case_closures"), CASE_CLOSURES_SCHEMA)
+    acks = file_stream(spark, table_path(root, "alert_acks"), ALERT_ACKS_SCHEMA, max_files)
+    closures = file_stream(spark, table_path(root, "case_closures"), CASE_CLOSURES_SCHEMA, max_files)
     # event time of every valid telemetry row, whatever its topic: the clock of the sweeps
-    clock = classify_rows(file_stream(spark, table_path(root, "telemetry"), TELEMETRY_SCHEMA)).where(
+    clock = classify_rows(file_stream(spark, table_path(root, "telemetry"), TELEMETRY_SCHEMA, max_files)).where(
         F.col("reason").isNull()).select("occurred_at")
     parts = [_envelope("alert", s, types) for s in streams]
     parts += [_envelope("ack", acks, types), _envelope("closure", closures, types), _envelope("time", clock, types)]
