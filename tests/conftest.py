@@ -22,12 +22,11 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        # tests run locally, so a folder of this machine stands in for the shared one
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="alertloom-test-"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    # tests run locally, so a folder of this machine stands in for the shared one
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="alertloom-test-"))
     yield session
 
 
