@@ -8,7 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertloom.llm.secrets import find_secrets
 from alertloom.llm.simhash import near_duplicates
+from alertloom.llm.toxicity import fit, score
+
+TOXIC = 0.7  # score from which a document counts as toxic
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -16,3 +20,27 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     groups = near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), shingle=3, max_bits=2)
     fingerprint = F.lower(F.lpad(F.hex("print"), 16, "0"))
     return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity score of each document, and whether the document was kept back from the fit."""
+    docs, labels = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scores = score(docs, fit(docs, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in each document: counts of the three base kinds, a digest of their spans, and all spans as text."""
+    found = find_secrets(spark.read.parquet(f"{root}/documents.parquet"))
+    base = ["assign", "access", "hex"]
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of(*kinds: str):
+        return F.filter("secrets", lambda s: s.kind.isin(*kinds))
+
+    return found.select(
+        "doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(joined(of(*base)), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
