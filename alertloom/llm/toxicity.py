@@ -65,7 +65,7 @@ class Classifier:
             words = set(_WORD.findall((text or "").lower()))
             if len(known) > 500_000:
                 known.clear()
-            for word in words - known.keys():
+            for word in [w for w in words if w not in known]:
                 known[word] = sum(self.weights.get(f, 0.0) for f in _features(word))
             total = self.intercept + math.fsum(known[w] for w in words)
             yield 1 / (1 + math.exp(-max(-500.0, min(500.0, total))))
@@ -73,9 +73,8 @@ class Classifier:
 
 def _rows(lists: list[np.ndarray], column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row and column numbers of the buckets that have a column."""
-    row = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-    col = column[np.concatenate([*lists, np.empty(0, np.int64)]).astype(np.int64)]
-    return row[col >= 0], col[col >= 0]
+    cols = [c[c >= 0] for c in (column[x] for x in lists)]
+    return np.repeat(np.arange(len(lists)), [len(c) for c in cols]), np.concatenate([*cols, np.empty(0, np.int64)])
 
 
 def train(features: list[np.ndarray], toxic: np.ndarray, swaps: list[np.ndarray], *, least_rows: int = 3,
@@ -91,9 +90,8 @@ def train(features: list[np.ndarray], toxic: np.ndarray, swaps: list[np.ndarray]
     zeros = len(toxic) - ones
     if not ones or not zeros:
         return Classifier({}, math.log((ones + 0.5) / (zeros + 0.5)))
-    flat = np.concatenate(features).astype(np.int64)
-    label = np.repeat(toxic, [len(x) for x in features]).astype(bool)
-    inside, outside = (np.bincount(flat[part], minlength=BUCKETS) for part in (label, ~label))
+    inside, outside = (np.bincount(np.concatenate([x for x, t in zip(features, toxic) if t == label]), minlength=BUCKETS)
+                       for label in (1, 0))
     share = (inside + outside) / len(toxic)
     error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / ones + 1 / zeros))
     kept = np.flatnonzero((inside + outside >= least_rows) & (np.abs(inside / ones - outside / zeros) >= least_z * error))
@@ -117,7 +115,7 @@ def train(features: list[np.ndarray], toxic: np.ndarray, swaps: list[np.ndarray]
     return Classifier(dict(zip(kept.tolist(), w[:bias].tolist())), float(w[bias]))
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> Classifier:
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> Classifier:
     """Fit a classifier to ``docs`` (``doc_id``, ``text``) labelled by ``labels`` (``doc_id``, ``toxic``).
 
     At most ``max_rows`` labelled documents are used, chosen by a hash of
