@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertloom.llm.decontamination import find_benchmark_passages
 from alertloom.llm.secrets import find_secrets
 from alertloom.llm.simhash import near_duplicates
 from alertloom.llm.toxicity import fit, score
@@ -44,3 +45,8 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(joined(of(*base)), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item's text or nearly all of it, with the item and the place."""
+    return find_benchmark_passages(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet"))
