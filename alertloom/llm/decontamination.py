@@ -21,7 +21,7 @@ from alertloom.session import cut_lineage
 SHINGLE = 5
 SIMILARITY = 0.8
 MAX_BITS = 15  # a changed word in a window of 15 moves 7 or 8 bits on average
-BROADCAST_ROWS = 1_000_000  # larger benchmark suites are joined by shuffling
+BROADCAST_ROWS = 1_000_000  # larger tables of shingles or windows are joined by shuffling
 
 
 def words_of(text: Column) -> Column:
@@ -61,6 +61,10 @@ def _blocks(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.explode(F.array(*blocks)).alias("at")).select("*", "at.block", "at.bits").drop("at")
 
 
+def _broadcast_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a passage of the benchmark.
 
@@ -76,14 +80,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .where(F.col("size") >= SHINGLE))
     items = cut_lineage(items.select("*", _fingerprint("item_words").alias("print")))
     grams = items.select(F.posexplode("item_shingles").alias("offset", "shingle"), "size").distinct()
-    if grams.count() <= BROADCAST_ROWS:
-        grams = F.broadcast(grams)
+    grams = _broadcast_if_small(grams)
 
     words = docs.select("doc_id", words_of(F.col("text")).alias("words"))
     places = words.select("doc_id", F.posexplode(_shingles("words")).alias("place", "shingle"))
     windows = (places.join(grams, "shingle")
                .select("doc_id", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start"), "size").distinct())
-    windows = cut_lineage(windows)
+    windows = _broadcast_if_small(cut_lineage(windows))
 
     held = (docs.select("doc_id", "text").join(windows, "doc_id")
             .select("doc_id", "start", "size", F.slice(words_of(F.col("text")), F.col("start") + 1, F.col("size")).alias("words")))
