@@ -5,17 +5,26 @@ Each takes the session and the folder of input tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom.llm.decontamination import find_benchmark_passages
+from alertloom.llm.packing import pack
 from alertloom.llm.secrets import find_secrets
 from alertloom.llm.simhash import near_duplicates
+from alertloom.llm.tokens import read_definition
 from alertloom.llm.toxicity import fit, score
 
 TOXIC = 0.7  # score from which a document counts as toxic
 
 
+def tokenizer(name: str) -> str:
+    """The definition of a tokenizer in the folder that TOKENIZER_DIR names."""
+    return read_definition(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document with its fingerprint and the smallest id of its group of near-duplicates."""
     groups = near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), shingle=3, max_bits=2)
@@ -50,3 +59,8 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item's text or nearly all of it, with the item and the place."""
     return find_benchmark_passages(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return pack(spark.read.parquet(f"{root}/documents.parquet"), tokenizer("byte_bpe_50k.json")).drop("ids")
