@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from alertloom.llm.decontamination import find_benchmark_passages
 from alertloom.llm.packing import pack
 from alertloom.llm.secrets import find_secrets
+from alertloom.llm.sharding import assign_shards
 from alertloom.llm.simhash import near_duplicates
+from alertloom.llm.token_totals import commit, counted, inserts, totals
 from alertloom.llm.tokens import read_definition
 from alertloom.llm.toxicity import fit, score
+from alertloom.session import work_path
 
 TOXIC = 0.7  # score from which a document counts as toxic
 
@@ -64,3 +67,20 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return pack(spark.read.parquet(f"{root}/documents.parquet"), tokenizer("byte_bpe_50k.json")).drop("ids")
+
+
+def shard_layout(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of each document, of 40, and its place there; row counts differ by one at most."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return assign_shards(rows, 40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version, after loading the whole corpus as one batch."""
+    rows = counted(spark.read.parquet(f"{root}/documents.parquet"), tokenizer("byte_bpe_50k.json"), "byte_bpe_50k")
+    path = work_path(spark, "token-totals")
+    commit(path, "load", inserts(rows))
+    return totals(spark, path)

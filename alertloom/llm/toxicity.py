@@ -146,3 +146,13 @@ def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
         return pd.Series(list(classifier.scores(texts)), dtype="float64")
 
     return docs.select("doc_id", of("text").alias("score"))
+
+
+def keep_below(docs: DataFrame, classifier: Classifier, limit: float) -> DataFrame:
+    """The rows of ``docs`` whose text scores under ``limit``."""
+
+    @F.pandas_udf("boolean")
+    def kept(texts: pd.Series) -> pd.Series:
+        return pd.Series([s < limit for s in classifier.scores(texts)], dtype="bool")
+
+    return docs.where(kept("text"))
