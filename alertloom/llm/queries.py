@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom.llm.decontamination import find_benchmark_passages
+from alertloom.llm.neighbours import nearest_neighbours
 from alertloom.llm.packing import pack
 from alertloom.llm.secrets import find_secrets
 from alertloom.llm.sharding import assign_shards
@@ -84,3 +85,9 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
     path = work_path(spark, "token-totals")
     commit(path, "load", inserts(rows))
     return totals(spark, path)
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)

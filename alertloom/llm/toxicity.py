@@ -115,7 +115,7 @@ def train(features: list[np.ndarray], toxic: np.ndarray, swaps: list[np.ndarray]
     return Classifier(dict(zip(kept.tolist(), w[:bias].tolist())), float(w[bias]))
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> Classifier:
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000) -> Classifier:
     """Fit a classifier to ``docs`` (``doc_id``, ``text``) labelled by ``labels`` (``doc_id``, ``toxic``).
 
     At most ``max_rows`` labelled documents are used, chosen by a hash of
