@@ -17,6 +17,7 @@ from alertloom.llm.secrets import find_secrets
 from alertloom.llm.sharding import assign_shards
 from alertloom.llm.simhash import near_duplicates
 from alertloom.llm.token_totals import commit, counted, inserts, totals
+from alertloom.llm.token_files import read_token_files, write_token_files
 from alertloom.llm.tokens import read_definition
 from alertloom.llm.toxicity import fit, score
 from alertloom.session import work_path
@@ -91,3 +92,10 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     vectors = spark.read.parquet(f"{root}/embeddings.parquet")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Place, number and checksum of each document's token ids, as read back from the compressed files."""
+    path = work_path(spark, "token-files")
+    write_token_files(spark.read.parquet(f"{root}/documents.parquet"), tokenizer("word_bpe_49k.json"), path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
