@@ -25,9 +25,6 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.errors import (ArithmeticException, ArrayIndexOutOfBoundsException, DateTimeException,
-                            IllegalArgumentException, NumberFormatException, SparkNoSuchElementException,
-                            SparkRuntimeException)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,14 +32,10 @@ from pyspark.sql import types as T
 from alertloom.functions.evidence import utc_iso
 from alertloom.model import DEFAULT_SUCCESS_STATUSES, STR_MAP
 from alertloom.operators.rules import CASE_RULE_COLUMNS, RuleError, analyse
-from alertloom.session import lenient_expressions, register_functions, strict_expressions
+from alertloom.session import register_functions, strict_expressions, tried, value_of
 
 KEY = ["case_type_id", "classifier"]
 PAIR = ["action_id", *KEY]
-# Errors an expression raises on a row under ANSI mode; other failures (lost
-# executors, out of memory) propagate instead of marking an input as failing.
-ROW_ERRORS = (ArithmeticException, ArrayIndexOutOfBoundsException, DateTimeException, IllegalArgumentException,
-              NumberFormatException, SparkNoSuchElementException, SparkRuntimeException)
 
 
 def _empty_map() -> Column:
@@ -55,7 +48,6 @@ class Input:
     text: str
     dtype: T.DataType | None
     error: str | None
-    fails_on_rows: bool = False
 
 
 @dataclass
@@ -132,40 +124,10 @@ def as_text(value: Column, dtype: T.DataType) -> Column:
     return value.cast("string")
 
 
-def mark_failing_inputs(cases: DataFrame, actions: list[ActionDef]) -> None:
-    """Find inputs that raise a row error (division by zero, bad cast, ...).
-
-    All analysable inputs are first evaluated together with ANSI mode on; in
-    the usual case that job succeeds and nothing more runs. Otherwise each
-    input is run on its own, and those that fail are marked. For a marked
-    input a null value means the row failed, since ANSI-off evaluation turns
-    exactly those errors into null.
-    """
-    spark = cases.sparkSession
-    frame = case_columns(cases)
-    live = [i for a in actions if a.analysable for i in a.inputs]
-    if not live:
-        return
-
-    def runs(items: list[Input]) -> bool:
-        with strict_expressions(spark):
-            probe = frame.select(*[F.expr(i.text).alias(f"v{n}") for n, i in enumerate(items)])
-        try:
-            probe.write.format("noop").mode("overwrite").save()
-            return True
-        except ROW_ERRORS:
-            return False
-
-    if runs(live):
-        return
-    for i in live:
-        i.fails_on_rows = not runs([i])
-
-
 def bind_inputs(cases: DataFrame, actions: list[ActionDef]) -> DataFrame:
     """(action_id, case_type_id, classifier, bound, inputs) for every (action, case).
 
-    Call ``mark_failing_inputs`` first so row errors are recognised.
+    An input that fails for a case leaves the action unbound there; a null input stays null.
     """
     spark = cases.sparkSession
     register_functions(spark)
@@ -174,23 +136,22 @@ def bind_inputs(cases: DataFrame, actions: list[ActionDef]) -> DataFrame:
         return frame.select(F.lit(None).cast("string").alias("action_id"), *KEY, F.lit(False).alias("bound"),
                             _empty_map().alias("inputs")).where(F.lit(False))
     items = []
-    with lenient_expressions(spark):
+    with strict_expressions(spark):
         for a in actions:
             if not a.analysable:
                 items.append(F.struct(F.lit(a.id).alias("action_id"), F.lit(False).alias("bound"),
                                       _empty_map().alias("inputs")))
                 continue
-            values = [as_text(F.expr(i.text), i.dtype) for i in a.inputs]
-            failed = [v.isNull() for v, i in zip(values, a.inputs) if i.fails_on_rows]
-            bound = ~F.greatest(*failed, F.lit(False)) if failed else F.lit(True)
+            values = [tried(as_text(F.expr(i.text), i.dtype)) for i in a.inputs]
+            bound = F.forall(F.array(*values), lambda v: v.isNotNull()) if values else F.lit(True)
             if a.inputs:
                 m = F.map_from_arrays(F.array(*[F.lit(i.name) for i in a.inputs]),
-                                      F.array(*[v.cast("string") for v in values]))
+                                      F.array(*[value_of(v) for v in values]))
             else:
                 m = _empty_map()
             items.append(F.struct(F.lit(a.id).alias("action_id"), bound.alias("bound"),
                                   F.when(bound, m).otherwise(_empty_map()).alias("inputs")))
-        projected = frame.select(*KEY, F.array(*items).alias("a"))
+        projected = frame.select(*KEY, F.array_compact(F.array(*items)).alias("a"))
     return projected.select(*KEY, F.explode("a").alias("a")).select("a.action_id", *KEY, "a.bound", "a.inputs")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from alertloom.operators.alerts import IDENTITY
 from alertloom.operators.rules import CaseType, claims
-from alertloom.session import lenient_expressions, register_functions
+from alertloom.session import register_functions, strict_expressions, tried, value_of
 
 # Java's notion of white space (Character.isWhitespace): no-break spaces excluded.
 BLANK = r"^\p{javaWhitespace}*$"
@@ -34,6 +34,11 @@ def is_blank(classifier: Column) -> Column:
     return classifier.isNull() | classifier.rlike(BLANK)
 
 
+def _text(expression: str) -> Column:
+    """An expression's value as text; null where it is null or fails for that alert."""
+    return value_of(tried(F.expr(expression).cast("string")))
+
+
 def classify(alerts: DataFrame, case_types: list[CaseType]) -> DataFrame:
     """(ct, case_type_id, classifier, alert columns...) per claimed (case type, alert).
 
@@ -46,11 +51,11 @@ def classify(alerts: DataFrame, case_types: list[CaseType]) -> DataFrame:
     if not case_types:
         return alerts.select(F.lit(None).cast("int").alias("ct"), F.lit(None).cast("string").alias("case_type_id"),
                              F.lit(None).cast("string").alias("classifier"), *cols).where(F.lit(False))
-    with lenient_expressions(spark):
+    with strict_expressions(spark):
         offers = F.array(*[
-            F.when(claims(F.expr(ct.filter), ct.filter_type),
+            F.when(claims(_text(ct.filter), ct.filter_type),
                    F.struct(F.lit(ct.idx).alias("ct"), F.lit(ct.id).alias("case_type_id"),
-                            F.expr(ct.classifier).cast("string").alias("classifier")))
+                            _text(ct.classifier).alias("classifier")))
             for ct in case_types
         ])
         projected = alerts.select(*cols, F.array_compact(offers).alias("offers"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from alertloom.model import STR_MAP
 from alertloom.operators.rules import EventRule
-from alertloom.session import lenient_expressions, register_functions
+from alertloom.session import register_functions, strict_expressions, tried
 
 RULE_FIELDS = ["detector_id", "detector_name", "severity", "condition"]
 
@@ -38,6 +38,11 @@ def _in_force(rule: EventRule):
     return cond
 
 
+def _holds(condition: str):
+    """True where a condition is true; false, null and an error of that event are no match."""
+    return F.coalesce(tried(F.expr(condition).cast("string")) == "vtrue", F.lit(False))
+
+
 def rule_matches(events: DataFrame, rules: list[EventRule]) -> DataFrame:
     """(rule, event columns, carried) for every (rule, event) pair that matches.
 
@@ -54,9 +59,9 @@ def rule_matches(events: DataFrame, rules: list[EventRule]) -> DataFrame:
                              *[F.lit(None).cast("string").alias(c) for c in RULE_FIELDS],
                              F.lit(None).cast(STR_MAP).alias("carried")).where(F.lit(False))
     topics = sorted({r.topic for r in live})
-    with lenient_expressions(spark):
+    with strict_expressions(spark):
         hits = F.array(*[
-            F.when((F.col("topic") == F.lit(r.topic)) & _in_force(r) & F.coalesce(F.expr(r.condition), F.lit(False)),
+            F.when((F.col("topic") == F.lit(r.topic)) & _in_force(r) & _holds(r.condition),
                    F.struct(F.lit(r.idx).alias("rule"), F.lit(r.id).alias("detector_id"),
                             F.lit(r.name).alias("detector_name"), F.lit(r.severity).alias("severity"),
                             F.lit(r.condition).alias("condition"), _carried(r).alias("carried")))

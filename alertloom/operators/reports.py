@@ -6,18 +6,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertloom.functions.evidence import utc_day
+from alertloom.session import work_path
 
 
 def positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Number rows 1, 2, ... in ``order`` without moving them to one task.
 
-    The frame is range-partitioned and sorted by ``order``; each partition
-    numbers its rows locally, and a per-partition offset (one count per
-    partition, a tiny table) is added. ``order`` must be a total order.
+    The frame is range-partitioned and sorted by ``order``, and written once
+    with each row's partition and place there. Range bounds come from a sample,
+    so computing them a second time could deal rows out differently. A
+    per-partition offset (one count per partition, a tiny table) is then
+    added. ``order`` must be a total order.
     """
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    local = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    path = work_path(df.sparkSession, "sorted")
+    # the id's upper 31 bits are the partition, the lower 33 the row's place in it
+    df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+        "_at", F.monotonically_increasing_id()).write.parquet(path)
+    local = df.sparkSession.read.parquet(path).select(
+        *df.columns, F.shiftright("_at", 33).alias("_pid"),
+        (F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("_local"))
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),

@@ -3,9 +3,8 @@
 Rules are rows of small configuration tables holding Spark SQL text. Each
 expression is analysed on its own against an empty frame with the columns
 it may read, so a broken rule is reported and skipped while the other rules
-keep running. Expressions are parsed with ANSI mode off (see
-``lenient_expressions``), so a per-row error yields NULL, which every
-consumer reads as "no match".
+keep running. An error of a single row is no match for that row (see
+``tried``).
 """
 
 from __future__ import annotations
@@ -13,13 +12,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException, IllegalArgumentException, ParseException, SparkRuntimeException
+from pyspark.errors import AnalysisException, IllegalArgumentException, ParseException, PySparkException, SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from alertloom.model import STR_MAP, ClosePolicy, Operator, WindowFunction
-from alertloom.session import lenient_expressions, register_functions
+from alertloom.session import register_functions, strict_expressions, tried
 
 EVENT_RULE_COLUMNS = T.StructType([
     T.StructField("event_id", T.StringType()),
@@ -70,22 +69,11 @@ class RuleError:
     error: str
 
 
-def _short(e: Exception) -> str:
-    text = str(e).strip().splitlines()
-    return (text[0] if text else type(e).__name__)[:500]
-
-
 def _probe(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """An empty frame with ``schema``, built JVM-side and kept per session."""
-    cache = _PROBES.setdefault(id(spark), {})
-    key = schema.json()
-    if key not in cache:
-        cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
-        cache[key] = spark.range(0).select(*cols)
-    return cache[key]
-
-
-_PROBES: dict[int, dict[str, DataFrame]] = {}
+    """One row with ``schema``: texts are ``0``, all else is null. Spark evaluates it without a job."""
+    row = spark.sql("select * from values ('0') as probe(text)")
+    return row.select(*[(F.col("text") if f.dataType == T.StringType() else F.lit(None).cast(f.dataType)).alias(f.name)
+                        for f in schema.fields])
 
 
 def analyse(spark: SparkSession, schema: T.StructType, text: str | None) -> tuple[T.DataType | None, str | None]:
@@ -94,11 +82,19 @@ def analyse(spark: SparkSession, schema: T.StructType, text: str | None) -> tupl
         return None, "expression is null"
     probe = _probe(spark, schema)
     try:
-        with lenient_expressions(spark):
-            dtype = probe.select(F.expr(text).alias("v")).schema["v"].dataType
-        return dtype, None
+        with strict_expressions(spark):
+            value = probe.select(F.expr(text).alias("v"))
+            dtype = value.schema["v"].dataType
+            # as rules are used: beside other columns, which rules out aggregates and generators
+            probe.select("*", tried(F.expr(text).cast("string"))).schema
     except RULE_ERRORS as e:
-        return None, _short(e)
+        return None, str(e)
+    try:
+        value.collect()
+    except PySparkException as e:  # a wrong pattern can run for no row; other errors depend on the row
+        if "PATTERN" in (e.getCondition() or ""):
+            return None, str(e)
+    return dtype, None
 
 
 @dataclass
@@ -205,7 +201,10 @@ def compile_window_rules(rows: list[dict], only_active: bool = True) -> tuple[li
 
 
 def compile_case_types(spark: SparkSession, rows: list[dict]) -> tuple[list[CaseType], list[RuleError]]:
-    """Case types whose filter and classifier both analyse over alert columns."""
+    """Case types whose filter analyses over alert columns.
+
+    One with a broken classifier still claims alerts, which then stay unclassified.
+    """
     register_functions(spark)
     ok, errors = [], []
     for r in sorted(rows, key=lambda r: r["id"]):
@@ -215,9 +214,10 @@ def compile_case_types(spark: SparkSession, rows: list[dict]) -> tuple[list[Case
             errors.append(RuleError("case_type", r["id"], "filter", ferr))
         if cerr:
             errors.append(RuleError("case_type", r["id"], "classifier", cerr))
-        if ferr or cerr:
+        if ferr:
             continue
-        ok.append(CaseType(len(ok), r["id"], r["name"], r["filter"], r["classifier"], r["priority"],
+        classifier = "cast(null as string)" if cerr else r["classifier"]
+        ok.append(CaseType(len(ok), r["id"], r["name"], r["filter"], classifier, r["priority"],
                            r["auto_close_policy"], r.get("auto_close_count"), r.get("auto_close_after_seconds"),
                            ftype))
     return ok, errors
@@ -236,14 +236,14 @@ def compile_action_inputs(spark: SparkSession, rows: list[dict]) -> list[RuleErr
 
 
 def claims(filter_col: Column, filter_type: T.DataType | None) -> Column:
-    """Whether a case filter's value claims the alert.
+    """Whether a case filter's value, given as text, claims the alert.
 
     Boolean true claims. Text claims when, stripped of characters at or
     below U+0020 and lower-cased, it is 'true', 'on', 'yes' or '1'. Other
     types, null and false do not claim.
     """
     if isinstance(filter_type, T.BooleanType):
-        return F.coalesce(filter_col, F.lit(False))
+        return F.coalesce(filter_col == "true", F.lit(False))
     if isinstance(filter_type, T.StringType):
         t = F.lower(F.regexp_replace(filter_col, r"^[\x00-\x20]+|[\x00-\x20]+$", ""))
         return F.coalesce(t.isin("true", "on", "yes", "1"), F.lit(False))

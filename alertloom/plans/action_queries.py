@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alertloom.operators import actions as X
 from alertloom.plans.funnel import Funnel
-from alertloom.session import cut_lineage, work_path
+from alertloom.session import work_path
 from alertloom.sources.tables import rule_rows
 
 
@@ -25,9 +25,7 @@ class ActionRun:
         self.spark = spark
         self.funnel = Funnel(spark, root)
         self.actions = X.compile_actions(spark, rule_rows(self.funnel.table("action_defs")))
-        # the case table feeds a probe job and the binding; materialise it once
-        self.cases = cut_lineage(self.funnel.cases)
-        X.mark_failing_inputs(self.cases, self.actions)
+        self.cases = self.funnel.cases
 
     def bound(self) -> DataFrame:
         return X.bind_inputs(self.cases, self.actions)
@@ -86,8 +84,10 @@ def run_actions(run: ActionRun, out_dir: str, transport=None) -> DataFrame:
     try:
         done = spark.read.parquet(replies_path).select(*X.PAIR)
         todo = requests.join(done, X.PAIR, "left_anti")
-    except AnalysisException:  # no replies written yet: every request is new
-        todo = requests
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        todo = requests  # no replies written yet: every request is new
     X.dispatch(todo, transport).write.mode("append").parquet(replies_path)
     replies = spark.read.parquet(replies_path)
     X.results(bound, replies, run.actions).write.mode("overwrite").parquet(f"{out_dir}/results")

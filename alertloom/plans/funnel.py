@@ -60,8 +60,8 @@ class Funnel:
         if partition:
             writer = writer.partitionBy(*partition)
         writer.parquet(path)
-        back = self.spark.read.parquet(path)
-        return back.select(*df.columns)
+        # the schema is given, as a partitioned table without rows has no file to tell it
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)

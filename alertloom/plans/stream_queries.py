@@ -54,7 +54,7 @@ def stream_cases(spark: SparkSession, root: str, out_dir: str | None = None) ->
     out_dir = out_dir or work_path(spark, "stream-cases")
     ev_dir, win_dir, case_dir = f"{out_dir}/event-detection", f"{out_dir}/window-detection", f"{out_dir}/cases"
     SD.run_event_alert_stream(spark, root, ev_dir)
-    SD.run_window_alert_stream(spark, root, win_dir)
+    SD.run_window_alert_stream(spark, root, win_dir, lateness_seconds=None)
     SD.flush_windows(spark, root, win_dir)
     SC.run_case_stream(spark, root, {"event": f"{ev_dir}/alerts", "window": f"{win_dir}/alerts"}, case_dir)
     return SC.current_cases(spark, case_dir).select(*CASE_COLUMNS)

@@ -1,4 +1,4 @@
-"""Session helpers: rule functions, lenient rule parsing and lineage cuts."""
+"""Session helpers: rule functions, errors of single rows and lineage cuts."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ import contextlib
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from alertloom.functions.attributes import SQL_FUNCTIONS
 
@@ -40,31 +41,36 @@ def _exclude_rule(spark: SparkSession, rule: str) -> None:
 
 
 @contextlib.contextmanager
-def lenient_expressions(spark: SparkSession):
-    """Build rule expressions with ANSI mode off.
+def strict_expressions(spark: SparkSession):
+    """Build frames with ANSI mode on, so that a row error in a rule is an error and not a null inside it.
 
-    Arithmetic and cast expressions capture the ANSI setting when they are
-    parsed, so a rule parsed here yields NULL instead of failing the job
-    when one row divides by zero or casts bad text. A NULL condition or
-    filter means "no match", which is what a per-row error must mean.
+    Rule text is parsed when the frame is built, so the frame's ``select``
+    belongs inside this context.
     """
     old = spark.conf.get(_ANSI, "true")
-    spark.conf.set(_ANSI, "false")
+    spark.conf.set(_ANSI, "true")
     try:
         yield
     finally:
         spark.conf.set(_ANSI, old)
 
 
-@contextlib.contextmanager
-def strict_expressions(spark: SparkSession):
-    """Build expressions with ANSI mode on, so row errors raise."""
-    old = spark.conf.get(_ANSI, "true")
-    spark.conf.set(_ANSI, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_ANSI, old)
+def tried(text: Column) -> Column:
+    """``v`` and the text; ``n`` where it is null; null where the row makes it fail.
+
+    The conversion to bytes and back is what turns an error into a null. Put
+    these columns inside ``array_compact``: Spark computes parts that several
+    columns share ahead of them, where an error would stop the job, but it
+    does not look for such parts inside functions with a lambda.
+    """
+    known = F.coalesce(F.concat(F.lit("v"), text), F.lit("n"))
+    # always true, but unknown to the optimizer: what may not be evaluated is not computed ahead
+    return F.when(F.spark_partition_id() >= 0, F.decode(F.try_to_binary(known, F.lit("utf-8")), "utf-8"))
+
+
+def value_of(attempt: Column) -> Column:
+    """The text inside a ``tried`` column; null for nulls and errors."""
+    return F.when(attempt.startswith("v"), F.substr(attempt, F.lit(2)))
 
 
 def shared_dir(spark: SparkSession) -> str | None:
@@ -112,5 +118,5 @@ def work_path(spark: SparkSession, name: str) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     base = tempfile.mkdtemp(prefix="alertloom-")
-    spark.conf.set("spark.checkpoint.dir", base)
+    spark.sparkContext.setCheckpointDir(base)
     return f"{base}/alertloom-{name}-{uuid.uuid4().hex[:12]}"

@@ -112,7 +112,9 @@ def run_case_stream(spark: SparkSession, root: str, alert_dirs: dict[str, str],
         write_batch(batch.where(F.col("kind") == "time").agg(F.max("at").alias("t")), f"{out_dir}/times", batch_id)
         batch.unpersist()
 
-        members = read_batches(spark, f"{out_dir}/members", batch_id + 1).drop("batch")
+        # a flush after new events delivers its alerts again; each counts once
+        members = read_batches(spark, f"{out_dir}/members", batch_id + 1).drop("batch").dropDuplicates(
+            ["case_type_id", "alert_id"])
         acks_all = read_batches(spark, f"{out_dir}/acks", batch_id + 1).drop("batch")
         clo_all = read_batches(spark, f"{out_dir}/closures", batch_id + 1).drop("batch")
         new_acks = spark.read.parquet(f"{out_dir}/acks/batch={batch_id}")
@@ -126,7 +128,10 @@ def run_case_stream(spark: SparkSession, root: str, alert_dirs: dict[str, str],
         current = current_cases(spark, out_dir, batch_id)
         if current is not None:
             touched = touched.unionByName(current.where(F.col("status") == "OPEN").select(*KEY))
-        keys = touched.distinct()
+        # alerts can be read ahead of the clock; they count once it has passed them
+        before = latest_time(batch_id - 1)
+        ahead = members if before is None else members.where(F.unix_micros("raised_at") > before)
+        keys = touched.unionByName(ahead.select(*KEY)).distinct()
 
         as_of = latest_time(batch_id)
         if as_of is None:

@@ -34,8 +34,8 @@ from alertloom.sources.tables import read_table, rule_rows, table_path
 from alertloom.sources.telemetry import EVENT_COLUMNS, classify_rows, dedupe_events
 
 MICROS = 1_000_000
-# Events later than this (event time behind the latest event seen) may miss
-# the window ticks that were already final when they arrived.
+# Window alerts alone: events later than this (event time behind the latest event
+# seen) may miss the window ticks that were already final when they arrived.
 DEFAULT_LATENESS_SECONDS = 6 * 3600
 
 
@@ -64,7 +64,9 @@ def read_batches(spark: SparkSession, path: str, before: int | None = None) -> D
     """Rows written by micro-batches (all, or those before ``before``); None if none yet."""
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:  # nothing written yet
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if before is not None:
         df = df.where(F.col("batch") < before)
@@ -157,18 +159,20 @@ def _first_tick(events: DataFrame, tick: int) -> int | None:
 
 
 def run_window_alert_stream(spark: SparkSession, root: str, out_dir: str, max_files: int | None = None,
-                            lateness_seconds: int = DEFAULT_LATENESS_SECONDS, tick: int = TICK_SECONDS) -> None:
+                            lateness_seconds: int | None = DEFAULT_LATENESS_SECONDS, tick: int = TICK_SECONDS) -> None:
     """Append window alerts for ticks that became final in each micro-batch.
 
     A tick ``t`` is final once the latest event time seen, less the allowed
-    lateness, has passed it. ``progress`` records the last final tick.
+    lateness, has passed it. ``progress`` records the last final tick. With
+    no limit (None) any tick may still change, so none is final before
+    ``flush_windows``, and no late event is missed.
     """
     rules, _ = R.compile_window_rules(rule_rows(read_table(spark, root, "window_rules")))
     topics = sorted({r.topic for r in rules})
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new_events(batch, out_dir, batch_id)
-        if not rules:
+        if not rules or lateness_seconds is None:
             return
         stored = E.topic_gate(read_batches(spark, f"{out_dir}/events", batch_id + 1), topics)
         done = _final_tick(spark, out_dir, batch_id)
@@ -192,11 +196,17 @@ def flush_windows(spark: SparkSession, root: str, out_dir: str, tick: int = TICK
     """End of input: make every remaining tick final and write its alerts.
 
     Ticks run up to the last one whose window can still hold a stored event.
+    The alerts replace those of an earlier flush. Without new events since
+    then nothing is written, so readers of the alert log see no new file.
     """
     rules, _ = R.compile_window_rules(rule_rows(read_table(spark, root, "window_rules")))
     stored = read_batches(spark, f"{out_dir}/events", FLUSH_BATCH)
     if not rules or stored is None:
         return
+    last = stored.agg(F.max("batch").alias("b")).first()["b"]
+    flushed = read_batches(spark, f"{out_dir}/flushed")
+    if last is None or flushed is not None and flushed.first()["last_batch"] == last:
+        return
     stored = E.topic_gate(stored, sorted({r.topic for r in rules}))
     done = _final_tick(spark, out_dir, FLUSH_BATCH)
     lo = done + 1 if done is not None else _first_tick(stored, tick)
@@ -208,6 +218,7 @@ def flush_windows(spark: SparkSession, root: str, out_dir: str, tick: int = TICK
     if lo < hi:
         write_batch(window_alerts_for_ticks(stored, rules, lo, hi, tick), f"{out_dir}/alerts", FLUSH_BATCH)
         write_batch(spark.createDataFrame([(hi - 1,)], "done_m BIGINT"), f"{out_dir}/progress", FLUSH_BATCH)
+    write_batch(spark.createDataFrame([(last,)], "last_batch BIGINT"), f"{out_dir}/flushed", FLUSH_BATCH)
 
 
 # ---- rules reloaded between micro-batches ---------------------------------------------
@@ -254,40 +265,30 @@ def _window_replay_alerts(events: DataFrame, base, frame: DataFrame, lo_m: int,
 
 
 def run_rule_reload_stream(spark: SparkSession, root: str, out_dir: str, max_files: int | None = None,
-                           lateness_seconds: int = DEFAULT_LATENESS_SECONDS, tick: int = TICK_SECONDS) -> None:
-    """Alerts under the rule versions in force, with rule tables re-read every micro-batch.
+                           tick: int = TICK_SECONDS) -> None:
+    """Event alerts under the rule versions in force, with rule tables re-read every micro-batch.
 
-    Event alerts of a batch's new events use the version in force at each
-    event's time; window ticks that become final use the version in force
-    at the tick. Alerts already written are never revised.
+    Each event uses the version in force at its time. However late an event
+    arrives, it counts in every window it belongs to. So the window alerts
+    are written by ``flush_rule_reload`` once the available input is read.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        ev_rules, base, frame, topics = _versioned_rules(spark, root, tick)
+        ev_rules, _, _, topics = _versioned_rules(spark, root, tick)
         events = E.topic_gate(new_events(batch, out_dir, batch_id), topics)
-        out = _event_replay_alerts(events, ev_rules)
-        stored = E.topic_gate(read_batches(spark, f"{out_dir}/events", batch_id + 1), topics)
-        done = _final_tick(spark, out_dir, batch_id)
-        latest = stored.agg(F.max(F.unix_micros("occurred_at")).alias("t")).first()["t"]
-        lo = done + 1 if done is not None else _first_tick(stored, tick)
-        if base and latest is not None and lo is not None:
-            hi = max(lo, (latest - lateness_seconds * MICROS) // (tick * MICROS) + 1)
-            out = out.unionByName(_window_replay_alerts(stored, base, frame, lo, hi, tick))
-            write_batch(spark.createDataFrame([(hi - 1,)], "done_m BIGINT"), f"{out_dir}/progress", batch_id)
-        write_batch(out, f"{out_dir}/alerts", batch_id)
+        write_batch(_event_replay_alerts(events, ev_rules), f"{out_dir}/alerts", batch_id)
 
     stream = telemetry_stream(spark, root, max_files)
     _run(stream.writeStream.foreachBatch(process), f"{out_dir}/checkpoint")
 
 
 def flush_rule_reload(spark: SparkSession, root: str, out_dir: str, tick: int = TICK_SECONDS) -> None:
-    """End of input for the reloading job: make every remaining window tick final."""
+    """End of input for the reloading job: window alerts over all stored events, in place of those of the last flush."""
     _, base, frame, topics = _versioned_rules(spark, root, tick)
     stored = read_batches(spark, f"{out_dir}/events", FLUSH_BATCH)
     if not base or stored is None:
         return
     stored = E.topic_gate(stored, topics)
-    done = _final_tick(spark, out_dir, FLUSH_BATCH)
-    lo = done + 1 if done is not None else _first_tick(stored, tick)
+    lo = _first_tick(stored, tick)
     latest = stored.agg(F.max(F.unix_micros("occurred_at")).alias("t")).first()["t"]
     if latest is None or lo is None:
         return
@@ -295,4 +296,3 @@ def flush_rule_reload(spark: SparkSession, root: str, out_dir: str, tick: int =
     hi = (latest + longest * MICROS) // (tick * MICROS) + 2
     if lo < hi:
         write_batch(_window_replay_alerts(stored, base, frame, lo, hi, tick), f"{out_dir}/alerts", FLUSH_BATCH)
-        write_batch(spark.createDataFrame([(hi - 1,)], "done_m BIGINT"), f"{out_dir}/progress", FLUSH_BATCH)

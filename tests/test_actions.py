@@ -31,7 +31,6 @@ TICKET = dict(id="ticket", name="Open a ticket", method="post", url="https://tic
 
 def test_bind_and_render(spark):
     actions = defs(spark, [TICKET])
-    X.mark_failing_inputs(cases(spark), actions)
     bound = X.bind_inputs(cases(spark), actions)
     req = {r["classifier"]: r for r in X.render(bound, actions).collect()}
     r = req["checkout"]
@@ -50,11 +49,17 @@ def test_null_input_prints_null_and_unknown_placeholder_stays(spark):
 def test_row_error_fails_binding_only_for_that_case(spark):
     a = dict(TICKET, id="d", inputs={"per": "10 / alert_count"}, body="", url="u")
     actions = defs(spark, [a])
-    X.mark_failing_inputs(cases(spark), actions)
     bound = {r["classifier"]: r["bound"] for r in X.bind_inputs(cases(spark), actions).collect()}
     assert bound == {"checkout": True, "ledger": False}
 
 
+def test_null_input_binds_beside_an_error_and_errors_inside_functions_count(spark):
+    inputs = {"per": "nullif(10 / alert_count, 2)", "safe": "coalesce(10 / alert_count, -1)"}
+    actions = defs(spark, [dict(TICKET, id="d", inputs=inputs, body="", url="u")])
+    got = {r["classifier"]: (r["bound"], r["inputs"]) for r in X.bind_inputs(cases(spark), actions).collect()}
+    assert got == {"checkout": (True, {"per": None, "safe": "2.0"}), "ledger": (False, {})}
+
+
 def test_pointer_values(spark):
     body = '{"a":null,"o":{"0":"z"},"l":[7],"s~/x":"esc"}'
     df = spark.createDataFrame([(body,)], "b STRING").select(F.try_parse_json("b").alias("v"))
@@ -71,7 +76,6 @@ def test_fake_transport_and_results(spark):
         raise ConnectionError("connect timed out")
 
     actions = defs(spark, [TICKET])
-    X.mark_failing_inputs(cases(spark), actions)
     bound = X.bind_inputs(cases(spark), actions)
     replies = X.dispatch(X.render(bound, actions), X.CallableTransport(call))
     res = {r["classifier"]: r for r in X.results(bound, replies, actions).collect()}

@@ -6,6 +6,8 @@ import datetime as dt
 import random
 import statistics
 
+from pyspark.sql import functions as F
+
 from alertloom.operators import events as E
 from alertloom.operators import reports as RP
 from tests.builders import events
@@ -43,3 +45,12 @@ def test_retention_keeps_last_arrivals_of_a_busy_topic(spark):
         mine = sorted(((ts, eid) for eid, t, ts, _ in rows if t == topic), reverse=True)[:20]
         want |= {(topic, eid) for _, eid in mine}
     assert got == want
+
+
+def test_positions_are_gapless_over_many_partitions(spark):
+    rows = spark.range(0, 2_000_000, 1, 40).select(F.xxhash64("id").alias("key"), "id", F.col("id").cast("string").alias("name"))
+    numbered = RP.positions(rows, [F.col("key").asc(), F.col("id").asc()])
+    got = numbered.agg(F.count("*"), F.countDistinct("position"), F.min("position"), F.max("position")).first()
+    assert list(got) == [2_000_000, 2_000_000, 1, 2_000_000]
+    first = numbered.where("position <= 1000").orderBy("position").select("key").collect()
+    assert [r["key"] for r in first] == [r["key"] for r in rows.orderBy("key").limit(1000).collect()]

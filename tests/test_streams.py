@@ -64,10 +64,11 @@ def test_window_alert_stream_equals_batch_over_several_batches(spark, landed, tm
 
 def test_rule_reload_stream_equals_replay(spark, landed, tmp_path):
     out = str(tmp_path / "reload")
-    got = SQ.stream_rule_reload(spark, landed, out)
-    want = Q.rules_as_of(spark, landed)
-    ok, why = same_rows(spark_rows(got), spark_rows(want))
-    assert ok, why
+    SD.run_rule_reload_stream(spark, landed, out, max_files=1)  # one landed file for each micro-batch
+    want = spark_rows(Q.rules_as_of(spark, landed))
+    for _ in range(2):  # a second run changes nothing
+        ok, why = same_rows(spark_rows(SQ.stream_rule_reload(spark, landed, out)), want)
+        assert ok, why
 
 
 def test_case_stream_equals_history_over_several_batches(spark, landed, tmp_path):
@@ -75,10 +76,12 @@ def test_case_stream_equals_history_over_several_batches(spark, landed, tmp_path
     from alertloom.streaming import cases as SC
     ev, win, out = str(tmp_path / "ev"), str(tmp_path / "win"), str(tmp_path / "cases")
     SD.run_event_alert_stream(spark, landed, ev, max_files=1)
-    SD.run_window_alert_stream(spark, landed, win, max_files=1, lateness_seconds=60 * 86400)
+    SD.run_window_alert_stream(spark, landed, win, max_files=1, lateness_seconds=None)
     SD.flush_windows(spark, landed, win)
     SC.run_case_stream(spark, landed, {"event": f"{ev}/alerts", "window": f"{win}/alerts"}, out, max_files=1)
     assert spark.read.parquet(f"{out}/cases").select("batch").distinct().count() >= 2
+    SD.flush_windows(spark, landed, win)  # a second run changes nothing
+    SC.run_case_stream(spark, landed, {"event": f"{ev}/alerts", "window": f"{win}/alerts"}, out, max_files=1)
     got = SC.current_cases(spark, out).select(*SQ.CASE_COLUMNS)
     want = CQ.case_history(spark, landed)
     ok, why = same_rows(spark_rows(got), spark_rows(want))
