@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from alertloom.model import SWEEP_SECONDS
 from alertloom.operators.cases import case_type_table
 from alertloom.operators.rules import CaseType
+from alertloom.session import cut_lineage, work_path
 
 MICROS = 1_000_000
 
@@ -166,7 +167,8 @@ def history(members: DataFrame, resolved: DataFrame, closures: DataFrame | None,
     ``members`` are claimed, classified alerts with ``alert_id``;
     ``resolved`` has (alert_id, resolved_at); ``closures`` has
     (closure_id, case_type_id, classifier, closed_at, reason) or is None.
-    Cases carry ``case_seq`` (1, 2, ... per key by opening time).
+    Cases carry ``case_seq`` (1, 2, ... per key by opening time). The
+    membership keeps the members' columns and has ``resolved_at``.
     """
     spark = members.sparkSession
     s_us = sweep_seconds * MICROS
@@ -186,6 +188,10 @@ def history(members: DataFrame, resolved: DataFrame, closures: DataFrame | None,
     else:
         clo = None
         m = m.withColumn("epoch", F.lit(0))
+    # written once, as the units, the membership and the roll-up all read it
+    path = work_path(spark, "case-members")
+    m.drop("closed_in_slot").write.parquet(path)
+    m = spark.read.schema(m.drop("closed_in_slot").schema).parquet(path)
     units = m.groupBy(*key, "slot", "epoch").agg(
         F.min(t).alias("t"), F.count(F.lit(1)).alias("n"),
         F.max(F.col("resolved_at").isNull()).alias("unresolved"),
@@ -206,10 +212,9 @@ def history(members: DataFrame, resolved: DataFrame, closures: DataFrame | None,
     # ship this module's code with the task so executors need no install
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     folded = rows.groupBy(*key).applyInPandas(_make_fold(policies, s_us, as_of), FOLD_SCHEMA)
-    from alertloom.session import cut_lineage
     folded = cut_lineage(folded)
     assign = folded.where(F.col("row_kind") == "unit").select(*key, "slot", "epoch", "case_seq")
-    membership = m.join(assign, [*key, "slot", "epoch"]).drop("closed_in_slot", "resolved_at")
+    membership = m.join(assign, [*key, "slot", "epoch"])
     case_rows = folded.where(F.col("row_kind") == "case").select(
         *key, "case_seq", F.timestamp_micros("opened_us").alias("opened_at"),
         F.timestamp_micros("closed_us").alias("closed_at"), "closed_reason")

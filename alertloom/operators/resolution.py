@@ -22,6 +22,9 @@ def alert_id(kind: Column, detector_id: Column, event_id: Column, raised_at: Col
 
 
 def with_alert_id(alerts: DataFrame) -> DataFrame:
+    """``alerts`` with their id; stored ids are kept."""
+    if "alert_id" in alerts.columns:
+        return alerts
     return alerts.withColumn("alert_id", alert_id(F.col("alert_kind"), F.col("detector_id"), F.col("event_id"),
                                                   F.col("raised_at"), F.col("dimension_values")))
 

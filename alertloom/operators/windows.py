@@ -26,6 +26,8 @@ replays what a live system saw, counting an event only once it arrived.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +54,18 @@ def pane_seconds(rule: WindowRule, tick: int) -> int:
     return math.gcd(rule.window_seconds, tick)
 
 
+def renumbered(rules: Iterable[WindowRule]) -> list[WindowRule]:
+    """A selection of rules, numbered from 0 as the functions here expect."""
+    return [replace(r, idx=k) for k, r in enumerate(rules)]
+
+
+def pane_ticks(rules: list[WindowRule], tick: int = TICK_SECONDS) -> tuple[Column, Column]:
+    """The first tick whose window holds pane ``k`` of ``rule``, and the first tick after it that no longer does."""
+    L = _lookup([r.window_seconds // pane_seconds(r, tick) for r in rules], F.col("rule")).cast("long")
+    q = _lookup([tick // pane_seconds(r, tick) for r in rules], F.col("rule")).cast("long")
+    return F.floor((F.col("k") + q) / q).cast("long"), F.floor((F.col("k") + L) / q).cast("long") + 1
+
+
 def rule_hits(events: DataFrame, rules: list[WindowRule], tick: int = TICK_SECONDS) -> DataFrame:
     """(rule, dims, x, k, occurred_at, arrived_at) per (rule, event on its topic).
 
@@ -156,8 +170,7 @@ def window_spans(events: DataFrame, rules: list[WindowRule], tick: int = TICK_SE
     q = _lookup([tick // pane_seconds(r, tick) for r in rules], rix).cast("long")
     k = F.col("k")
     # pane k is in the window of tick m iff m*q - L <= k <= m*q - 1
-    m_in = F.floor((k + q) / q).cast("long")
-    m_out = F.floor((k + L) / q).cast("long") + 1
+    m_in, m_out = pane_ticks(rules, tick)
     nulls = [F.lit(None).cast(t).alias(c) for c, t in
              zip(MEASURES, ["long", "double", "double", "double", "long", "long"])]
     pane_row = F.struct(F.lit(0).alias("kind"), (2 * k).alias("pos"), F.lit(None).cast("long").alias("m"),
@@ -188,6 +201,11 @@ def window_spans(events: DataFrame, rules: list[WindowRule], tick: int = TICK_SE
         "rule", "dims", "m", "next_m", *MEASURES, value.alias("value"))
 
 
+def breaching_spans(events: DataFrame, rules: list[WindowRule], tick: int = TICK_SECONDS) -> DataFrame:
+    """The rows of ``window_spans`` whose value breaches their rule's threshold."""
+    return window_spans(events, rules, tick).where(_breach(rules, F.col("rule"), F.col("value")))
+
+
 def window_values(events: DataFrame, rules: list[WindowRule], tick: int = TICK_SECONDS,
                   breaching_only: bool = True) -> DataFrame:
     """(rule, dims, m, value, sample_size) for every breaching (rule, tick m, group).
@@ -198,9 +216,7 @@ def window_values(events: DataFrame, rules: list[WindowRule], tick: int = TICK_S
     if not rules:
         return events.sparkSession.createDataFrame(
             [], "rule INT, dims ARRAY<STRING>, m BIGINT, value DOUBLE, sample_size BIGINT")
-    spans = window_spans(events, rules, tick)
-    if breaching_only:
-        spans = spans.where(_breach(rules, F.col("rule"), F.col("value")))
+    spans = (breaching_spans if breaching_only else window_spans)(events, rules, tick)
     return spans.select(
         "rule", "dims", F.explode(F.sequence(F.col("m"), F.col("next_m") - 1)).alias("m"),
         "value", F.col("cnt").alias("sample_size"))
@@ -245,11 +261,7 @@ def late_window_values(events: DataFrame, rules: list[WindowRule], tick: int = T
             [], "rule INT, dims ARRAY<STRING>, m BIGINT, value DOUBLE, sample_size BIGINT")
     hits = rule_hits(events, rules, tick)
     rix = F.col("rule")
-    L = _lookup([r.window_seconds // pane_seconds(r, tick) for r in rules], rix).cast("long")
-    q = _lookup([tick // pane_seconds(r, tick) for r in rules], rix).cast("long")
-    k = F.col("k")
-    m_in = F.floor((k + q) / q).cast("long")
-    m_out = F.floor((k + L) / q).cast("long") + 1
+    m_in, m_out = pane_ticks(rules, tick)
     arrived_tick = F.ceil(F.unix_micros("arrived_at") / F.lit(tick * MICROS)).cast("long")
     units = (
         hits.select("rule", "dims", "x", F.greatest(m_in, arrived_tick).alias("enter"), m_out.alias("leave"))

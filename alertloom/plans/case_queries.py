@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertloom.operators import case_views as CV
 from alertloom.operators import lifecycle as LC
 from alertloom.operators import reports as RP
 from alertloom.operators import resolution as RS
@@ -157,7 +158,7 @@ def case_history(spark: SparkSession, root: str, f: Funnel | None = None) -> Dat
     f = f or job_funnel(spark, root, "case-history")
     cases, membership = f.history()
     cases = f._written(cases.select(*HISTORY_COLUMNS, "case_seq"), "cases")
-    f._written(membership.select(*KEY, "case_seq", "alert_id").distinct(), "membership")
+    f._written(membership.select(*KEY, "case_seq", "alert_id"), "membership")
     f._written(cases.where(F.col("status") == "CLOSED").select(*KEY, "case_seq", "opened_at", "closed_at",
                                                               "closed_reason"), "closure_log")
     return cases.select(*HISTORY_COLUMNS)
@@ -243,3 +244,25 @@ def case_memberships(spark: SparkSession, root: str) -> DataFrame:
     cases, members = job_funnel(spark, root, "case-memberships").history()
     opened = cases.select(*KEY, "case_seq", "opened_at")
     return members.join(opened, [*KEY, "case_seq"]).select(*KEY, "opened_at", *IDENTITY)
+
+
+# ---- case views ---------------------------------------------------------------
+
+def classifier_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per case type: claimed and unclassified alerts, cases, cases of one alert and the largest case.
+
+    One giant case means that the classifier groups too coarsely, a case per
+    alert that it groups too finely.
+    """
+    f = job_funnel(spark, root, "classifier-health")
+    return CV.classifier_health(f.classified, f.table("case_types").select(F.col("id").alias("case_type_id")))
+
+
+def related_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of cases of different types that hold the same alerts, so that teams see they share a problem."""
+    return CV.related_cases(*job_funnel(spark, root, "related-cases").history())
+
+
+def case_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Each case's alerts, resolutions and closure in time order, for an operator's case view."""
+    return CV.case_timeline(*job_funnel(spark, root, "case-timeline").history())

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from alertloom.functions.attributes import attr_has, attr_number, attr_text
 from alertloom.operators import alerts as A
 from alertloom.operators import cases as C
+from alertloom.operators import episodes as EP
 from alertloom.operators import events as E
 from alertloom.operators import windows as W
 from alertloom.operators.rules import compile_event_rules
 from alertloom.operators.detect import rule_matches
-from alertloom.plans.funnel import Funnel
+from alertloom.plans.funnel import Funnel, job_funnel
 from alertloom.session import work_path
 
 UTC = dt.timezone.utc
@@ -136,9 +137,8 @@ def window_sliding(spark: SparkSession, root: str) -> DataFrame:
 
 def _threshold(spark: SparkSession, root: str, operator: str) -> DataFrame:
     f = Funnel(spark, root)
-    rules = [r for r in f.window_rules if r.operator == operator]
-    ids = [r.id for r in rules]
-    return f.window_alerts.where(F.col("detector_id").isin(ids) if ids else F.lit(False)).select(
+    rules = W.renumbered(r for r in f.window_rules if r.operator == operator)
+    return W.window_alerts(W.window_values(f.events, rules, f.tick), rules, f.tick).select(
         "detector_id", "raised_at", "dimension_values", "value")
 
 
@@ -295,7 +295,7 @@ def rule_driven_funnel(spark: SparkSession, root: str, out_dir: str | None = Non
     f = Funnel(spark, root, out_dir=out_dir or work_path(spark, "funnel"))
     f._written(f.rule_errors, "rule_errors")
     f._written(C.unclassified(f.classified).select("case_type_id", *A.IDENTITY, "classifier"), "unclassified")
-    f._written(f.members.select("case_type_id", "classifier", "alert_id").distinct(), "membership")
+    f._written(f.members.select("case_type_id", "classifier", "alert_id"), "membership")
     return f._written(f.cases.select(
         "case_type_id", "classifier", "case_type_name", "priority", "status", "opened_at", "last_alert_at",
         "alert_count", "detector_names"), "cases")
@@ -386,3 +386,17 @@ def window_rule_health(spark: SparkSession, root: str) -> DataFrame:
     """
     f = Funnel(spark, root)
     return W.rule_health(f.events, f.window_rules, f.tick)
+
+
+# ---- outages ----------------------------------------------------------------
+
+def breach_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Window alerts of consecutive ticks merged: one row per outage of a group, with its length and peak."""
+    f = Funnel(spark, root)
+    return EP.breach_episodes(f.events, f.window_rules, f.tick)
+
+
+def silent_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups that stopped sending events, which low-volume rules cannot report."""
+    f = job_funnel(spark, root, "silent-groups")
+    return EP.silent_groups(f.events, f.window_rules, f.tick)
