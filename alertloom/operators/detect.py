@@ -72,6 +72,19 @@ def rule_matches(events: DataFrame, rules: list[EventRule]) -> DataFrame:
         "h.rule", *cols, *[f"h.{c}" for c in RULE_FIELDS], "h.carried")
 
 
+def matching_sets(events: DataFrame, rules: list[EventRule]) -> DataFrame:
+    """(rules, alerts): each set of rule numbers that match the same events, with the number of these events."""
+    spark = events.sparkSession
+    live = [r for r in rules if r.boolean]
+    if not live:
+        return spark.createDataFrame([], "rules ARRAY<INT>, alerts BIGINT")
+    register_functions(spark)
+    with strict_expressions(spark):
+        hits = F.array(*[F.when((F.col("topic") == r.topic) & _holds(r.condition), F.lit(r.idx)) for r in live])
+        matched = events.where(F.col("topic").isin(sorted({r.topic for r in live}))).select(F.array_compact(hits).alias("rules"))
+    return matched.groupBy("rules").agg(F.count(F.lit(1)).alias("alerts"))
+
+
 def event_alerts(events: DataFrame, rules: list[EventRule]) -> DataFrame:
     """ACTIVE alerts for every match, carrying the rule's chosen attributes."""
     m = rule_matches(events, rules)

@@ -21,7 +21,6 @@ per closure, however many alerts a hot key receives.
 
 from __future__ import annotations
 
-import math
 import sys
 
 import pandas as pd
@@ -32,6 +31,7 @@ from pyspark.sql import functions as F
 from alertloom.model import SWEEP_SECONDS
 from alertloom.operators.cases import case_type_table
 from alertloom.operators.rules import CaseType
+from alertloom.operators.versions import FAR, Version
 from alertloom.session import cut_lineage, work_path
 
 MICROS = 1_000_000
@@ -115,12 +115,23 @@ def _policy_close_time(policy, limit, after_us, o, n, r, s_us):
     return None if t_old is None else max(t_res, t_old)
 
 
-def _make_fold(policies: dict, sweep_us: int, as_of_us: int):
+def _close_time(policies: list[tuple], opened: int, count: int, resolved: int | None, sweep_us: int):
+    """Earliest sweep instant at which the policy then in force closes the case, or None.
+
+    ``policies`` has (from, to, policy, count limit, age limit in micros) in time order.
+    """
+    for start, end, policy, limit, after_us in policies:
+        t = _policy_close_time(policy, limit, after_us, opened, count, resolved, sweep_us)
+        if t is not None:
+            t = max(t, -(-start // sweep_us) * sweep_us)
+            if t < end:
+                return t
+    return None
+
+
+def _make_fold(policies: dict[str, list[tuple]], sweep_us: int, as_of_us: int):
     def fold(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         ct_id, classifier = key
-        policy, limit, after = policies.get(ct_id, (None, None, None))
-        after_us = None if after is None or (isinstance(after, float) and math.isnan(after)) else int(after) * MICROS
-        limit = None if limit is None or (isinstance(limit, float) and math.isnan(limit)) else int(limit)
         rows = pdf.sort_values(["t", "order"], kind="mergesort").itertuples(index=False)
         out = []
         seq = 0
@@ -133,7 +144,7 @@ def _make_fold(policies: dict, sweep_us: int, as_of_us: int):
             nonlocal state
             if state is None:
                 return
-            t = _policy_close_time(policy, limit, after_us, state[0], state[1], state[2], sweep_us)
+            t = _close_time(policies.get(ct_id, []), *state, sweep_us)
             if t is not None and t <= as_of_us and (before is None or t < before):
                 emit_close(t, f"all {state[1]} alert(s) resolved; policy satisfied")
                 state = None
@@ -161,7 +172,8 @@ def _make_fold(policies: dict, sweep_us: int, as_of_us: int):
 
 
 def history(members: DataFrame, resolved: DataFrame, closures: DataFrame | None, case_types: list[CaseType],
-            as_of: int, sweep_seconds: int = SWEEP_SECONDS) -> tuple[DataFrame, DataFrame]:
+            as_of: int, sweep_seconds: int = SWEEP_SECONDS,
+            versions: list[Version] | None = None) -> tuple[DataFrame, DataFrame]:
     """(cases, membership) of the full case history up to ``as_of`` (epoch micros).
 
     ``members`` are claimed, classified alerts with ``alert_id``;
@@ -169,6 +181,10 @@ def history(members: DataFrame, resolved: DataFrame, closures: DataFrame | None,
     (closure_id, case_type_id, classifier, closed_at, reason) or is None.
     Cases carry ``case_seq`` (1, 2, ... per key by opening time). The
     membership keeps the members' columns and has ``resolved_at``.
+
+    ``versions`` are the case types over time, where they were edited: a case
+    keeps the priority in force when it opened, and each sweep uses the policy
+    in force at its instant. Without them ``case_types`` hold throughout.
     """
     spark = members.sparkSession
     s_us = sweep_seconds * MICROS
@@ -208,7 +224,14 @@ def history(members: DataFrame, resolved: DataFrame, closures: DataFrame | None,
             F.lit(None).cast("long").alias("n"), F.lit(None).cast("boolean").alias("unresolved"),
             F.lit(None).cast("long").alias("r"), "reason")
         rows = rows.unionByName(clo_rows)
-    policies = {c.id: (c.auto_close_policy, c.auto_close_count, c.auto_close_after_seconds) for c in case_types}
+    known = {c.id for c in case_types}
+    periods = [(v.row, -FAR if v.valid_from_us is None else v.valid_from_us, FAR if v.valid_to_us is None else v.valid_to_us)
+               for v in versions or [Version(vars(c), None, None) for c in case_types] if v.row["id"] in known]
+    policies: dict[str, list[tuple]] = {}
+    for row, start, end in periods:
+        after = row["auto_close_after_seconds"]
+        policies.setdefault(row["id"], []).append(
+            (start, end, row["auto_close_policy"], row["auto_close_count"], None if after is None else int(after) * MICROS))
     # ship this module's code with the task so executors need no install
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     folded = rows.groupBy(*key).applyInPandas(_make_fold(policies, s_us, as_of), FOLD_SCHEMA)
@@ -221,8 +244,11 @@ def history(members: DataFrame, resolved: DataFrame, closures: DataFrame | None,
     agg = membership.groupBy(*key, "case_seq").agg(
         F.max("raised_at").alias("last_alert_at"), F.count(F.lit(1)).alias("alert_count"),
         F.array_sort(F.collect_set("detector_name")).alias("detector_names"))
-    meta = F.broadcast(case_type_table(spark, case_types).select(
-        F.col("id").alias("case_type_id"), F.col("name").alias("case_type_name"), "priority"))
-    cases = case_rows.join(agg, [*key, "case_seq"]).join(meta, "case_type_id", "left").withColumn(
+    meta = F.broadcast(spark.createDataFrame(
+        [(row["id"], row["name"], row["priority"], start, end) for row, start, end in periods],
+        "id STRING, case_type_name STRING, priority STRING, start BIGINT, end BIGINT"))
+    opened = F.unix_micros("opened_at")
+    in_force = (F.col("case_type_id") == F.col("id")) & (opened >= F.col("start")) & (opened < F.col("end"))
+    cases = case_rows.join(agg, [*key, "case_seq"]).join(meta, in_force, "left").drop("id", "start", "end").withColumn(
         "status", F.when(F.col("closed_at").isNull(), F.lit("OPEN")).otherwise(F.lit("CLOSED")))
     return cases, membership

@@ -14,6 +14,7 @@ tick.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -43,24 +44,34 @@ def edit_rows(edits: DataFrame) -> list[dict]:
             edits.select("*", F.unix_micros("changed_at").alias("changed_us")).drop("changed_at").collect()]
 
 
-def _is_null(v) -> bool:
-    return v is None or (isinstance(v, float) and v != v)
+def usable(threshold: float | None) -> bool:
+    """Whether a window rule can run with this threshold."""
+    return threshold is not None and not math.isnan(threshold)
 
 
-def versions(rows: list[dict], edits: list[dict], kind: str) -> list[Version]:
-    """Every version of every rule of ``kind``, in id and time order."""
-    fields = EDITABLE[kind]
+def edits_by_rule(edits: list[dict], kind: str) -> dict[str, list[dict]]:
+    """The edits of each rule of ``kind``, in the order in which they apply."""
     by_rule: dict[str, list[dict]] = {}
-    for e in edits:
+    for e in sorted(edits, key=lambda e: (e["changed_us"], e["edit_id"])):
         if e.get("rule_kind") == kind:
             by_rule.setdefault(e["rule_id"], []).append(e)
+    return by_rule
+
+
+def edited(row: dict, edit: dict, kind: str) -> dict:
+    """The rule row after an edit; null fields of the edit change nothing."""
+    return {**row, **{dst: edit[src] for src, dst in EDITABLE[kind].items() if edit.get(src) is not None}}
+
+
+def versions(rows: list[dict], edits: list[dict], kind: str) -> list[Version]:
+    """Every version of every rule of ``kind``, in id and time order."""
+    by_rule = edits_by_rule(edits, kind)
     out = []
     for row in sorted(rows, key=lambda r: r["id"]):
         current = dict(row)
         start = None
-        for e in sorted(by_rule.get(row["id"], []), key=lambda e: (e["changed_us"], e["edit_id"])):
-            changed = {dst: e[src] for src, dst in fields.items() if not _is_null(e.get(src))}
-            nxt = {**current, **changed}
+        for e in by_rule.get(row["id"], []):
+            nxt = edited(current, e, kind)
             if nxt == current:
                 continue
             out.append(Version(current, start, e["changed_us"]))
@@ -99,6 +110,12 @@ def compile_event_versions(spark, rule_versions: list[Version]):
 FAR = 1 << 62
 
 
+def base_window_rules(rows: list[dict]) -> list:
+    """Compiled window rules whose threshold and activity come from their versions."""
+    from alertloom.operators.rules import compile_window_rules
+    return compile_window_rules([{**r, "threshold": 0.0} for r in rows], only_active=False)[0]
+
+
 def window_version_frame(spark, base_rules, rule_versions: list[Version], tick_seconds: int) -> DataFrame:
     """(rule, threshold, m_lo, m_hi): active window rule versions by tick range.
 
@@ -111,7 +128,7 @@ def window_version_frame(spark, base_rules, rule_versions: list[Version], tick_s
     rows = []
     for v in rule_versions:
         r = v.row
-        if r["id"] not in idx or not r.get("active") or _is_null(r.get("threshold")):
+        if r["id"] not in idx or not r.get("active") or not usable(r.get("threshold")):
             continue
         lo = -FAR if v.valid_from_us is None else -(-v.valid_from_us // tick_us)
         hi = FAR if v.valid_to_us is None else -(-v.valid_to_us // tick_us)

@@ -331,7 +331,9 @@ def window_alerts(values: DataFrame, rules: list[WindowRule], tick: int = TICK_S
     from the rule table and has one row per rule, so broadcasting it is safe.
     """
     rix = F.col("rule")
-    meta = F.broadcast(rule_table(values.sparkSession, rules))
+    meta = rule_table(values.sparkSession, rules)
+    # values found under rule versions have their version's threshold
+    meta = F.broadcast(meta.drop("threshold") if "threshold" in values.columns else meta)
     raised = tick_instant(F.col("m"), tick)
     out = values.join(meta, "rule").select(
         "rule", "detector_id",

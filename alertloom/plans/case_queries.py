@@ -14,7 +14,7 @@ from alertloom.operators import lifecycle as LC
 from alertloom.operators import reports as RP
 from alertloom.operators import resolution as RS
 from alertloom.operators.alerts import IDENTITY
-from alertloom.plans.funnel import Funnel, job_funnel
+from alertloom.plans.funnel import EditedFunnel, Funnel, job_funnel
 from alertloom.plans.queries import ts
 
 KEY = ["case_type_id", "classifier"]
@@ -164,6 +164,11 @@ def case_history(spark: SparkSession, root: str, f: Funnel | None = None) -> Dat
     return cases.select(*HISTORY_COLUMNS)
 
 
+def case_history_edited(spark: SparkSession, root: str) -> DataFrame:
+    """The full case history as it ran live, with every rule and case-type edit taking effect at its time."""
+    return case_history(spark, root, job_funnel(spark, root, "case-history-edited", EditedFunnel))
+
+
 def case_recurrence(spark: SparkSession, root: str) -> DataFrame:
     """The case (number and opening time) each claimed alert joined, without explicit closes."""
     cases, members = job_funnel(spark, root, "case-recurrence").history(closures=False)

@@ -28,6 +28,7 @@ from alertloom.operators import detect as D
 from alertloom.operators import lifecycle as LC
 from alertloom.operators import resolution as RS
 from alertloom.operators import rules as R
+from alertloom.operators import versions as V
 from alertloom.operators import windows as W
 from alertloom.session import register_functions
 from alertloom.sources.tables import read_table, rule_rows
@@ -199,10 +200,42 @@ class Funnel:
     def history(self, as_of: int | None = None, closures: bool = True):
         as_of = self.as_of_micros() if as_of is None else as_of
         clo = self.table("case_closures") if closures else None
-        return LC.history(self.keyed_members, self.resolved, clo, self.case_types, as_of)
+        return LC.history(self.keyed_members, self.resolved, clo, self.case_types, as_of, versions=self.case_type_versions)
+
+    @property
+    def case_type_versions(self) -> list[V.Version] | None:
+        """The case types over time; None where they are taken as they are now."""
+        return None
+
+
+class EditedFunnel(Funnel):
+    """The funnel as it ran live: every rule and case-type edit takes effect at its time."""
+
+    @cached_property
+    def edits(self) -> list[dict]:
+        return V.edit_rows(self.table("rule_edits"))
+
+    @cached_property
+    def event_alerts(self) -> DataFrame:
+        rules, _ = V.compile_event_versions(self.spark, V.versions(self.event_rule_rows, self.edits, "event"))
+        return D.event_alerts(self.events, rules)
+
+    @cached_property
+    def window_values(self) -> DataFrame:
+        versions = V.versions(self.window_rule_rows, self.edits, "window")
+        frame = V.window_version_frame(self.spark, self.window_rules, versions, self.tick)
+        return W.versioned_window_values(self.events, self.window_rules, frame, self.tick)
+
+    @cached_property
+    def window_rules(self) -> list[R.WindowRule]:
+        return V.base_window_rules(self.window_rule_rows)
+
+    @property
+    def case_type_versions(self) -> list[V.Version]:
+        return V.versions(self.case_type_rows, self.edits, "case_type")
 
 
-def job_funnel(spark: SparkSession, root: str, name: str) -> Funnel:
+def job_funnel(spark: SparkSession, root: str, name: str, kind: type[Funnel] = Funnel) -> Funnel:
     """A funnel that writes its stages to a fresh folder under the shared checkpoint folder."""
     from alertloom.session import work_path
-    return Funnel(spark, root, out_dir=work_path(spark, name))
+    return kind(spark, root, out_dir=work_path(spark, name))

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from alertloom.functions.attributes import attr_has, attr_number, attr_text
 from alertloom.operators import alerts as A
 from alertloom.operators import cases as C
+from alertloom.operators import edit_impact as EI
 from alertloom.operators import episodes as EP
 from alertloom.operators import events as E
+from alertloom.operators import versions as V
 from alertloom.operators import windows as W
 from alertloom.operators.rules import compile_event_rules
 from alertloom.operators.detect import rule_matches
-from alertloom.plans.funnel import Funnel, job_funnel
+from alertloom.plans.funnel import EditedFunnel, Funnel, job_funnel
 from alertloom.session import work_path
 
 UTC = dt.timezone.utc
@@ -336,33 +338,15 @@ AS_OF_COLUMNS = ["alert_kind", "detector_id", "event_id", "raised_at", "dimensio
                  "observed", "threshold"]
 
 
-def alerts_under_history(f: Funnel, edits: DataFrame) -> DataFrame:
-    """Event and window alerts, each raised under the rule version then in force."""
-    from alertloom.operators import rules as R
-    from alertloom.operators import versions as V
-    spark = f.spark
-    edit_list = V.edit_rows(edits)
-    ev_rules, _ = V.compile_event_versions(spark, V.versions(f.event_rule_rows, edit_list, "event"))
-    ev = rule_matches(f.events, ev_rules).select(
-        F.lit("event").alias("alert_kind"), "detector_id", "event_id", F.col("occurred_at").alias("raised_at"),
-        F.lit(None).cast("array<string>").alias("dimension_values"), "source", "severity",
-        F.lit(None).cast("double").alias("observed"), F.lit(None).cast("double").alias("threshold"))
-    base, _ = R.compile_window_rules(f.window_rule_rows, only_active=False)
-    frame = V.window_version_frame(spark, base, V.versions(f.window_rule_rows, edit_list, "window"), f.tick)
-    vals = W.versioned_window_values(f.events, base, frame, f.tick)
-    meta = F.broadcast(W.rule_table(spark, base).select("rule", "detector_id", "topic", "severity"))
-    win = vals.join(meta, "rule").select(
-        F.lit("window").alias("alert_kind"), "detector_id", F.lit(None).cast("string").alias("event_id"),
-        W.tick_instant(F.col("m"), f.tick).alias("raised_at"), F.col("dims").alias("dimension_values"),
-        W.source_label(F.col("dims"), F.col("topic")).alias("source"), "severity",
-        W.round_observed(F.col("value")).alias("observed"), "threshold")
-    return ev.unionByName(win)
-
-
 def rules_as_of(spark: SparkSession, root: str) -> DataFrame:
     """History replayed under the rule versions in force at each moment."""
-    f = Funnel(spark, root)
-    return alerts_under_history(f, f.table("rule_edits")).select(*AS_OF_COLUMNS)
+    return EditedFunnel(spark, root).alerts.select(*AS_OF_COLUMNS)
+
+
+def rule_edit_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts that each edit of a rule adds and removes, had the rule always been as before or after it."""
+    f = job_funnel(spark, root, "edit-impact")
+    return EI.edit_impact(f.events, f.event_rule_rows, f.window_rule_rows, V.edit_rows(f.table("rule_edits")), f.tick)
 
 
 # ---- ingest quality ---------------------------------------------------------

@@ -230,7 +230,7 @@ def _versioned_rules(spark: SparkSession, root: str, tick: int):
     ev_rows = rule_rows(read_table(spark, root, "event_rules"))
     win_rows = rule_rows(read_table(spark, root, "window_rules"))
     ev_rules, _ = V.compile_event_versions(spark, V.versions(ev_rows, edits, "event"))
-    base, _ = R.compile_window_rules(win_rows, only_active=False)
+    base = V.base_window_rules(win_rows)
     frame = V.window_version_frame(spark, base, V.versions(win_rows, edits, "window"), tick)
     topics = sorted({r["topic"] for r in ev_rows + win_rows if r.get("topic")})
     return ev_rules, base, frame, topics

@@ -11,10 +11,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from alertloom.operators import lifecycle as LC
 from alertloom.operators import rules as R
+from alertloom.operators import versions as V
 from tests.builders import case_type
 
 UTC = dt.timezone.utc
@@ -47,9 +49,12 @@ def scenario(seed: int):
     return alerts, resolved, closures
 
 
-def naive(alerts, resolved, closures, as_of_us):
-    """Replay every alert, closure and sweep instant per key; return the cases."""
-    policy = {ct: (p, c, a) for ct, p, c, a in POLICIES}
+def naive(alerts, resolved, closures, as_of_us, edits=()):
+    """Replay every alert, closure and sweep instant per key; return the cases.
+
+    ``edits`` are (case type, time, new policy), in time order.
+    """
+    limits = {ct: (p, c, a) for ct, p, c, a in POLICIES}
     res = {aid: us(t) for aid, t in resolved}
     out = []
     keys = sorted({(ct, cls) for ct, cls, _, _ in alerts})
@@ -78,7 +83,8 @@ def naive(alerts, resolved, closures, as_of_us):
                     case["closed"], case["reason"] = t, payload[1]
                     case = None
                     continue
-                p, limit, after = policy[ct]
+                p, limit, after = limits[ct]
+                p = ([p] + [new for c, at, new in edits if c == ct and at <= t])[-1]
                 done = all(m in res and res[m] <= t for m in case["members"])
                 quiet = limit is not None and len(case["members"]) < limit
                 old = after is not None and case["opened"] + after * 1_000_000 < t
@@ -90,9 +96,18 @@ def naive(alerts, resolved, closures, as_of_us):
     return sorted((ct, cls, c["opened"], c["closed"], c["reason"], len(c["members"])) for ct, cls, c in out)
 
 
-def test_history_matches_naive_replay(spark):
-    cts, _ = R.compile_case_types(spark, [case_type(id=ct, auto_close_policy=p, auto_close_count=c,
-                                                    auto_close_after_seconds=a) for ct, p, c, a in POLICIES])
+# policies that change during the hour, once exactly at a sweep and once between two
+EDITS = [("ct-count", us(T0) + 900_000_000, "DISABLED"), ("ct-off", us(T0) + 1_203_000_000, "ANY"),
+         ("ct-any", us(T0) + 1_500_000_000, "DURATION"), ("ct-count", us(T0) + 1_800_000_000, "COUNT")]
+
+
+@pytest.mark.parametrize("edits", [[], EDITS], ids=["as given", "edited"])
+def test_history_matches_naive_replay(spark, edits):
+    rows = [case_type(id=ct, auto_close_policy=p, auto_close_count=c, auto_close_after_seconds=a) for ct, p, c, a in POLICIES]
+    log = [dict(edit_id=n, rule_kind="case_type", rule_id=ct, changed_us=at, auto_close_policy=p)
+           for n, (ct, at, p) in enumerate(edits)]
+    versions = V.versions(rows, log, "case_type") if edits else None
+    cts, _ = R.compile_case_types(spark, rows)
     for seed in range(4):
         alerts, resolved, closures = scenario(seed)
         as_of = us(T0 + dt.timedelta(seconds=3000))
@@ -102,8 +117,8 @@ def test_history_matches_naive_replay(spark):
         res = spark.createDataFrame(resolved, "alert_id STRING, resolved_at TIMESTAMP")
         clo = spark.createDataFrame(closures, "closure_id BIGINT, case_type_id STRING, classifier STRING, "
                                               "closed_at TIMESTAMP, reason STRING")
-        cases, _ = LC.history(members, res, clo, cts, as_of)
+        cases, _ = LC.history(members, res, clo, cts, as_of, versions=versions)
         got = sorted((r["case_type_id"], r["classifier"], r["o"], r["c"], r["closed_reason"], r["alert_count"])
                      for r in cases.select("*", F.unix_micros("opened_at").alias("o"),
                                            F.unix_micros("closed_at").alias("c")).collect())
-        assert got == naive(alerts, resolved, closures, as_of), f"seed {seed}"
+        assert got == naive(alerts, resolved, closures, as_of, edits), f"seed {seed}"
