@@ -2,44 +2,19 @@
 
 from __future__ import annotations
 
-import json
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import tiktoken
 from tokenizers import Tokenizer
 
 END = 1  # closes every document
-KNOWN_WORDS = 500_000  # words whose ids a worker keeps
-
-
-# how byte-level tokenizers split texts
-_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-
-def _byte_level(definition: str) -> tiktoken.Encoding | None:
-    """The same tokenizer in a faster library, if it is plain byte-level BPE with ids in merge order."""
-    rules = json.loads(definition)
-    split = rules["pre_tokenizer"] or {}
-    if rules["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split["use_regex"]:
-        return None
-    # printable bytes stand for themselves, all others for the characters from 256 on
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in shown)}
-    special = {t["content"] for t in rules["added_tokens"]}
-    ranks = {bytes(byte[c] for c in token): k for token, k in rules["model"]["vocab"].items() if token not in special}
-    merges = [m if isinstance(m, list) else m.split(" ") for m in rules["model"]["merges"]]
-    if any(rules["model"]["vocab"]["".join(m)] != 256 + k for k, m in enumerate(merges)):
-        return None
-    return tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+KNOWN_CHARS = 6_000_000  # in all the words whose ids a worker keeps
 
 
 class Encoder:
-    """Encodes texts. Byte-level tokenizers take a fast path; others go word by word.
-
-    The slower way encodes texts word by word and remembers the ids of words.
+    """Encodes texts word by word and remembers the ids of words.
 
     Tokenizers that split at white space never join characters across a space
     between two visible characters. So a text's ids are those of its words,
@@ -50,21 +25,20 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # special tokens' names in a text are ordinary text
-        self.fast = _byte_level(definition)
         self.known: dict[str, bytes | None] = {}
+        self.size = 0  # characters of the known words
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def ids(self, text: str | None) -> bytes:
         """The text's ids as unsigned 32-bit numbers, then the end id; a null text counts as empty."""
-        if self.fast:
-            return array("I", [*self.fast.encode_ordinary(text or ""), END]).tobytes()
         first, *words = (text or "").split(" ")
         new = list(set(words).difference(self.known))
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, list(set(words))
+        if self.size + sum(map(len, new)) > KNOWN_CHARS:
+            self.known, self.size, new = {}, 0, list(set(words))
         if new:
+            self.size += sum(map(len, new))
             plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
             self.known.update(dict.fromkeys(new))
             self.known.update(zip(plain, self._encode([f" {w}" for w in plain])))

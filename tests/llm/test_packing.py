@@ -29,6 +29,14 @@ def test_ids_equal_the_tokenizer(name):
     assert own.ids(None) == own.ids("")
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("run", [" ", "\n", "a"])
+def test_long_runs_of_one_character(name, run):
+    text = f"a{run * 1_000_000}b"
+    want = np.array([*Tokenizer.from_file(path(name)).encode(text, add_special_tokens=False).ids, 1], "<u4")
+    assert Encoder(read_definition(path(name))).ids(text) == want.tobytes()
+
+
 def test_layout_is_gapless_and_keeps_shares():
     rng = np.random.default_rng(1)
     totals = [200_003, 100_000, 7, 49_990]
