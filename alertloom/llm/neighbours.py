@@ -76,9 +76,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, prob
     Both have ``vec_id`` and ``embedding``; the query's own id is no
     candidate. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
     ``score``, the exact distance in double precision; ties go to the smaller
-    id. ``probed`` is the share of lists searched. Null and zero vectors, and
-    those with null or non-finite components, take no part. Lists and queries
-    of any size are split into pages, so no task holds a whole hot list.
+    id. ``probed`` is the share of lists searched; a query goes on to further
+    lists until they hold ``k`` other rows. Null and zero vectors, and those
+    with null or non-finite components, take no part. Lists and queries of any
+    size are split into pages, so no task holds a whole hot list.
     """
     spark = vectors.sparkSession
     usable = """embedding is not null and exists(embedding, x -> x <> 0)
@@ -91,17 +92,32 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, prob
     index = fit_index(vectors, rows)
     probes = max(1, round(len(index.centres) * probed))
 
-    def lists(column: str, count: int):
-        @F.pandas_udf("array<int>")
-        def of(batch: pd.Series) -> pd.Series:
-            return pd.Series(list(index.nearest(np.stack(batch.to_list()), count).astype(np.int32)))
-
-        return of(column)
-
-    vectors = vectors.withColumn("list", F.explode(lists("embedding", 1)))
-    queries = queries.withColumn("list", F.explode(lists("vector", probes)))
-    sizes = [{r["list"]: r["count"] for r in t.groupBy("list").count().collect()} for t in (vectors, queries)]  # a row per list
-    pages = spark.createDataFrame([(n, *(-(-s.get(n, 0) // PAGE) or 1 for s in sizes)) for n in range(len(index.centres))],
+    @F.pandas_udf("int")
+    def own_list(batch: pd.Series) -> pd.Series:
+        return pd.Series(index.nearest(np.stack(batch.to_list()), 1)[:, 0].astype(np.int32))
+
+    def sizes_of(table: DataFrame) -> np.ndarray:
+        sizes = np.zeros(len(index.centres), np.int64)
+        for row in table.groupBy("list").count().collect():  # a row per list
+            sizes[row["list"]] = row["count"]
+        return sizes
+
+    vectors = vectors.withColumn("list", own_list("embedding"))
+    held = sizes_of(vectors)
+
+    @F.pandas_udf("array<int>")
+    def near_lists(batch: pd.Series) -> pd.Series:
+        asked = np.stack(batch.to_list())
+        near = index.nearest(asked, probes).astype(np.int32)
+        found = list(near)
+        for i in np.flatnonzero(held[near].sum(axis=1) <= k):  # one of the rows may be the query's own
+            order = index.nearest(asked[i:i + 1], len(held))[0].astype(np.int32)
+            found[i] = order[:np.searchsorted(held[order].cumsum(), k, side="right") + 1]
+        return pd.Series(found)
+
+    queries = queries.withColumn("list", F.explode(near_lists("vector")))
+    sizes = np.stack([held, sizes_of(queries)], axis=1)
+    pages = spark.createDataFrame([(n, *(-(-size // PAGE) or 1 for size in both)) for n, both in enumerate(sizes.tolist())],
                                   "list int, row_pages int, query_pages int")
 
     def paged(table: DataFrame, own: str, other: str) -> DataFrame:

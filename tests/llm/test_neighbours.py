@@ -31,3 +31,11 @@ def test_recall_ties_and_odd_rows(spark):
     assert nearest_neighbours(table.limit(0), table).count() == 0
     few = table.where("vec_id < 3")
     assert nearest_neighbours(few, few).count() == 6
+
+
+def test_small_lists_still_give_k_rows(spark):
+    rng = np.random.default_rng(5)
+    data = np.r_[rng.normal(size=(3, 8)) + 50, rng.normal(size=(15, 8))]  # the first three are far from all others
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table, table).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in got} == dict.fromkeys(range(18), 10)
