@@ -70,7 +70,7 @@ def scan(query: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
     return places
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, probed: float = 0.6) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, probed: float = 0.8) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` found for each row of ``queries``, by Euclidean distance.
 
     Both have ``vec_id`` and ``embedding``; the query's own id is no

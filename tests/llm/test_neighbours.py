@@ -39,3 +39,15 @@ def test_small_lists_still_give_k_rows(spark):
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
     got = nearest_neighbours(table, table).groupBy("query_id").count().collect()
     assert {r["query_id"]: r["count"] for r in got} == dict.fromkeys(range(18), 10)
+
+
+def test_recall_on_the_embeddings_table(spark, medium):
+    table = spark.read.parquet(f"{medium}/embeddings.parquet")
+    rows = table.where("embedding is not null").toPandas()
+    ids, data = rows["vec_id"].to_numpy(), np.stack(rows["embedding"].to_list()).astype(np.float64)
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(table, table).collect()}
+    best = set()
+    for query, vector in zip(ids, data):
+        order = ids[np.lexsort((ids, ((data - vector)**2).sum(axis=1)))]
+        best.update((query, i) for i in order[order != query][:10])
+    assert len(best & found) / len(best) >= 0.95
