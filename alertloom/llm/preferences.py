@@ -33,14 +33,18 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     masks list the spans (start, end exclusive, in characters) to learn from:
     what the assistant says, with its end mark.
 
-    A null text is empty and a null role is ``user``. Of repeated rows for one
-    turn the greatest counts. Sides that are equal, or one that only goes on
+    A null text is empty and a null role is ``user``. Exact copies of a row
+    count once; differing rows of one turn all stay, ordered by role and text.
+    Sides that are equal, or one that only goes on
     where the other stops, give an empty completion with an empty mask.
     """
     said = F.struct(F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     both = turns.groupBy("pair_id", "turn").agg(
-        F.max(F.when(F.col("chosen"), said)).alias("chosen"), F.max(F.when(~F.col("chosen"), said)).alias("rejected"))
-    pairs = both.groupBy("pair_id").agg(F.sort_array(F.collect_list(F.struct("turn", "chosen", "rejected"))).alias("turns"))
+        F.sort_array(F.collect_set(F.when(F.col("chosen"), said))).alias("chosen"),
+        F.sort_array(F.collect_set(F.when(~F.col("chosen"), said))).alias("rejected"))
+    both = both.select("pair_id", "turn", F.arrays_zip("chosen", "rejected").alias("said"))
+    pairs = both.groupBy("pair_id").agg(F.sort_array(F.collect_list(F.struct("turn", "said"))).alias("turns"))
+    pairs = pairs.select("pair_id", F.flatten("turns.said").alias("turns"))
     differ = F.array_position(F.transform("turns", lambda t: t.chosen.eqNullSafe(t.rejected)), False)
     pairs = pairs.select("pair_id", "turns", F.when(differ > 0, differ - 1).otherwise(F.size("turns")).cast("int").alias("same"))
     pairs = pairs.select("pair_id", "same", F.slice("turns", F.lit(1), F.col("same")).alias("shared"),

@@ -30,3 +30,12 @@ def test_prompt_once_and_masked_completions(spark):
             assert text == "".join(say(*t) for t in side[same:])
             assert [text[m.start:m.end] for m in mask] == [f"{x}<|end|>" for r, x in side[same:] if r == "assistant"]
     assert format_preferences(turns.limit(0)).count() == 0
+
+
+def test_differing_rows_of_one_turn_all_stay(spark):
+    rows = [(True, 0, "user", "b"), (True, 0, "user", "a"), (True, 0, "user", "a"), (True, 1, "assistant", "x"), (True, 1, "assistant", "y"),
+            (False, 0, "user", "a"), (False, 0, "user", "b"), (False, 1, "assistant", "x")]
+    turns = spark.createDataFrame([(1, *r) for r in rows], "pair_id long, chosen boolean, turn long, role string, text string")
+    [record] = format_preferences(turns).collect()
+    assert record.prompt == say("user", "a") + say("user", "b") + say("assistant", "x") and record.prompt_turns == 3
+    assert record.chosen == say("assistant", "y") and record.rejected == ""
