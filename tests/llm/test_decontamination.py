@@ -45,3 +45,14 @@ def test_windows_equal_every_comparison(spark):
     assert got == plain(docs, items) and len(got) > 40
     assert find_benchmark_passages(table.limit(0), suite).count() == 0
     assert find_benchmark_passages(table, suite.limit(0)).count() == 0
+
+
+def test_passages_at_the_similarity_limit(spark):
+    rng = random.Random(9)
+    items = [[f"w{rng.randrange(10_000)}" for _ in range(58)] for _ in range(500)]
+    # six changed words at the end leave a similarity of 48 / 60
+    docs = [words[:52] + [f"v{rng.randrange(10_000)}" for _ in range(6)] for words in items]
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(docs)], "doc_id long, text string")
+    suite = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_benchmark_passages(table, suite).collect()}
+    assert got == {(i, i) for i in range(500)}
