@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom.llm.decontamination import find_benchmark_passages
+from alertloom.llm.language_model import score_texts
 from alertloom.llm.neighbours import nearest_neighbours
 from alertloom.llm.packing import pack
+from alertloom.llm.resampling import resample
 from alertloom.llm.secrets import find_secrets
 from alertloom.llm.sharding import assign_shards
 from alertloom.llm.simhash import near_duplicates
+from alertloom.llm.source_terms import compare_sources
 from alertloom.llm.token_totals import commit, counted, inserts, totals
 from alertloom.llm.token_files import read_token_files, write_token_files
 from alertloom.llm.tokens import read_definition
@@ -99,3 +102,21 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     path = work_path(spark, "token-files")
     write_token_files(spark.read.parquet(f"{root}/documents.parquet"), tokenizer("word_bpe_49k.json"), path)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of each document under a model of four fifths of them, and whether the document was kept back."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    scores = score_texts(spark.read.parquet(f"{root}/documents.parquet"), ~held_out)
+    return scores.withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's likeness to the benchmark's texts, and the rank of the tenth that a weighted draw picks."""
+    return resample(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Distances between the sources of each language and the ten terms by which each source stands out most."""
+    return compare_sources(spark.read.parquet(f"{root}/documents.parquet"))
