@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,8 +81,8 @@ def count_terms(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, list[s
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        size = np.cumsum([0, *(len(t) for t in batch["text"].cast(pa.binary()).to_pylist())])
-        cuts = np.flatnonzero(np.diff(size[1:] // SLICE)) + 1
+        size = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
+        cuts = np.flatnonzero(np.diff(size // SLICE)) + 1
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
             rows = batch.slice(a, b - a)
             keys = list(zip(rows["lang"].to_pylist(), rows["source"].to_pylist()))
@@ -118,6 +119,13 @@ def _gap(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), p + q)
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written once and read back."""
+    path = work_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def compare_sources(docs: DataFrame, least_docs: int = 10, top: int = 10) -> DataFrame:
     """Distances between the sources of each language, and the terms by which each source stands out.
 
@@ -130,31 +138,28 @@ def compare_sources(docs: DataFrame, least_docs: int = 10, top: int = 10) -> Dat
     Shares are compared in whole numbers, so results do not depend on the
     order of sums. A source without terms has the smoothed share of each.
     """
-    spark = docs.sparkSession
-    path = work_path(spark, "term-counts")
-    term_counts(docs, least_docs).write.parquet(path)
-    kept = spark.read.parquet(path)
-    terms = kept.where("term <> ''")
+    kept = _stored(term_counts(docs, least_docs), "term-counts")
     vocabulary = kept.groupBy("lang", "term").agg(F.sum("count").alias("all"))
     langs = vocabulary.groupBy("lang").agg(F.count_if(F.col("term") != "").alias("terms"), F.sum("all").alias("in_lang"))
     groups = kept.groupBy("lang", "source").agg(F.sum("count").alias("total")).join(langs, "lang")
-    groups = groups.withColumn("none", _share(F.lit(0), F.col("total"), F.col("terms")))
-    shares = terms.join(groups, ["lang", "source"]).withColumn("p", _share(F.col("count"), F.col("total"), F.col("terms")))
+    groups = _stored(groups.withColumn("none", _share(F.lit(0), F.col("total"), F.col("terms"))), "sources")
+    shares = kept.where("term <> ''").join(vocabulary, ["lang", "term"]).join(groups, ["lang", "source"]).select(
+        "lang", "source", "term", "none", _share(F.col("count"), F.col("total"), F.col("terms")).alias("p"),
+        _share(F.col("all"), F.col("in_lang"), F.col("terms")).alias("q"))
+    shares = _stored(shares, "shares")
 
     # each source against its language
-    q = _share(F.col("all"), F.col("in_lang"), F.col("terms"))
-    apart = shares.join(vocabulary, ["lang", "term"]).withColumn("q", q).where("p > q")
+    apart = shares.where("p > q")
     apart = apart.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), _gap(F.col("p"), F.col("q")).alias("value"))
 
     # Most sources lack most terms. So a pair starts from the distance of two sources without any terms. Terms of one
     # source are then added by their number per share, and only terms that both have are matched.
-    one = shares.groupBy("lang", "source", "p").agg(F.count("*").alias("n"))
+    one = shares.groupBy("lang", "source", "none", "p").agg(F.count("*").alias("n"))
     other = groups.select("lang", F.col("source").alias("item"), F.col("none").alias("other_none"))
     gap = _gap(F.col("none"), F.col("other_none"))
     pairs = groups.join(other, "lang").where("source <> item")
     start = pairs.select("lang", "source", "item", (F.col("terms") * gap).alias("value"))
-    names = groups.select("lang", "source", "none")
-    single = one.join(names, ["lang", "source"]).join(other, "lang").where("source <> item")
+    single = one.join(other, "lang").where("source <> item")
     single = single.groupBy("lang", "source", "item").agg(F.sum(F.col("n") * (_gap(F.col("p"), F.col("other_none")) - gap)).alias("value"))
     second = shares.select("lang", "term", F.col("source").alias("item"), F.col("p").alias("other_p"), F.col("none").alias("other_none"))
     both = shares.join(second, ["lang", "term"]).where("source < item").groupBy("lang", "source", "item").agg(F.sum(
