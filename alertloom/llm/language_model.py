@@ -19,8 +19,10 @@ from __future__ import annotations
 
 import math
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -85,43 +87,43 @@ def find_grams(tokens: np.ndarray, words: np.ndarray, order: int) -> list[Grams]
 
 
 class Automaton:
-    """The part of the model that the texts of one block can reach."""
+    """The part of the model that the texts of one block can reach.
+
+    N-grams are numbered by length, after the root. Each is a state and also
+    the arc that leads to it, from the state of its first words.
+    """
 
     def __init__(self, grams: list[Grams], counts: list[np.ndarray], tokens: int, vocabulary: int, strength: float = STRENGTH) -> None:
-        self.words, order = len(counts[0]), len(grams)
+        first = np.cumsum([1, *map(len, counts)])
         p = (counts[0] + 0.5) / (tokens + 0.5 * (vocabulary + 1))
-        self.base = np.log10(p)
-        # the root comes first, then the n-grams by length; the longest are arcs only
-        first = np.cumsum([1, *(len(c) for c in counts)])
-        arcs, weights, targets, fails, backoff = [np.arange(self.words)], [self.base], [first[0] + np.arange(self.words)], [[0]], [[0.0]]
-        for n in range(1, order):
-            gram, count = grams[n], counts[n]
-            fails.append(np.zeros(self.words, np.int64) if n == 1 else first[n - 2] + grams[n - 1].suffix)
-            backoff.append(np.log10(strength / (counts[n - 1] + strength)))
-            p = (count + strength * p[gram.suffix]) / (counts[n - 1][gram.prefix] + strength)
-            known = np.flatnonzero(count)
-            arcs.append((first[n - 1] + gram.prefix[known]) * self.words + gram.word[known])
-            weights.append(np.log10(p[known]))
-            targets.append(first[n] + known if n + 1 < order else first[n - 1] + gram.suffix[known])
-        if order == 1:
-            targets = [np.zeros(self.words, np.int64)]
-        self.arcs = dict(zip(np.concatenate(arcs).tolist(), zip(np.concatenate(weights).tolist(), np.concatenate(targets).tolist())))
-        self.fails, self.backoff = np.concatenate(fails).astype(np.int64).tolist(), np.concatenate(backoff).tolist()
-        self.start = 1 if order > 1 else 0  # the state of the end that precedes a text
-
-    def score(self, tokens: list[int]) -> Iterator[float]:
-        """The log-probability of each text, its end included."""
-        arc_of, fails, backoff, words = self.arcs.get, self.fails, self.backoff, self.words
-        state, total = self.start, 0.0
-        for token in tokens:
-            while (arc := arc_of(state * words + token)) is None:
-                total += backoff[state]
-                state = fails[state]
-            total += arc[0]
-            state = arc[1]
-            if not token:
-                yield total
-                state, total = self.start, 0.0
+        self.base, self.start = np.log10(p), int(len(grams) > 1)  # a text starts in the state of the end before it
+        self.arcs = grams[0].at + 1  # the longest known n-gram at each token; the root has an arc for every word
+        source, fails, weights, backoff = [[0]], [[0]], [[0.0]], [[0.0]]
+        for n, (gram, count) in enumerate(zip(grams, counts)):
+            if n:
+                p = (count + strength * p[gram.suffix]) / (counts[n - 1][gram.prefix] + strength)
+                self.arcs = np.where((gram.at >= 0) & (count[gram.at] > 0), first[n] + gram.at, self.arcs)
+            shorter = first[n - 1] if n else 0
+            source.append(shorter + gram.prefix)
+            fails.append(shorter + gram.suffix)
+            weights.append(np.log10(p))
+            backoff.append(np.log10(strength / (count + strength)))
+        self.source, self.fails, self.weights, self.backoff = (np.concatenate(x).tolist() for x in (source, fails, weights, backoff))
+        self.targets = [*range(first[-2]), *self.fails[first[-2]:]]  # the longest n-grams are arcs only
+
+    def score(self, lengths: list[int]) -> Iterator[float]:
+        """The log-probability of each text, given their numbers of tokens."""
+        source, fails, weights, backoff, targets = self.source, self.fails, self.weights, self.backoff, self.targets
+        walk = iter(self.arcs[1:].tolist())
+        for length in lengths:
+            state, total = self.start, 0.0
+            for arc in islice(walk, length):
+                while state != source[arc]:  # no arc for this token
+                    total += backoff[state]
+                    state = fails[state]
+                total += weights[arc]
+                state = targets[arc]
+            yield total
 
 
 def _packed(numbers: np.ndarray, kind: str) -> bytes:
@@ -134,14 +136,15 @@ def _unpacked(packed: bytes, kind: str) -> np.ndarray:
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of whole texts: ids, words' hashes, tokens, and which texts the model learns from."""
-    numbers, ids, learned, tokens = Numbers({END: 0}), [], [], [0]
+    numbers, ids, learned, tokens = Numbers({END: 0}), [], [], array("I", [0])
 
     def block() -> pa.RecordBatch:
         words = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
-        size = np.diff(np.flatnonzero(np.array(tokens) == 0))
+        flat = np.array(tokens)
+        size = np.diff(np.flatnonzero(flat == 0))
         return pa.RecordBatch.from_arrays(
             [pa.array([ids], pa.list_(kind)), pa.array([np.array(learned, bool).tobytes()], pa.binary()), pa.array([words.tobytes()], pa.binary()),
-             pa.array([_packed(np.array(tokens), "<u4")], pa.binary()), pa.array([len(tokens) - 1]), pa.array([int(size[learned].sum())])],
+             pa.array([_packed(flat, "<u4")], pa.binary()), pa.array([len(tokens) - 1]), pa.array([int(size[learned].sum())])],
             ["ids", "learned", "words", "tokens", "n_tokens", "n_learned"])
 
     kind = pa.null()
@@ -154,7 +157,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens.append(0)
             if len(tokens) > BLOCK:
                 yield block()
-                numbers, ids, learned, tokens = Numbers({END: 0}), [], [], [0]
+                numbers, ids, learned, tokens = Numbers({END: 0}), [], [], array("I", [0])
     if ids:
         yield block()
 
@@ -220,11 +223,12 @@ def _scores(order: int, parts: int, learned: int, vocabulary: int, strength: flo
         counts = np.split(counts, np.cumsum([len(g.key) for g in grams])[:-1])
         model = Automaton(grams, counts, learned, vocabulary, strength)
         tokens = tokens[1:]
-        first = np.r_[0, np.flatnonzero(tokens == 0)[:-1] + 1]
+        ends = np.flatnonzero(tokens == 0) + 1
+        first, lengths = np.r_[0, ends[:-1]], np.diff(ends, prepend=0)
         return pa.table({
-            "doc_id": pa.array(block["ids"], kind), "n_tokens": np.diff(np.r_[first, len(tokens)]),
+            "doc_id": pa.array(block["ids"], kind), "n_tokens": lengths,
             "n_known": np.add.reduceat((counts[0] > 0)[tokens].astype(np.int64), first),
-            "base_score": np.add.reduceat(model.base[tokens], first), "score": np.fromiter(model.score(tokens.tolist()), float, len(first))})
+            "base_score": np.add.reduceat(model.base[tokens], first), "score": np.fromiter(model.score(lengths.tolist()), float, len(ends))})
 
     return score
 

@@ -8,6 +8,7 @@ sums are shuffled.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +26,8 @@ _LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 0 for b in bytes(range(25
 _KEEP = np.array([0] + [(1 << 64) - (1 << 64 - 8 * n) for n in range(1, 9)], np.uint64)
 
 
-def sort_pointers(text: np.ndarray, start: np.ndarray, length: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the words at ``start`` by group and bytes, and the places in it where a new word begins.
+def sort_pointers(text: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the words at ``start`` by their bytes, and the places in it where a new word begins.
 
     A multikey sort whose characters are eight bytes wide. Words are split into
     runs by their first eight bytes, and only words that share a run and go on
@@ -39,26 +40,27 @@ def sort_pointers(text: np.ndarray, start: np.ndarray, length: np.ndarray, group
         left = np.clip(length[words] - depth, 0, 8)
         return wide[np.where(left > 0, start[words] + depth, 0)].astype(np.uint64) & _KEEP[left]
 
-    order = np.arange(len(start))
-    run, open_, depth = group, order.copy(), 0  # run of each place in the order; places still to be sorted
-    new = np.zeros(len(start), bool)
-    new[:1] = True
-    while len(open_):
-        words = order[open_]
-        key, runs = characters(words, depth), run[open_]
+    key = characters(np.arange(len(start)), 0)
+    order, depth = np.argsort(key, kind="stable"), 8
+    key = key[order]
+    new = np.r_[True, key[1:] != key[:-1]][:len(order)]
+    while True:
+        run = np.cumsum(new) - 1
+        goes_on = np.flatnonzero(length[order] > depth)
+        several = np.bincount(run)[run[goes_on]] > 1
+        open_ = np.flatnonzero(np.isin(run, run[goes_on[several]])) if several.any() else []
+        if not len(open_):
+            return order, np.flatnonzero(new)
+        words, runs = order[open_], run[open_]
+        key = characters(words, depth)
         sort = np.lexsort((key, runs))
-        words, key, runs = words[sort], key[sort], runs[sort]
-        order[open_] = words
+        order[open_], key = words[sort], key[sort]
         new[open_[1:]] |= (runs[1:] != runs[:-1]) | (key[1:] != key[:-1])
         depth += 8
-        run = np.cumsum(new)
-        longer = np.bincount(run, length[order] > depth) > 0
-        open_ = np.flatnonzero(longer[run] & (np.bincount(run) > 1)[run])
-    return order, np.flatnonzero(new)
 
 
-def count_terms(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
-    """Group, term, count and number of documents of every term in a column of texts, by group of documents."""
+def count_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms of a column of texts, their counts and their numbers of documents."""
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     data = texts.buffers()[2]
     letters = (data.slice(offsets[0], offsets[-1] - offsets[0]).to_pybytes() if data else b"").translate(_LETTERS)
@@ -67,32 +69,34 @@ def count_terms(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, list[s
     inside = text[:len(letters)] > 0
     edge = np.zeros(len(letters) + 1, bool)
     edge[offsets] = True
-    before, after = np.r_[False, inside[:-1]][:len(inside)], np.r_[inside[1:], False][:len(inside)]
-    start = np.flatnonzero(inside & (~before | edge[:-1]))
-    length = np.flatnonzero(inside & (~after | edge[1:])) + 1 - start
-    doc = np.searchsorted(offsets, start, side="right") - 1
-    order, first = sort_pointers(text, start, length, groups[doc])
-    changes = np.r_[True, np.diff(doc[order]) != 0][:len(order)]
+    start = np.flatnonzero(inside & (np.r_[True, ~inside[:-1]][:len(inside)] | edge[:-1]))
+    length = np.flatnonzero(inside & (np.r_[~inside[1:], True][:len(inside)] | edge[1:])) + 1 - start
+    order, first = sort_pointers(text, start, length)
+    doc = (np.searchsorted(offsets, start, side="right") - 1)[order]
+    changes = np.r_[True, doc[1:] != doc[:-1]][:len(doc)]
     changes[first] = True
-    at = order[first]
-    terms = [letters[a:a + n].decode("utf-8", "replace") for a, n in zip(start[at].tolist(), length[at].tolist())]
-    return groups[doc[at]], terms, np.diff(np.r_[first, len(order)]), np.add.reduceat(changes, first, dtype=np.int64) if len(first) else first
+    # the same pointers as text: words alternate with what lies between them
+    edges = np.column_stack([start, start + length]).astype(np.int32).ravel()
+    words = pa.Array.from_buffers(pa.string(), max(0, len(edges) - 1), [None, pa.py_buffer(edges), pa.py_buffer(letters)])
+    docs = np.add.reduceat(changes, first, dtype=np.int64) if len(first) else first
+    return words.take(pa.array(2 * order[first])), np.diff(np.r_[first, len(order)]), docs
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Term counts of each language and source; an empty term tells that the group exists."""
     for batch in batches:
-        size = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
-        cuts = np.flatnonzero(np.diff(size // SLICE)) + 1
-        for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
-            rows = batch.slice(a, b - a)
-            keys = list(zip(rows["lang"].to_pylist(), rows["source"].to_pylist()))
-            number = {key: k for k, key in enumerate(dict.fromkeys(keys))}
-            group, terms, counts, docs = count_terms(rows["text"], np.array([number[k] for k in keys], np.int64))
-            lang, source = (pa.array([*names, *np.array(names, object)[group]], pa.string()) for names in zip(*number))
-            none = np.zeros(len(number), np.int64)  # a row with an empty term tells that the group exists
-            yield pa.RecordBatch.from_arrays(
-                [lang, source, pa.array([*[""] * len(number), *terms], pa.string()), pa.array(np.r_[none, counts]), pa.array(np.r_[none, docs])],
-                ["lang", "source", "term", "count", "docs"])
+        rows = defaultdict(list)
+        for row, group in enumerate(zip(batch["lang"].to_pylist(), batch["source"].to_pylist())):
+            rows[group].append(row)
+        for group, chosen in rows.items():
+            texts = batch["text"].take(pa.array(chosen))
+            cuts = np.flatnonzero(np.diff(np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE)) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(texts)]):
+                terms, counts, docs = count_terms(texts[int(a):int(b)])
+                lang, source = (pa.repeat(name, len(terms) + 1) for name in group)
+                yield pa.RecordBatch.from_arrays(
+                    [lang, source, pa.concat_arrays([pa.array([""]), terms]), pa.array(np.r_[0, counts]), pa.array(np.r_[0, docs])],
+                    ["lang", "source", "term", "count", "docs"])
 
 
 def term_counts(docs: DataFrame, least_docs: int = 10) -> DataFrame:

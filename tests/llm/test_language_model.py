@@ -15,8 +15,8 @@ import alertloom.llm.language_model as lm
 SCHEMA = "doc_id long, text string, learn boolean"
 
 
-def plain_scores(rows, order, strength):
-    """Scores by the formulas, with dictionaries of all n-grams."""
+def plain_model(rows, order, strength):
+    """Counts of all n-grams and the probability of a word after others, by the formulas."""
     texts = [[None, *re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None] for _, text, _ in rows]
     counts = Counter(tuple(t[i - n + 1:i + 1]) for t, (_, _, learn) in zip(texts, rows) if learn
                      for i in range(1, len(t)) for n in range(1, min(order, i + 1) + 1))
@@ -28,10 +28,15 @@ def plain_scores(rows, order, strength):
             return (counts[gram] + 0.5) / (total + 0.5 * (vocabulary + 1))
         return (counts[gram] + strength * p(gram[1:])) / (counts[gram[:-1]] + strength)
 
+    return texts, counts, total, p
+
+
+def plain_scores(rows, order, strength):
+    texts, counts, total, p = plain_model(rows, order, strength)
     return sorted((doc_id if doc_id is not None else -1, len(t) - 1, sum(counts[w,] > 0 for w in t[1:]), total,
                    pytest.approx(sum(math.log10(p((w,))) for w in t[1:])),
                    pytest.approx(sum(math.log10(p(tuple(t[max(0, i - order + 1):i + 1]))) for i in range(1, len(t)))))
-                  for (doc_id, _, _), t in zip(rows, texts)) if rows else []
+                  for (doc_id, _, _), t in zip(rows, texts))
 
 
 @pytest.mark.parametrize("order", [1, 2, 3, 4])
@@ -52,28 +57,8 @@ def test_without_texts_to_learn_from(spark):
 
 
 def test_probabilities_add_up_to_one():
-    """After any context the known words, the end and one unknown word share all probability."""
-    import numpy as np
-
-    texts = [[1, 2, 1, 3], [2, 2], [1, 3, 3, 2, 1]]
-    learned = np.array([0] + [t for text in texts for t in (*text, 0)])
-    for context in ([], [1], [2, 1], [3, 3], [4]):
-        probe = np.array([0] + [t for last in range(5) for t in (*context, last, *([0] if last else []))])
-        flat, words = np.r_[learned, probe[1:]], np.arange(10, 15, dtype=np.uint64)
-        grams = lm.find_grams(flat, words, 3)
-        inside = np.arange(len(flat)) < len(learned)
-        inside[0] = False
-        counts = [np.bincount(g.at[inside & (g.at >= 0)], minlength=len(g.key)) for g in grams]
-        model = lm.Automaton(grams, counts, len(learned) - 1, 4, 2.0)
-        state, total = model.start, 0.0
-        for token in context:
-            while (state * model.words + token) not in model.arcs:
-                state = model.fails[state]
-            state = model.arcs[state * model.words + token][1]
-        for token in range(5):
-            at, p = state, 0.0
-            while (at * model.words + token) not in model.arcs:
-                p += model.backoff[at]
-                at = model.fails[at]
-            total += 10 ** (p + model.arcs[at * model.words + token][0])
-        assert total == pytest.approx(1)
+    """After any words, the known words, the end and one unknown word share all probability."""
+    rows = [(1, "a b a c", True), (2, "b b", True), (3, "a c c b a", True)]
+    _, counts, _, p = plain_model(rows, 3, 2.0)
+    for words in [(), ("a",), ("b", "a"), (None,), (None, "a"), ("new", "a"), ("c", "new")]:
+        assert sum(p((*words, w)) for w in ["a", "b", "c", None, "unknown"]) == pytest.approx(1)

@@ -6,7 +6,6 @@ import random
 import re
 from collections import Counter, defaultdict
 
-import numpy as np
 import pyarrow as pa
 
 import alertloom.llm.source_terms as st
@@ -60,10 +59,6 @@ def test_report_equals_plain_counts(spark, monkeypatch):
 def test_sorted_pointers_give_runs_of_equal_words():
     rng = random.Random(2)
     texts = [" ".join("".join(rng.choices("ab", k=rng.choice([1, 7, 8, 9, 16, 17, 30]))) for _ in range(rng.randrange(40))) for _ in range(50)]
-    groups = np.array([rng.randrange(3) for _ in texts])
-    got = list(zip(*(list(x) for x in st.count_terms(pa.array(["skipped", *texts])[1:], groups))))
-    counts, docs = Counter(), Counter()
-    for text, group in zip(texts, groups):
-        counts.update((group, w) for w in text.split())
-        docs.update({(group, w) for w in text.split()})
-    assert got == [(g, w, counts[g, w], docs[g, w]) for g, w in sorted(counts)]
+    got = list(zip(*(x.tolist() for x in st.count_terms(pa.array(["skipped", *texts])[1:]))))
+    counts, docs = Counter(w for t in texts for w in t.split()), Counter(w for t in texts for w in set(t.split()))
+    assert got == [(w, counts[w], docs[w]) for w in sorted(counts)]
