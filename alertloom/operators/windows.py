@@ -222,6 +222,22 @@ def window_values(events: DataFrame, rules: list[WindowRule], tick: int = TICK_S
         "value", F.col("cnt").alias("sample_size"))
 
 
+def window_values_between(events: DataFrame, rules: list[WindowRule], lo_m: int, hi_m: int, tick: int = TICK_SECONDS) -> DataFrame:
+    """The rows of ``window_values`` at ticks ``lo_m <= m < hi_m``.
+
+    Only events that lie in those ticks' windows are read.
+    """
+    longest = max((r.window_seconds for r in rules), default=0)
+    start = F.timestamp_micros(F.lit((lo_m * tick - longest) * MICROS))
+    end = F.timestamp_micros(F.lit(hi_m * tick * MICROS))
+    sliced = events.where((F.col("occurred_at") >= start) & (F.col("occurred_at") < end))
+    if not rules:
+        return window_values(sliced, rules, tick)
+    a, b = F.greatest(F.col("m"), F.lit(lo_m)), F.least(F.col("next_m"), F.lit(hi_m))
+    return breaching_spans(sliced, rules, tick).where(a < b).select(
+        "rule", "dims", F.explode(F.sequence(a, b - 1)).alias("m"), "value", F.col("cnt").alias("sample_size"))
+
+
 def versioned_window_values(events: DataFrame, rules: list[WindowRule], versions: DataFrame,
                             tick: int = TICK_SECONDS) -> DataFrame:
     """Breaching (rule, dims, m, value, sample_size, threshold) under rule versions.

@@ -136,21 +136,8 @@ def _final_tick(spark: SparkSession, out_dir: str, batch_id: int) -> int | None:
 
 def window_alerts_for_ticks(events: DataFrame, rules: list[R.WindowRule], lo_m: int, hi_m: int,
                             tick: int = TICK_SECONDS) -> DataFrame:
-    """Window alerts at ticks ``lo_m <= m < hi_m`` from the stored events.
-
-    Only events that can fall in those ticks' windows are read, so each
-    micro-batch touches a bounded slice of the event store.
-    """
-    longest = max(r.window_seconds for r in rules)
-    start = F.timestamp_micros(F.lit(lo_m * tick * MICROS - longest * MICROS))
-    end = F.timestamp_micros(F.lit(hi_m * tick * MICROS))
-    sliced = events.where((F.col("occurred_at") >= start) & (F.col("occurred_at") < end))
-    spans = W.window_spans(sliced, rules, tick).where(W._breach(rules, F.col("rule"), F.col("value")))
-    a = F.greatest(F.col("m"), F.lit(lo_m))
-    b = F.least(F.col("next_m"), F.lit(hi_m))
-    vals = spans.where(a < b).select("rule", "dims", F.explode(F.sequence(a, b - 1)).alias("m"), "value",
-                                     F.col("cnt").alias("sample_size"))
-    return W.window_alerts(vals, rules, tick).select(*W.WINDOW_ALERT_COLUMNS)
+    """Window alerts at ticks ``lo_m <= m < hi_m`` from the stored events."""
+    return W.window_alerts(W.window_values_between(events, rules, lo_m, hi_m, tick), rules, tick).select(*W.WINDOW_ALERT_COLUMNS)
 
 
 def _first_tick(events: DataFrame, tick: int) -> int | None:
