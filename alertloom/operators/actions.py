@@ -25,7 +25,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +38,11 @@ KEY = ["case_type_id", "classifier"]
 PAIR = ["action_id", *KEY]
 
 
+def pair(rows: DataFrame) -> list[str]:
+    """The columns that name an (action, case): with the opening time where a case key can recur."""
+    return [*PAIR, "opened_at"] if "opened_at" in rows.columns else PAIR
+
+
 def _empty_map() -> Column:
     return F.create_map().cast(STR_MAP)
 
@@ -71,17 +76,19 @@ class ActionDef:
         return list(self.success_statuses) or list(DEFAULT_SUCCESS_STATUSES)
 
 
-def case_columns(cases: DataFrame) -> DataFrame:
-    """The columns action inputs may read, for open cases from the case table.
+def case_columns(cases: DataFrame, recurring: bool = False) -> DataFrame:
+    """The columns action inputs may read, from the case table.
 
-    ``case_id`` is ``case_type_id || ':' || classifier``; closure fields
-    are kept when present, else null.
+    ``case_id`` is ``case_type_id || ':' || classifier``, and for recurring
+    cases also ``':' || opened_at``. Closure fields are kept when present,
+    else null.
     """
     have = set(cases.columns)
     cols = []
     for f in CASE_RULE_COLUMNS.fields:
         if f.name == "case_id":
-            cols.append(F.concat(F.col("case_type_id"), F.lit(":"), F.col("classifier")).alias("case_id"))
+            opened = [utc_iso(F.col("opened_at"))] if recurring else []
+            cols.append(F.concat_ws(":", *KEY, *opened).alias("case_id"))
         elif f.name == "status" and "status" not in have:
             cols.append(F.lit("OPEN").alias("status"))
         elif f.name in have:
@@ -124,16 +131,19 @@ def as_text(value: Column, dtype: T.DataType) -> Column:
     return value.cast("string")
 
 
-def bind_inputs(cases: DataFrame, actions: list[ActionDef]) -> DataFrame:
+def bind_inputs(cases: DataFrame, actions: list[ActionDef], recurring: bool = False) -> DataFrame:
     """(action_id, case_type_id, classifier, bound, inputs) for every (action, case).
 
-    An input that fails for a case leaves the action unbound there; a null input stays null.
+    An input that fails for a case leaves the action unbound there; a null
+    input stays null. With ``recurring`` several cases may share a key, and
+    ``opened_at`` tells them apart.
     """
     spark = cases.sparkSession
     register_functions(spark)
-    frame = case_columns(cases)
+    frame = case_columns(cases, recurring)
+    key = [*KEY, "opened_at"] if recurring else KEY
     if not actions:
-        return frame.select(F.lit(None).cast("string").alias("action_id"), *KEY, F.lit(False).alias("bound"),
+        return frame.select(F.lit(None).cast("string").alias("action_id"), *key, F.lit(False).alias("bound"),
                             _empty_map().alias("inputs")).where(F.lit(False))
     items = []
     with strict_expressions(spark):
@@ -151,8 +161,8 @@ def bind_inputs(cases: DataFrame, actions: list[ActionDef]) -> DataFrame:
                 m = _empty_map()
             items.append(F.struct(F.lit(a.id).alias("action_id"), bound.alias("bound"),
                                   F.when(bound, m).otherwise(_empty_map()).alias("inputs")))
-        projected = frame.select(*KEY, F.array_compact(F.array(*items)).alias("a"))
-    return projected.select(*KEY, F.explode("a").alias("a")).select("a.action_id", *KEY, "a.bound", "a.inputs")
+        projected = frame.select(*key, F.array_compact(F.array(*items)).alias("a"))
+    return projected.select(*key, F.explode("a").alias("a")).select("a.action_id", *key, "a.bound", "a.inputs")
 
 
 def _by_action(actions: list[ActionDef], make: Callable[[ActionDef], Column]) -> Column:
@@ -180,15 +190,15 @@ def render(bound: DataFrame, actions: list[ActionDef]) -> DataFrame:
     ``Content-Type: application/json``; a static header of exactly the same
     name keeps its value.
     """
-    ok = bound.where("bound")
+    ok, named = bound.where("bound"), pair(bound)
     if not actions:
-        return ok.select(*PAIR, *[F.lit(None).cast("string").alias(c) for c in ["method", "url", "body"]],
+        return ok.select(*named, *[F.lit(None).cast("string").alias(c) for c in ["method", "url", "body"]],
                          _empty_map().alias("headers"))
     body = _by_action(actions, lambda a: _fill(F.lit(a.body).cast("string"), a))
     sent = F.when(body.isNull() | body.rlike(r"^\s*$"), F.lit(None).cast("string")).otherwise(body)
     static = _by_action(actions, lambda a: F.create_map(*[F.lit(x) for kv in a.headers.items() for x in kv])
                         .cast(STR_MAP))
-    staged = ok.select(*PAIR, "inputs",
+    staged = ok.select(*named, "inputs",
                        _by_action(actions, lambda a: F.lit(a.method.upper())).alias("method"),
                        _by_action(actions, lambda a: _fill(F.lit(a.url), a)).alias("url"),
                        sent.alias("body"), static.alias("static"))
@@ -197,7 +207,7 @@ def render(bound: DataFrame, actions: list[ActionDef]) -> DataFrame:
                                 F.create_map(F.lit("Content-Type"), F.lit("application/json")))
                          .otherwise(_empty_map()))
     extra = F.map_filter(added, lambda k, v: ~F.array_contains(F.map_keys("static"), k))
-    return staged.select(*PAIR, "method", "url", "body", F.map_concat("static", extra).alias("headers"))
+    return staged.select(*named, "method", "url", "body", F.map_concat("static", extra).alias("headers"))
 
 
 # ---- transports -----------------------------------------------------------------
@@ -206,30 +216,58 @@ REPLY_SCHEMA = "action_id STRING, case_type_id STRING, classifier STRING, status
                "transport_error STRING"
 
 
-class RecordedReplies:
-    """The endpoint's recorded answers: the earliest reply per request key.
+def first_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each request's earliest reply, or its transport error.
 
-    Replies are reduced per (action_id, case_type_id, classifier) with a
-    partial ``min_by`` aggregate before they meet the requests, so the join
-    is between two tables with one row per key.
+    Replies are reduced per (action, case) with a partial ``min_by``
+    aggregate before they meet the requests, so the join is between two
+    tables with one row per key.
     """
+    named = pair(requests)
+    first = replies.groupBy(*named).agg(F.min_by(F.struct("status_code", "error", "body"), F.struct("sent_at", "reply_id")).alias("r"))
+    j = requests.select(*named).join(first, named, "left")
+    failed = F.col("r").isNull() | F.col("r.status_code").isNull()
+    return j.select(
+        *named,
+        F.when(failed, F.lit(None)).otherwise(F.col("r.status_code")).cast("int").alias("status_code"),
+        F.when(failed, F.lit(None)).otherwise(F.col("r.body")).cast("string").alias("body"),
+        F.when(F.col("r").isNull(), F.lit("no reply"))
+        .when(F.col("r.status_code").isNull(), F.coalesce(F.col("r.error"), F.lit("transport error")))
+        .cast("string").alias("transport_error"),
+    )
+
+
+class RecordedReplies:
+    """The endpoint's recorded answers: the earliest reply per request key."""
 
     def __init__(self, replies: DataFrame):
         self.replies = replies
 
     def send(self, requests: DataFrame) -> DataFrame:
-        first = self.replies.groupBy(*PAIR).agg(F.min_by(F.struct("status_code", "error", "body"),
-                                                         F.struct("sent_at", "reply_id")).alias("r"))
-        j = requests.select(*PAIR).join(first, PAIR, "left")
-        failed = F.col("r").isNull() | F.col("r.status_code").isNull()
-        return j.select(
-            *PAIR,
-            F.when(failed, F.lit(None)).otherwise(F.col("r.status_code")).cast("int").alias("status_code"),
-            F.when(failed, F.lit(None)).otherwise(F.col("r.body")).cast("string").alias("body"),
-            F.when(F.col("r").isNull(), F.lit("no reply"))
-            .when(F.col("r.status_code").isNull(), F.coalesce(F.col("r.error"), F.lit("transport error")))
-            .cast("string").alias("transport_error"),
-        )
+        return first_replies(requests, self.replies)
+
+
+class RepliesInLifetime:
+    """The recorded answers for cases that recur: each case's earliest reply from its opening to the next one's.
+
+    Replies and openings of a key are put in one order of time, so a reply
+    meets the case open at that moment without a range join.
+    """
+
+    def __init__(self, replies: DataFrame, cases: DataFrame):
+        self.replies, self.cases = replies, cases
+
+    def _dated(self) -> DataFrame:
+        """Each reply with the opening time of its case; none precedes the first case of its key."""
+        reply = F.struct("action_id", "sent_at", "reply_id", "status_code", "error", "body")
+        sent = self.replies.select(*KEY, F.col("sent_at").alias("at"), F.lit(1).alias("order"), reply.alias("reply"), F.lit(None).cast("timestamp").alias("opened"))
+        opened = self.cases.select(*KEY, F.col("opened_at").alias("at"), F.lit(0).alias("order"), F.col("opened_at").alias("opened"))
+        rows = sent.join(self.cases.select(*KEY).distinct(), KEY, "left_semi").unionByName(opened, allowMissingColumns=True)
+        case = F.last("opened", ignorenulls=True).over(Window.partitionBy(*KEY).orderBy("at", "order").rowsBetween(Window.unboundedPreceding, 0))
+        return rows.withColumn("opened_at", case).where("reply is not null and opened_at is not null").select(*KEY, "opened_at", "reply.*")
+
+    def send(self, requests: DataFrame) -> DataFrame:
+        return first_replies(requests, self._dated())
 
 
 class CallableTransport:
@@ -283,7 +321,7 @@ def _segments(pointer: str) -> list[str] | None:
 
 
 def _key_path(seg: str) -> str:
-    return "$[" + json.dumps(seg).replace("'", "\\'") + "]"
+    return "$[" + json.dumps(seg, ensure_ascii=False).replace("'", "\\'") + "]"
 
 
 def pointer_value(doc: Column, pointer: str) -> Column:
@@ -336,7 +374,8 @@ def results(bound: DataFrame, replies: DataFrame, actions: list[ActionDef]) -> D
     spark = bound.sparkSession
     names = spark.createDataFrame([(a.id, a.name) for a in actions] or [("", "")],
                                   "action_id STRING, action_name STRING")
-    j = bound.join(replies, PAIR, "left")
+    named = pair(bound)
+    j = bound.join(replies, named, "left")
     listed = F.coalesce(_by_action(actions, lambda a: F.col("status_code").isin(a.statuses)), F.lit(False))
     ok = F.col("bound") & F.col("transport_error").isNull() & F.col("status_code").isNotNull()
     success = ok & listed
@@ -345,11 +384,11 @@ def results(bound: DataFrame, replies: DataFrame, actions: list[ActionDef]) -> D
                .when(F.col("status_code").isNull(), F.lit("no reply"))
                .when(~listed, F.format_string("Unexpected status %d", F.col("status_code"))))
     out = j.select(
-        *PAIR, success.alias("successful"),
+        *named, success.alias("successful"),
         F.when(ok, F.col("status_code")).otherwise(F.lit(0)).cast("int").alias("status_code"),
         F.when(ok, F.col("inputs")).otherwise(_empty_map()).alias("inputs"),
         F.when(success, extract_outputs(F.col("body"), actions)).otherwise(_empty_map()).alias("outputs"),
         F.when(success, F.lit(None).cast("string")).otherwise(failure).alias("failure"),
     )
     return out.join(F.broadcast(names), "action_id", "left").select(
-        *PAIR, "action_name", "successful", "status_code", "inputs", "outputs", "failure")
+        *named, "action_name", "successful", "status_code", "inputs", "outputs", "failure")

@@ -20,22 +20,24 @@ ALERT_COLUMNS = IDENTITY + [
 ]
 
 
-def from_event_alerts(ea: DataFrame) -> DataFrame:
+def from_event_alerts(ea: DataFrame, *more: str) -> DataFrame:
+    """Event alerts in the shared shape, with ``more`` of their columns."""
     return ea.select(
         F.lit("event").alias("alert_kind"), "detector_id", "event_id", "raised_at",
         F.lit(None).cast("array<string>").alias("dimension_values"),
         "detector_name", "topic", "severity", "source", "status", "attributes",
         F.lit(None).cast("double").alias("observed"), F.lit(None).cast("long").alias("sample_size"),
-        F.lit(None).cast("double").alias("threshold"), F.lit(None).cast("double").alias("value"),
+        F.lit(None).cast("double").alias("threshold"), F.lit(None).cast("double").alias("value"), *more,
     )
 
 
-def from_window_alerts(wa: DataFrame) -> DataFrame:
+def from_window_alerts(wa: DataFrame, *more: str) -> DataFrame:
+    """Window alerts in the shared shape, with ``more`` of their columns."""
     value = F.col("value") if "value" in wa.columns else F.lit(None).cast("double").alias("value")
     return wa.select(
         F.lit("window").alias("alert_kind"), "detector_id", F.lit(None).cast("string").alias("event_id"),
         "raised_at", "dimension_values", "detector_name", "topic", "severity", "source",
-        F.lit("ACTIVE").alias("status"), "attributes", "observed", "sample_size", "threshold", value,
+        F.lit("ACTIVE").alias("status"), "attributes", "observed", "sample_size", "threshold", value, *more,
     )
 
 

@@ -99,9 +99,10 @@ def alert_log_runs(spark: SparkSession, root: str, out_dir: str | None = None) -
     out_dir = out_dir or work_path(spark, "alert-runs")
     f = Funnel(spark, root)
     stored = f.events.withColumn("arrived_day", utc_day(F.col("arrived_at")))
-    stored.write.mode("overwrite").partitionBy("arrived_day").parquet(f"{out_dir}/events")
-    events = spark.read.schema(stored.schema).parquet(f"{out_dir}/events")
-    log = AlertRuns(spark, f"{out_dir}/log", f.event_rules, f.window_rules)
+    path = work_path(spark, "arrived-events")
+    stored.write.partitionBy("arrived_day").parquet(path)
+    events = spark.read.schema(stored.schema).parquet(path)
+    log = AlertRuns(spark, out_dir, f.event_rules, f.window_rules)
     span = f.table("telemetry").agg(*(utc_day(how("arrived_at")).alias(name) for how, name in [(F.min, "first"), (F.max, "last")])).first()
     for day in range((span.last - span.first).days + 1 if span.first else 0):
         on = span.first + dt.timedelta(days=day)

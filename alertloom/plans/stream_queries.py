@@ -48,13 +48,14 @@ def stream_cases(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """Cases maintained from streamed alerts, acknowledgements and closures.
 
     The detection jobs fill the alert log first; the correlation job then
-    reads that log, the acknowledgements and the closures as streams.
+    reads that log, the acknowledgements and the closures as streams. Window
+    alerts reach it as changes, so that a late event can take alerts back.
     """
     from alertloom.streaming import cases as SC
     out_dir = out_dir or work_path(spark, "stream-cases")
     ev_dir, win_dir, case_dir = f"{out_dir}/event-detection", f"{out_dir}/window-detection", f"{out_dir}/cases"
     SD.run_event_alert_stream(spark, root, ev_dir)
     SD.run_window_alert_stream(spark, root, win_dir, lateness_seconds=None)
-    SD.flush_windows(spark, root, win_dir)
-    SC.run_case_stream(spark, root, {"event": f"{ev_dir}/alerts", "window": f"{win_dir}/alerts"}, case_dir)
+    SD.write_alert_changes(spark, root, win_dir)
+    SC.run_case_stream(spark, root, {"event": f"{ev_dir}/alerts", "window": f"{win_dir}/changes"}, case_dir)
     return SC.current_cases(spark, case_dir).select(*CASE_COLUMNS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import hashlib
 import tempfile
 import uuid
 
@@ -104,6 +105,12 @@ def scratch_path(spark: SparkSession, name: str) -> str | None:
     return f"{d.rstrip('/')}/alertloom-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, name: str, root: str) -> str:
+    """The folder under the shared checkpoint folder in which a job over the tables of ``root`` keeps what it has done."""
+    base = work_path(spark, name).rsplit("/", 1)[0]
+    return f"{base}/alertloom-{name}-of-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for the tables a job writes (requests, logs, checkpoints).
 

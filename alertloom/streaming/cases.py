@@ -4,8 +4,9 @@ One streaming query reads three file streams (the alert log written by the
 detection jobs, operator acknowledgements and explicit closures), brings
 them to one envelope and handles each micro-batch in ``foreachBatch``:
 
-1. New alerts are classified by every case type; the resulting members,
-   acknowledgements and closures are appended under ``batch=N``.
+1. New alerts, and those that late events have undone, are classified by
+   every case type; the resulting member changes, acknowledgements and
+   closures are appended under ``batch=N``.
 2. The affected case keys are those of new members, of members named by
    new acknowledgements, of new closures, and every key with an open case,
    since a sweep may close it as time advances.
@@ -14,13 +15,13 @@ them to one envelope and handles each micro-batch in ``foreachBatch``:
    and written under ``cases/batch=N`` and ``membership/batch=N``.
 
 The current case table holds, per key, the rows of the latest batch that
-recomputed it. Writes are keyed by batch id, so a replayed batch replaces
+recomputed it, which can be none where all its alerts were undone. Writes are keyed by batch id, so a replayed batch replaces
 its own output and a restart repeats no case.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,17 +55,24 @@ def current_cases(spark: SparkSession, out_dir: str, before: int | None = None)
     cases = read_batches(spark, f"{out_dir}/cases", before)
     if cases is None:
         return None
-    latest = Window.partitionBy(*KEY)
-    return cases.withColumn("_last", F.max("batch").over(latest)).where(F.col("batch") == F.col("_last")).drop(
-        "_last")
+    latest = read_batches(spark, f"{out_dir}/keys", before).groupBy(*KEY).agg(F.max("batch").alias("batch"))
+    return cases.join(latest, [*KEY, "batch"])
+
+
+def current_members(changes: DataFrame) -> DataFrame:
+    """The claimed alerts that stand after all changes; a delivery repeated by a later batch counts once."""
+    member = ["case_type_id", "alert_id"]
+    rest = [c for c in changes.columns if c not in (*member, "batch")]
+    latest = changes.groupBy(*member).agg(F.max_by(F.struct(*rest), F.struct("change", "batch")).alias("m"))
+    return latest.select(*member, "m.*").where(~F.col("withdrawn")).drop("withdrawn", "change")
 
 
 def run_case_stream(spark: SparkSession, root: str, alert_dirs: dict[str, str], out_dir: str,
                     max_files: int | None = None) -> None:
     """Maintain the case and membership tables from streamed alerts, acks and closures.
 
-    ``alert_dirs`` maps 'event' and/or 'window' to alert log folders of the
-    detection jobs. The telemetry stream supplies the latest event time,
+    ``alert_dirs`` maps 'event' and/or 'window' to folders of the detection
+    jobs: the event alert log and the changes of window alerts. The telemetry stream supplies the latest event time,
     which with acknowledgement and closure times drives the sweeps.
     """
     case_types, _ = R.compile_case_types(spark, rule_rows(read_table(spark, root, "case_types")))
@@ -73,9 +81,11 @@ def run_case_stream(spark: SparkSession, root: str, alert_dirs: dict[str, str],
     for kind, d in sorted(alert_dirs.items()):
         schema = T.StructType([f for f in spark.read.parquet(d).schema.fields if f.name != "batch"])
         s = file_stream(spark, d, schema, max_files)
-        s = A.from_event_alerts(s) if kind == "event" else A.from_window_alerts(s)
-        streams.append(s)
-        alert_schema = s.schema
+        if kind == "event":  # an event stays, and so do its alerts
+            s = s.withColumns({"withdrawn": F.lit(False), "change": F.lit(0).cast("long")})
+        shape = A.from_event_alerts if kind == "event" else A.from_window_alerts
+        streams.append(shape(s, "withdrawn", "change"))
+        alert_schema = streams[-1].schema
     types = {"alert": alert_schema, "ack": ALERT_ACKS_SCHEMA, "closure": CASE_CLOSURES_SCHEMA}
     acks = file_stream(spark, table_path(root, "alert_acks"), ALERT_ACKS_SCHEMA, max_files)
     closures = file_stream(spark, table_path(root, "case_closures"), CASE_CLOSURES_SCHEMA, max_files)
@@ -112,9 +122,8 @@ def run_case_stream(spark: SparkSession, root: str, alert_dirs: dict[str, str],
         write_batch(batch.where(F.col("kind") == "time").agg(F.max("at").alias("t")), f"{out_dir}/times", batch_id)
         batch.unpersist()
 
-        # a flush after new events delivers its alerts again; each counts once
-        members = read_batches(spark, f"{out_dir}/members", batch_id + 1).drop("batch").dropDuplicates(
-            ["case_type_id", "alert_id"])
+        changes = read_batches(spark, f"{out_dir}/members", batch_id + 1)
+        members = current_members(changes)
         acks_all = read_batches(spark, f"{out_dir}/acks", batch_id + 1).drop("batch")
         clo_all = read_batches(spark, f"{out_dir}/closures", batch_id + 1).drop("batch")
         new_acks = spark.read.parquet(f"{out_dir}/acks/batch={batch_id}")
@@ -131,11 +140,11 @@ def run_case_stream(spark: SparkSession, root: str, alert_dirs: dict[str, str],
         # alerts can be read ahead of the clock; they count once it has passed them
         before = latest_time(batch_id - 1)
         ahead = members if before is None else members.where(F.unix_micros("raised_at") > before)
-        keys = touched.unionByName(ahead.select(*KEY)).distinct()
-
         as_of = latest_time(batch_id)
         if as_of is None:
             return
+        write_batch(touched.unionByName(ahead.select(*KEY)).distinct(), f"{out_dir}/keys", batch_id)
+        keys = spark.read.parquet(f"{out_dir}/keys/batch={batch_id}")
         mem = members.join(keys, KEY, "left_semi")
         resolved = RS.resolutions(mem.dropDuplicates(["alert_id"]), acks_all)
         clo = clo_all.join(keys, KEY, "left_semi")

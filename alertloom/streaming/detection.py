@@ -208,6 +208,40 @@ def flush_windows(spark: SparkSession, root: str, out_dir: str, tick: int = TICK
     write_batch(spark.createDataFrame([(last,)], "last_batch BIGINT"), f"{out_dir}/flushed", FLUSH_BATCH)
 
 
+def write_alert_changes(spark: SparkSession, root: str, out_dir: str, tick: int = TICK_SECONDS) -> None:
+    """Bring the window alerts of all stored events up to date, as changes to what was written before.
+
+    ``changes/batch=N`` holds the alerts that the events up to micro-batch N
+    raise for the first time, and with ``withdrawn`` true those that late
+    events have undone. Only ticks whose windows can hold events newer than
+    the last call are looked at. Without new events nothing is written.
+    """
+    rules, _ = R.compile_window_rules(rule_rows(read_table(spark, root, "window_rules")))
+    stored = read_batches(spark, f"{out_dir}/events")
+    if not rules or stored is None:
+        return
+    done = read_batches(spark, f"{out_dir}/settled")
+    done = -1 if done is None else done.agg(F.max("batch")).first()[0]
+    at = F.unix_micros("occurred_at")
+    new = stored.where(F.col("batch") > done).agg(F.max("batch").alias("last"), F.min(at).alias("lo"), F.max(at).alias("hi")).first()
+    if new.last is None:
+        return
+    lo = new.lo // (tick * MICROS) + 1
+    hi = (new.hi + max(r.window_seconds for r in rules) * MICROS) // (tick * MICROS) + 2
+    stored = E.topic_gate(stored.drop("batch"), sorted({r.topic for r in rules}))
+    now = window_alerts_for_ticks(stored, rules, lo, hi, tick).withColumn("withdrawn", F.lit(False))
+    before = read_batches(spark, f"{out_dir}/changes", new.last)
+    if before is not None:
+        alert = ["detector_id", "raised_at", "dimension_values"]
+        looked_at = F.col("raised_at").between(W.tick_instant(F.lit(lo), tick), W.tick_instant(F.lit(hi - 1), tick))
+        latest = F.max_by(F.struct(*(c for c in now.columns if c not in alert)), "batch")
+        standing = before.where(looked_at).groupBy(*alert).agg(latest.alias("a")).select(*alert, "a.*").where(~F.col("withdrawn"))
+        gone = standing.join(now, alert, "left_anti").withColumn("withdrawn", F.lit(True))
+        now = now.join(standing, alert, "left_anti").unionByName(gone)
+    write_batch(now.withColumn("change", F.lit(new.last)), f"{out_dir}/changes", new.last)
+    write_batch(spark.createDataFrame([(new.last,)], "last_batch BIGINT"), f"{out_dir}/settled", new.last)
+
+
 # ---- rules reloaded between micro-batches ---------------------------------------------
 
 def _versioned_rules(spark: SparkSession, root: str, tick: int):

@@ -107,10 +107,38 @@ def test_rerun_sends_no_request_twice(spark, small, tmp_path):
 
     run = AQ.ActionRun(spark, small)
     out = str(tmp_path / "actions")
-    first = AQ.run_actions(run, out, X.CallableTransport(call)).count()
-    AQ.run_actions(run, out, X.CallableTransport(call))
-    requests = spark.read.parquet(f"{out}/requests").count()
-    replies = spark.read.parquet(f"{out}/replies")
-    assert replies.count() == requests
-    assert replies.select(*X.PAIR).distinct().count() == requests
-    assert spark.read.parquet(f"{out}/results").count() == first
+    first = AQ.run_actions(run, out, X.CallableTransport(call))
+    again = AQ.run_actions(run, out, X.CallableTransport(call))
+    requests, replies = run.requests().count(), spark.read.parquet(f"{out}/replies")
+    assert replies.count() == replies.select(*X.PAIR).distinct().count() == requests
+    assert again.count() == first.count() == run.bound().count()
+
+
+def test_reply_counts_for_the_case_open_when_it_was_sent(spark):
+    """Made-up cases of one key that opened at 10 and 12 o'clock, and replies around these times."""
+    from alertloom.functions.evidence import utc_iso
+
+    def at(hour):
+        return dt.datetime(2026, 2, 1, hour, tzinfo=dt.timezone.utc)
+
+    rows = [("ct", "k", at(10), "done"), ("ct", "k", at(12), None), ("ct", "other", at(10), None)]
+    history = spark.createDataFrame(rows, "case_type_id STRING, classifier STRING, opened_at TIMESTAMP, closed_reason STRING")
+    failing = dict(TICKET, id="early", inputs={"n": "1 / length(closed_reason)", "id": "case_id"}, body="", url="u")
+    actions = defs(spark, [dict(TICKET, inputs={"reason": "closed_reason", "id": "case_id"}), failing])
+    sent = [(1, "ticket", "k", 9, 200), (2, "ticket", "k", 13, 500), (3, "ticket", "k", 11, 201), (4, "ticket", "k", 11, 204),
+            (5, "ticket", "k", 12, 404), (6, "unknown", "k", 12, 200), (7, "ticket", "K", 11, 200)]
+    replies = spark.createDataFrame([(n, action, "ct", key, at(hour), status, None, None) for n, action, key, hour, status in sent],
+                                    "reply_id LONG, action_id STRING, case_type_id STRING, classifier STRING, sent_at TIMESTAMP, "
+                                    "status_code INT, error STRING, body STRING")
+    bound = X.bind_inputs(history, actions, recurring=True)
+    got = X.dispatch(X.render(bound, actions), X.RepliesInLifetime(replies, history))
+    out = X.results(bound, got, actions).where("action_id = 'ticket'").orderBy("classifier", "opened_at").withColumn("opened", utc_iso(F.col("opened_at")))
+    assert [(r.classifier, r.opened, r.successful, r.status_code, r.failure, r.inputs) for r in out.collect()] == [
+        ("k", "2026-02-01T10:00:00Z", True, 201, None, {"reason": "done", "id": "ct:k:2026-02-01T10:00:00Z"}),
+        ("k", "2026-02-01T12:00:00Z", False, 404, "Unexpected status 404", {"reason": None, "id": "ct:k:2026-02-01T12:00:00Z"}),
+        ("other", "2026-02-01T10:00:00Z", False, 0, "no reply", {})]
+
+
+def test_pointer_to_a_key_outside_ascii(spark):
+    doc = spark.createDataFrame([('{"é": {"日": 12.50}}',)], "b STRING").select(F.try_parse_json("b").alias("v"))
+    assert doc.select(X.pointer_value(F.col("v"), "/é/日")).first()[0].rstrip("0") == "12.5"

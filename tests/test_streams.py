@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from alertloom.plans import queries as Q
 from alertloom.plans import stream_queries as SQ
 from alertloom.streaming import detection as SD
+from alertloom.model import CASE_TYPES_SCHEMA, EVENT_RULES_SCHEMA, WINDOW_RULES_SCHEMA
+from tests.builders import UTC, case_type, event_rule, window_rule
 from tests.helpers import same_rows, spark_rows
 
 RULE_TABLES = ["event_rules", "window_rules", "case_types", "rule_edits", "alert_acks", "case_closures",
@@ -77,12 +80,49 @@ def test_case_stream_equals_history_over_several_batches(spark, landed, tmp_path
     ev, win, out = str(tmp_path / "ev"), str(tmp_path / "win"), str(tmp_path / "cases")
     SD.run_event_alert_stream(spark, landed, ev, max_files=1)
     SD.run_window_alert_stream(spark, landed, win, max_files=1, lateness_seconds=None)
-    SD.flush_windows(spark, landed, win)
-    SC.run_case_stream(spark, landed, {"event": f"{ev}/alerts", "window": f"{win}/alerts"}, out, max_files=1)
+    SD.write_alert_changes(spark, landed, win)
+    SC.run_case_stream(spark, landed, {"event": f"{ev}/alerts", "window": f"{win}/changes"}, out, max_files=1)
     assert spark.read.parquet(f"{out}/cases").select("batch").distinct().count() >= 2
-    SD.flush_windows(spark, landed, win)  # a second run changes nothing
-    SC.run_case_stream(spark, landed, {"event": f"{ev}/alerts", "window": f"{win}/alerts"}, out, max_files=1)
+    SD.write_alert_changes(spark, landed, win)  # a second run changes nothing
+    SC.run_case_stream(spark, landed, {"event": f"{ev}/alerts", "window": f"{win}/changes"}, out, max_files=1)
     got = SC.current_cases(spark, out).select(*SQ.CASE_COLUMNS)
     want = CQ.case_history(spark, landed)
     ok, why = same_rows(spark_rows(got), spark_rows(want))
     assert ok, why
+
+
+def test_late_event_takes_its_alerts_back(spark, tmp_path):
+    """Made-up telemetry in two files: the second brings an event that ends the quiet minute the first one showed."""
+    from alertloom.model import ALERT_ACKS_SCHEMA, CASE_CLOSURES_SCHEMA, TELEMETRY_SCHEMA
+    from alertloom.plans import case_queries as CQ
+    root, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    start = dt.datetime(2026, 2, 1, tzinfo=UTC)
+
+    def land(n, *events):
+        rows = [(name, "payments", "h", start + dt.timedelta(seconds=at), start + dt.timedelta(seconds=arrived), '{"region": "%s"}' % region)
+                for name, at, arrived, region in events]
+        staged = f"{root}/staged-{n}"
+        spark.createDataFrame(rows, TELEMETRY_SCHEMA).coalesce(1).write.parquet(staged)
+        os.makedirs(f"{root}/telemetry.parquet", exist_ok=True)
+        part = next(f for f in os.listdir(staged) if f.endswith(".parquet"))
+        shutil.copy(f"{staged}/{part}", f"{root}/telemetry.parquet/landed-{n}.parquet")
+
+    quiet = window_rule(function="COUNT", fact_field=None, operator="LESS_THAN", threshold=2.0, window_seconds=60)
+    kind = case_type(filter="true", auto_close_policy="DISABLED")
+    event_rule_table = spark.createDataFrame([event_rule(condition="false")], EVENT_RULES_SCHEMA)
+    for name, table in [("event_rules", event_rule_table), ("window_rules", spark.createDataFrame([quiet], WINDOW_RULES_SCHEMA)),
+                        ("case_types", spark.createDataFrame([kind], CASE_TYPES_SCHEMA)),
+                        ("alert_acks", spark.createDataFrame([], ALERT_ACKS_SCHEMA)),
+                        ("case_closures", spark.createDataFrame([], CASE_CLOSURES_SCHEMA))]:
+        table.write.parquet(f"{root}/{name}.parquet")
+
+    land(1, ("a", 5, 6, "eu"), ("b", 205, 206, "us"), ("c", 206, 207, "us"))
+    seen = []
+    for _ in range(2):
+        got, want = spark_rows(SQ.stream_cases(spark, root, out)), spark_rows(CQ.case_history(spark, root))
+        ok, why = same_rows(got, want)
+        assert ok, why
+        seen.append(sorted(zip(got["classifier"], got["alert_count"])))
+        if len(seen) == 1:
+            land(2, ("late", 6, 3000, "eu"))
+    assert [dict(s).get("eu") for s in seen] == [6, None]  # all six alerts are undone, and their case with them
