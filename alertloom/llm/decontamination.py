@@ -2,8 +2,8 @@
 
 A document is compared with an item over windows as long as the item:
 
-1. Only windows that share five words in a row with some item of that length
-   are looked at. No other window can be similar enough.
+1. Only windows are looked at in which enough places start five words that some
+   item of that length also has. No other window can be similar enough.
 2. Each window and each item gets a 64-bit SimHash of its words. The bits are
    cut into ``MAX_BITS + 1`` blocks. Two fingerprints at most ``MAX_BITS``
    apart agree on a whole block, so an equality join on blocks finds them all.
@@ -54,6 +54,24 @@ def _similarity(one: str, other: str) -> Column:
             sum -> sum.less / greatest(sum.more, 1))""")
 
 
+def _dense_starts() -> Column:
+    """Starts of the windows of ``size`` words in which enough of the sorted ``places`` lie.
+
+    With a and b shingles, of which m are shared, the similarity is at most
+    m / (a + b - m). A text shorter than the item is one window.
+    """
+    return F.expr(f"""
+        flatten(transform(
+            array(named_struct('inside', least(n_words, size) - {SHINGLE - 1}, 'need', cast(ceil(
+                {SIMILARITY} / (1 + {SIMILARITY}) * (least(n_words, size) + size - {2 * (SHINGLE - 1)}) - 1e-9) as int))),
+            w -> flatten(transform(places, (first, i) -> if(
+                coalesce(get(places, i + w.need - 1) - first < w.inside, false),
+                sequence(
+                    greatest(0, get(places, i + w.need - 1) - w.inside + 1),
+                    greatest(0, least(first, n_words - size))),
+                cast(array() as array<int>))))))""")
+
+
 def _blocks(rows: DataFrame) -> DataFrame:
     """Each row once per block of its fingerprint ``print``."""
     parts = MAX_BITS + 1
@@ -81,17 +99,21 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .select("*", F.size("item_words").alias("size"), _shingles("item_words").alias("item_shingles"))
              .where(F.col("size") >= SHINGLE))
     items = cut_lineage(items.select("*", _fingerprint("item_words").alias("print")))
-    grams = items.select(F.posexplode("item_shingles").alias("offset", "shingle"), "size").distinct()
+    grams = items.select("item_id", "size", F.explode(F.array_distinct("item_shingles")).alias("shingle")).distinct()
     grams = _broadcast_if_small(grams)
 
     words = docs.select("doc_id", words_of(F.col("text")).alias("words"))
-    places = words.select("doc_id", F.posexplode(_shingles("words")).alias("place", "shingle"))
-    windows = (places.join(grams, "shingle")
-               .select("doc_id", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start"), "size").distinct())
+    places = words.select("doc_id", F.size("words").alias("n_words"), F.posexplode(_shingles("words")).alias("place", "shingle"))
+    hits = places.join(grams, "shingle").groupBy("doc_id", "item_id", "size").agg(
+        F.max("n_words").alias("n_words"), F.array_sort(F.collect_set("place")).alias("places"))
+    windows = hits.select("doc_id", "size", F.explode(_dense_starts()).alias("start")).distinct()
+    windows = windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("windows"))
     windows = _broadcast_if_small(cut_lineage(windows))
 
-    held = (docs.select("doc_id", "text").join(windows, "doc_id")
-            .select("doc_id", "start", "size", F.slice(words_of(F.col("text")), F.col("start") + 1, F.col("size")).alias("words")))
+    # the text is split once, then all its windows are cut out
+    cut = F.transform(F.array(words_of(F.col("text"))), lambda words: F.transform("windows", lambda w: F.struct(
+        w["start"].alias("start"), w["size"].alias("size"), F.slice(words, w["start"] + 1, w["size"]).alias("words"))))[0]
+    held = docs.select("doc_id", "text").join(windows, "doc_id").select("doc_id", F.explode(cut).alias("w")).select("doc_id", "w.*")
     held = cut_lineage(held.select("*", _shingles("words").alias("shingles"), _fingerprint("words").alias("print")))
     pairs = (_blocks(held.select("doc_id", "start", "size", "print"))
              .join(_blocks(items.select("item_id", "size", "print")).withColumnRenamed("print", "item_print"), ["size", "block", "bits"])

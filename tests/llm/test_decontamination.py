@@ -13,6 +13,15 @@ def shingles(words: list[str]) -> Counter:
     return Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
 
 
+def test_halves_in_the_other_order(spark):
+    words = [f"w{k}" for k in range(60)]
+    around = ["x"] * 50
+    table = spark.createDataFrame([(1, " ".join(around + words[30:] + words[:30] + around))], "doc_id long, text string")
+    suite = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    (row,) = find_benchmark_passages(table, suite).collect()
+    assert (row.start, row.size, round(row.similarity, 2)) == (50, 60, 0.87)
+
+
 def plain(docs: dict[int, str | None], items: dict[int, str | None]) -> dict[tuple[int, int], float]:
     found = {}
     split = lambda t: re.findall(r"[^\W_]+", (t or "").lower())
@@ -39,6 +48,20 @@ def test_windows_equal_every_comparison(spark):
         if k % 3 == 0:  # one changed word, near an end or inside
             passage[rng.randrange(len(passage))] = "changed"
         docs[k] = " ".join(prose(rng.randrange(200)) + passage + prose(rng.randrange(200))).upper().replace(" ", ", ", k % 4)
+    for k in range(60, 120):  # moved, inserted and deleted words
+        passage, n = items[k % 20].split(), rng.randrange(1, 14)
+        if k % 4 == 0:
+            passage = passage[n:] + passage[:n]
+        elif k % 4 == 1:
+            passage.insert(n, "new")
+        elif k % 4 == 2:
+            del passage[n]
+        else:
+            passage = passage[n % 3:]  # may be all of the text
+        docs[k] = " ".join([*prose(k % 3 * 20), *passage, *prose(k % 5 * 15)])
+    swapped = items[7].split()
+    docs[120] = " ".join(prose(40) + swapped[len(swapped) // 2:] + swapped[:len(swapped) // 2] + prose(40))
+    docs[121] = " ".join(prose(30_000) + items[5].split() + prose(30_000))
     table = spark.createDataFrame([(d, t, 1) for d, t in docs.items()], "doc_id long, text string, item_id int")
     suite = spark.createDataFrame([(i, t, 1) for i, t in items.items()], "item_id long, text string, doc_id int")
     got = {(r.doc_id, r.item_id): round(r.similarity, 6) for r in find_benchmark_passages(table, suite).collect()}
