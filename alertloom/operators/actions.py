@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from alertloom.functions.evidence import utc_iso
+from alertloom.functions.json_text import one_document
 from alertloom.model import DEFAULT_SUCCESS_STATUSES, STR_MAP
 from alertloom.operators.rules import CASE_RULE_COLUMNS, RuleError, analyse
-from alertloom.session import register_functions, strict_expressions, tried, value_of
+from alertloom.session import register_functions, repeated_keys, strict_expressions, tried, value_of
 
 KEY = ["case_type_id", "classifier"]
 PAIR = ["action_id", *KEY]
@@ -352,7 +353,7 @@ def pointer_value(doc: Column, pointer: str) -> Column:
 
 def extract_outputs(body: Column, actions: list[ActionDef]) -> Column:
     """Map of output name to pointer value; empty without outputs or a JSON body."""
-    doc = F.when(body.isNull() | body.rlike(r"^\s*$"), F.lit(None)).otherwise(F.try_parse_json(body))
+    doc = F.when(one_document(body) & ~body.rlike(r"^\s*$"), F.try_parse_json(body))
 
     def for_action(a: ActionDef) -> Column:
         if not a.outputs:
@@ -383,12 +384,13 @@ def results(bound: DataFrame, replies: DataFrame, actions: list[ActionDef]) -> D
                .when(F.col("transport_error").isNotNull(), F.col("transport_error"))
                .when(F.col("status_code").isNull(), F.lit("no reply"))
                .when(~listed, F.format_string("Unexpected status %d", F.col("status_code"))))
-    out = j.select(
-        *named, success.alias("successful"),
-        F.when(ok, F.col("status_code")).otherwise(F.lit(0)).cast("int").alias("status_code"),
-        F.when(ok, F.col("inputs")).otherwise(_empty_map()).alias("inputs"),
-        F.when(success, extract_outputs(F.col("body"), actions)).otherwise(_empty_map()).alias("outputs"),
-        F.when(success, F.lit(None).cast("string")).otherwise(failure).alias("failure"),
-    )
+    with repeated_keys(spark):
+        out = j.select(
+            *named, success.alias("successful"),
+            F.when(ok, F.col("status_code")).otherwise(F.lit(0)).cast("int").alias("status_code"),
+            F.when(ok, F.col("inputs")).otherwise(_empty_map()).alias("inputs"),
+            F.when(success, extract_outputs(F.col("body"), actions)).otherwise(_empty_map()).alias("outputs"),
+            F.when(success, F.lit(None).cast("string")).otherwise(failure).alias("failure"),
+        )
     return out.join(F.broadcast(names), "action_id", "left").select(
         *named, "action_name", "successful", "status_code", "inputs", "outputs", "failure")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from alertloom.functions.attributes import SQL_FUNCTIONS
 
 _ANSI = "spark.sql.ansi.enabled"
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def register_functions(spark: SparkSession) -> SparkSession:
@@ -42,18 +43,27 @@ def _exclude_rule(spark: SparkSession, rule: str) -> None:
 
 
 @contextlib.contextmanager
+def _built_with(spark: SparkSession, setting: str, value: str, default: str):
+    old = spark.conf.get(setting, default)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, old)
+
+
+def repeated_keys(spark: SparkSession):
+    """Build frames whose JSON parsing accepts objects that repeat a key; the last one counts."""
+    return _built_with(spark, _REPEATED_KEYS, "true", "false")
+
+
 def strict_expressions(spark: SparkSession):
     """Build frames with ANSI mode on, so that a row error in a rule is an error and not a null inside it.
 
     Rule text is parsed when the frame is built, so the frame's ``select``
     belongs inside this context.
     """
-    old = spark.conf.get(_ANSI, "true")
-    spark.conf.set(_ANSI, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_ANSI, old)
+    return _built_with(spark, _ANSI, "true", "true")
 
 
 def tried(text: Column) -> Column:

@@ -15,53 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom.functions.evidence import utc_day
-from alertloom.model import STR_MAP
+from alertloom.functions.json_text import one_document, with_text_map
+from alertloom.session import repeated_keys
 from alertloom.sources.tables import read_table
 
 EVENT_COLUMNS = ["event_id", "topic", "source", "occurred_at", "arrived_at", "attributes"]
 
 
-def _last_key_wins(m: Column) -> Column:
-    """Rebuild a parsed map keeping only the last entry of each key."""
-    entries = F.map_entries(m)
-
-    def later_keys(i: Column) -> Column:
-        return F.transform(F.slice(entries, i + 2, F.size(m) + 1), lambda x: x["key"])
-
-    kept = F.filter(entries, lambda e, i: ~F.array_contains(later_keys(i), e["key"]))
-    return F.map_from_entries(kept)
-
-
-def parse_map(payload: Column) -> Column:
-    """The payload parsed as a text map, duplicate keys as they appear."""
-    return F.from_json(payload, STR_MAP)
-
-
-def last_key_wins(parsed: Column) -> Column:
-    """A parsed map with one entry per key; of duplicate keys the last wins."""
-    keys = F.map_keys(parsed)
-    has_dup = F.size(keys) != F.size(F.array_distinct(keys))
-    return F.when(has_dup, _last_key_wins(parsed)).otherwise(parsed)
-
-
-def to_attributes(payload: Column) -> Column:
-    """The text map of a JSON object payload; of duplicate keys the last wins."""
-    return last_key_wins(parse_map(payload))
-
-
 def is_object(payload: Column) -> Column:
-    """Whether the payload is one standard JSON object.
-
-    The variant parser is strict (no single quotes or NaN tokens) and a
-    valid document opening with '{' is an object. It rejects duplicate
-    keys, which are allowed here, so only payloads it rejects are parsed
-    again as a map to look for them.
-    """
-    strict = F.try_parse_json(payload).isNotNull() & payload.rlike(r"^\s*\{")
-    parsed = F.from_json(payload, STR_MAP)
-    keys = F.map_keys(parsed)
-    dup_object = parsed.isNotNull() & (F.size(keys) != F.size(F.array_distinct(keys)))
-    return F.when(strict, F.lit(True)).otherwise(F.coalesce(dup_object, F.lit(False)))
+    """Whether the payload is one standard JSON object; keys may repeat."""
+    return payload.rlike(r"^\s*\{") & one_document(payload)
 
 
 def classify_rows(raw: DataFrame) -> DataFrame:
@@ -71,7 +34,8 @@ def classify_rows(raw: DataFrame) -> DataFrame:
         .when(F.col("payload").isNull(), F.lit("missing payload"))
         .when(~is_object(F.col("payload")), F.lit("payload is not one JSON object"))
     )
-    return raw.select("*", reason.alias("reason"))
+    with repeated_keys(raw.sparkSession):
+        return raw.select("*", reason.alias("reason"))
 
 
 def dedupe_events(valid: DataFrame) -> DataFrame:
@@ -85,11 +49,7 @@ def dedupe_events(valid: DataFrame) -> DataFrame:
     row = F.struct("topic", "source", "occurred_at", "arrived_at", "payload")
     order = F.struct(F.col("arrived_at"), F.col("payload"))
     first = valid.groupBy("event_id").agg(F.min_by(row, order).alias("e")).select("event_id", "e.*")
-    # parse once into its own column, then fold duplicate keys over it
-    parsed = first.select("event_id", "topic", "source", "occurred_at", "arrived_at",
-                          parse_map(F.col("payload")).alias("parsed"))
-    return parsed.select("event_id", "topic", "source", "occurred_at", "arrived_at",
-                         last_key_wins(F.col("parsed")).alias("attributes"))
+    return with_text_map(first, "payload", "attributes")
 
 
 def build_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -125,7 +85,7 @@ def write_events(events: DataFrame, quarantine: DataFrame, events_path: str, qua
     try:
         (
             events.withColumn("event_date", utc_day(F.col("occurred_at")))
-            .repartition("topic", "event_date")
+            .hint("rebalance", "topic", "event_date")  # a busy topic's day is spread over several files
             .write.mode("overwrite")
             .partitionBy("topic", "event_date")
             .parquet(events_path)
