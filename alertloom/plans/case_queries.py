@@ -1,11 +1,13 @@
 """Named queries over resolutions, the case lifecycle and operator reports.
 
 Each function takes ``(spark, root)``, where ``root`` holds the input
-Parquet tables, and returns a DataFrame.
+Parquet tables, and returns a DataFrame. Reports also take ``stored``, the
+folder in which an earlier job over the same tables left its results.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,9 +58,9 @@ def alert_log(spark: SparkSession, root: str, f: Funnel | None = None) -> DataFr
                         "severity", "status", "resolved_at")
 
 
-def alert_feed(spark: SparkSession, root: str) -> DataFrame:
+def alert_feed(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """All alerts by raise time with their status, numbered for an operator feed."""
-    state = alert_log(spark, root)
+    state = alert_log(spark, root, job_funnel(spark, root, "alert-log", stored=stored))
     order = [F.col("raised_at").asc(), F.col("alert_kind").asc(), F.col("detector_id").asc(),
              F.col("event_id").asc_nulls_first(), F.col("source").asc_nulls_first(),
              F.to_json("dimension_values").asc_nulls_first()]
@@ -74,14 +76,14 @@ def _cases_with_gate(f: Funnel, now):
     return f.cases.join(gates, KEY, "left")
 
 
-def all_resolved_gate(spark: SparkSession, root: str, as_of: str = "2026-03-01T00:00:00Z") -> DataFrame:
+def all_resolved_gate(spark: SparkSession, root: str, as_of: str = "2026-03-01T00:00:00Z", stored: str | None = None) -> DataFrame:
     """Whether every member alert of each case is resolved by ``as_of``."""
-    f = job_funnel(spark, root, "all_resolved_gate")
+    f = job_funnel(spark, root, "all_resolved_gate", stored=stored)
     return _cases_with_gate(f, ts(as_of)).select(*KEY, F.coalesce("all_resolved", F.lit(False)).alias("all_resolved"))
 
 
-def _sweep(spark: SparkSession, root: str, now: str) -> DataFrame:
-    f = job_funnel(spark, root, "sweep")
+def _sweep(spark: SparkSession, root: str, now: str, stored: str | None = None) -> DataFrame:
+    f = job_funnel(spark, root, "sweep", stored=stored)
     at = ts(now)
     gates = LC.gate(f.keyed_members, f.resolved, at)
     return LC.sweep(f.cases, gates, f.case_types, at)
@@ -105,36 +107,36 @@ def sweep_cases(spark: SparkSession, root: str, now: str = "2026-03-01T00:00:00Z
     return cases.where(F.col("status") == "CLOSED").select(*KEY, "closed_at", "closed_reason", "alert_count")
 
 
-def close_disabled(spark: SparkSession, root: str) -> DataFrame:
+def close_disabled(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Cases a sweep never closes: policy DISABLED or unknown case type."""
-    s = _sweep(spark, root, "2026-03-01T00:00:00Z")
+    s = _sweep(spark, root, "2026-03-01T00:00:00Z", stored)
     return s.where(F.col("auto_close_policy").isNull() | (F.col("auto_close_policy") == "DISABLED")).select(
         *KEY, F.lit(False).alias("closes"))
 
 
-def _close_policy(spark: SparkSession, root: str, policy: str) -> DataFrame:
-    return _sweep(spark, root, "2026-03-01T00:00:00Z").where(F.col("auto_close_policy") == policy).select(
+def _close_policy(spark: SparkSession, root: str, policy: str, stored: str | None = None) -> DataFrame:
+    return _sweep(spark, root, "2026-03-01T00:00:00Z", stored).where(F.col("auto_close_policy") == policy).select(
         *KEY, "closes")
 
 
-def close_count(spark: SparkSession, root: str) -> DataFrame:
+def close_count(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Sweep decisions for COUNT-policy cases."""
-    return _close_policy(spark, root, "COUNT")
+    return _close_policy(spark, root, "COUNT", stored)
 
 
-def close_duration(spark: SparkSession, root: str) -> DataFrame:
+def close_duration(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Sweep decisions for DURATION-policy cases."""
-    return _close_policy(spark, root, "DURATION")
+    return _close_policy(spark, root, "DURATION", stored)
 
 
-def close_both(spark: SparkSession, root: str) -> DataFrame:
+def close_both(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Sweep decisions for BOTH-policy cases."""
-    return _close_policy(spark, root, "BOTH")
+    return _close_policy(spark, root, "BOTH", stored)
 
 
-def close_any(spark: SparkSession, root: str) -> DataFrame:
+def close_any(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Sweep decisions for ANY-policy cases."""
-    return _close_policy(spark, root, "ANY")
+    return _close_policy(spark, root, "ANY", stored)
 
 
 def close_explicit(spark: SparkSession, root: str) -> DataFrame:
@@ -156,8 +158,14 @@ def case_history(spark: SparkSession, root: str, f: Funnel | None = None) -> Dat
     next to the funnel's event and alert tables, and returns the case table.
     """
     f = f or job_funnel(spark, root, "case-history")
+    if f.stored:
+        try:
+            return spark.read.parquet(f"{f.out_dir}/case_history").select(*HISTORY_COLUMNS)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":  # the earlier job kept no case history
+                raise
     cases, membership = f.history()
-    cases = f._written(cases.select(*HISTORY_COLUMNS, "case_seq"), "cases")
+    cases = f._written(cases.select(*HISTORY_COLUMNS, "case_seq"), "case_history")
     f._written(membership.select(*KEY, "case_seq", "alert_id"), "membership")
     f._written(cases.where(F.col("status") == "CLOSED").select(*KEY, "case_seq", "opened_at", "closed_at",
                                                               "closed_reason"), "closure_log")
@@ -177,30 +185,30 @@ def case_recurrence(spark: SparkSession, root: str) -> DataFrame:
         *KEY, *IDENTITY, F.col("case_seq").cast("long"), "opened_at")
 
 
-def _history_positions(spark: SparkSession, root: str, open_only: bool) -> DataFrame:
-    cases = case_history(spark, root)
+def _history_positions(spark: SparkSession, root: str, open_only: bool, stored: str | None = None) -> DataFrame:
+    cases = case_history(spark, root, job_funnel(spark, root, "case-history", stored=stored))
     if open_only:
         cases = cases.where(F.col("status") == "OPEN")
     return RP.positions(cases, [F.col("opened_at").asc(), F.col("case_type_id").asc(), F.col("classifier").asc()])
 
 
-def open_case_queue(spark: SparkSession, root: str) -> DataFrame:
+def open_case_queue(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Open cases, oldest first, numbered as a work queue."""
-    return _history_positions(spark, root, True).select(
+    return _history_positions(spark, root, True, stored).select(
         "position", *KEY, "opened_at", "priority", "alert_count")
 
 
-def case_list(spark: SparkSession, root: str) -> DataFrame:
+def case_list(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """All cases by opening time, numbered, closure fields only when closed."""
-    return _history_positions(spark, root, False).select(
+    return _history_positions(spark, root, False, stored).select(
         "position", *KEY, "opened_at", "status", "closed_at", "closed_reason", "alert_count")
 
 
 # ---- reports ----------------------------------------------------------------
 
-def status_summary(spark: SparkSession, root: str) -> DataFrame:
+def status_summary(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """One funnel status row."""
-    f = job_funnel(spark, root, "status-summary")
+    f = job_funnel(spark, root, "status-summary", stored=stored)
     ev, win = f.event_rule_rows, f.window_rule_rows
     topics = {r["topic"] for r in ev + win if r.get("active")}
     # both sides are single-row global aggregates, joined on a constant key

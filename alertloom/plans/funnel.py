@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +31,7 @@ from alertloom.operators import resolution as RS
 from alertloom.operators import rules as R
 from alertloom.operators import versions as V
 from alertloom.operators import windows as W
-from alertloom.session import register_functions
+from alertloom.session import register_functions, work_path
 from alertloom.sources.tables import read_table, rule_rows
 from alertloom.functions.evidence import utc_day
 from alertloom.model import EVENT_SCHEMA
@@ -42,7 +43,7 @@ EVENT_PARTITIONED = T.StructType(EVENT_SCHEMA.fields + [T.StructField("event_dat
 
 class Funnel:
     def __init__(self, spark: SparkSession, root: str, tick: int = TICK_SECONDS, out_dir: str | None = None,
-                 event_layout: bool = False):
+                 event_layout: bool = False, stored: bool = False):
         self.spark = spark
         self.root = root
         self.tick = tick
@@ -50,6 +51,8 @@ class Funnel:
         # True: write the event table in its published layout (partitioned by topic
         # and event date); False: write it as the job's own intermediate, as it comes.
         self.event_layout = event_layout
+        # True: tables that an earlier job left in out_dir are read, not written again
+        self.stored = stored
         register_functions(spark)
 
     def _written(self, df: DataFrame, name: str, partition: list[str] | None = None) -> DataFrame:
@@ -57,12 +60,19 @@ class Funnel:
         if not self.out_dir:
             return df
         path = f"{self.out_dir}/{name}"
+        # the schema is given, as a partitioned table without rows has no file to tell it
+        reader = self.spark.read.schema(df.schema)
+        if self.stored:
+            try:
+                return reader.parquet(path).select(*df.columns)
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_NOT_FOUND":  # the earlier job did not need this table
+                    raise
         writer = df.write.mode("overwrite")
         if partition:
             writer = writer.partitionBy(*partition)
         writer.parquet(path)
-        # the schema is given, as a partitioned table without rows has no file to tell it
-        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+        return reader.parquet(path).select(*df.columns)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -235,7 +245,10 @@ class EditedFunnel(Funnel):
         return V.versions(self.case_type_rows, self.edits, "case_type")
 
 
-def job_funnel(spark: SparkSession, root: str, name: str, kind: type[Funnel] = Funnel) -> Funnel:
-    """A funnel that writes its stages to a fresh folder under the shared checkpoint folder."""
-    from alertloom.session import work_path
-    return kind(spark, root, out_dir=work_path(spark, name))
+def job_funnel(spark: SparkSession, root: str, name: str, kind: type[Funnel] = Funnel, stored: str | None = None) -> Funnel:
+    """A funnel that writes its stages to a fresh folder under the shared checkpoint folder.
+
+    ``stored`` names the folder of an earlier job over the same tables. Its
+    events, alerts and cases are then read instead of computed again.
+    """
+    return kind(spark, root, out_dir=stored or work_path(spark, name), stored=stored is not None)
