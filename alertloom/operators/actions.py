@@ -351,9 +351,13 @@ def pointer_value(doc: Column, pointer: str) -> Column:
             .otherwise(F.to_json(cur)))
 
 
-def extract_outputs(body: Column, actions: list[ActionDef]) -> Column:
+def reply_document(body: Column) -> Column:
+    """A reply body as a variant; null unless it is exactly one JSON document."""
+    return F.when(one_document(body) & ~body.rlike(r"^\s*$"), F.try_parse_json(body))
+
+
+def extract_outputs(doc: Column, actions: list[ActionDef]) -> Column:
     """Map of output name to pointer value; empty without outputs or a JSON body."""
-    doc = F.when(one_document(body) & ~body.rlike(r"^\s*$"), F.try_parse_json(body))
 
     def for_action(a: ActionDef) -> Column:
         if not a.outputs:
@@ -376,7 +380,8 @@ def results(bound: DataFrame, replies: DataFrame, actions: list[ActionDef]) -> D
     names = spark.createDataFrame([(a.id, a.name) for a in actions] or [("", "")],
                                   "action_id STRING, action_name STRING")
     named = pair(bound)
-    j = bound.join(replies, named, "left")
+    with repeated_keys(spark):  # each body is parsed once, into its own column
+        j = bound.join(replies, named, "left").withColumn("doc", reply_document(F.col("body")))
     listed = F.coalesce(_by_action(actions, lambda a: F.col("status_code").isin(a.statuses)), F.lit(False))
     ok = F.col("bound") & F.col("transport_error").isNull() & F.col("status_code").isNotNull()
     success = ok & listed
@@ -384,13 +389,12 @@ def results(bound: DataFrame, replies: DataFrame, actions: list[ActionDef]) -> D
                .when(F.col("transport_error").isNotNull(), F.col("transport_error"))
                .when(F.col("status_code").isNull(), F.lit("no reply"))
                .when(~listed, F.format_string("Unexpected status %d", F.col("status_code"))))
-    with repeated_keys(spark):
-        out = j.select(
-            *named, success.alias("successful"),
-            F.when(ok, F.col("status_code")).otherwise(F.lit(0)).cast("int").alias("status_code"),
-            F.when(ok, F.col("inputs")).otherwise(_empty_map()).alias("inputs"),
-            F.when(success, extract_outputs(F.col("body"), actions)).otherwise(_empty_map()).alias("outputs"),
-            F.when(success, F.lit(None).cast("string")).otherwise(failure).alias("failure"),
-        )
+    out = j.select(
+        *named, success.alias("successful"),
+        F.when(ok, F.col("status_code")).otherwise(F.lit(0)).cast("int").alias("status_code"),
+        F.when(ok, F.col("inputs")).otherwise(_empty_map()).alias("inputs"),
+        F.when(success, extract_outputs(F.col("doc"), actions)).otherwise(_empty_map()).alias("outputs"),
+        F.when(success, F.lit(None).cast("string")).otherwise(failure).alias("failure"),
+    )
     return out.join(F.broadcast(names), "action_id", "left").select(
         *named, "action_name", "successful", "status_code", "inputs", "outputs", "failure")
