@@ -13,10 +13,13 @@ Plan, for all rules at once:
    (rule, group): count, sum, min, max, non-zero count and NaN count. This
    is a partial aggregate, so a hot group collapses map-side, and the pane
    table is bounded by groups x time span / pane, not by event volume.
-3. The window's contents only change when a pane enters or leaves it. Each
+3. The ticks are cut into chunks of a day or more. A pane goes to every chunk
+   in which some window holds it, at most two, so one group's history is
+   spread over many tasks.
+4. The window's contents only change when a pane enters or leaves it. Each
    pane yields those two change ticks; a RANGE window frame over the panes
    gives the aggregate at every change tick, and ``lead`` the next one.
-4. Only intervals that breach are expanded into one row per tick: the
+5. Only intervals that breach are expanded into one row per tick: the
    output rows themselves.
 
 ``window_as_of`` evaluates one instant directly, and ``late_window_values``
@@ -40,6 +43,7 @@ from alertloom.operators.rules import WindowRule
 from alertloom.session import register_functions
 
 MICROS = 1_000_000
+CHUNK_SECONDS = 86_400  # least length of the stretches of ticks that one task evaluates for a group
 
 
 def _lookup(values: list, index: Column) -> Column:
@@ -156,11 +160,18 @@ def _breach(rules: list[WindowRule], rule: Column, value: Column) -> Column:
     return F.coalesce(out, F.lit(False))
 
 
-def window_spans(events: DataFrame, rules: list[WindowRule], tick: int = TICK_SECONDS) -> DataFrame:
+def chunk_ticks(rule: WindowRule, tick: int, chunk_seconds: int) -> int:
+    """Ticks in one chunk: never shorter than four windows, so that few panes lie in two chunks."""
+    return -(-max(chunk_seconds, 4 * rule.window_seconds) // tick)
+
+
+def window_spans(events: DataFrame, rules: list[WindowRule], tick: int = TICK_SECONDS,
+                 chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """(rule, dims, m, next_m, measures..., value): the aggregate over ticks [m, next_m).
 
     One row per stretch of ticks over which a group's window contents do
-    not change and are not empty; the threshold is not applied yet.
+    not change and are not empty; the threshold is not applied yet. A
+    stretch also ends where a chunk of ticks ends.
     """
     hits = rule_hits(events, rules, tick)
     panes = hits.groupBy("rule", "dims", "k").agg(*_measures(F.col("x")))
@@ -171,23 +182,29 @@ def window_spans(events: DataFrame, rules: list[WindowRule], tick: int = TICK_SE
     k = F.col("k")
     # pane k is in the window of tick m iff m*q - L <= k <= m*q - 1
     m_in, m_out = pane_ticks(rules, tick)
+    size = _lookup([chunk_ticks(r, tick, chunk_seconds) for r in rules], rix).cast("long")
+    panes = (panes.withColumn("m_in", m_in).withColumn("m_out", m_out).where("m_in < m_out").withColumn("size", size)
+             .withColumn("chunk", F.explode(F.expr("sequence(floor(m_in / size), floor((m_out - 1) / size))"))))
+    # within a chunk a pane enters at its first tick there and leaves at the chunk's end at the latest
+    m_in = F.greatest(F.col("m_in"), F.col("chunk") * F.col("size"))
+    m_out = F.least(F.col("m_out"), (F.col("chunk") + 1) * F.col("size"))
     nulls = [F.lit(None).cast(t).alias(c) for c, t in
              zip(MEASURES, ["long", "double", "double", "double", "long", "long"])]
     pane_row = F.struct(F.lit(0).alias("kind"), (2 * k).alias("pos"), F.lit(None).cast("long").alias("m"),
                         *[F.col(c) for c in MEASURES])
     enter_row = F.struct(F.lit(1).alias("kind"), (2 * m_in * q - 1).alias("pos"), m_in.alias("m"), *nulls)
     leave_row = F.struct(F.lit(1).alias("kind"), (2 * m_out * q - 1).alias("pos"), m_out.alias("m"), *nulls)
-    rows = panes.select("rule", "dims", L.alias("L"),
+    rows = panes.select("rule", "dims", "chunk", L.alias("L"),
                         F.explode(F.array(pane_row, enter_row, leave_row)).alias("r")).select(
-        "rule", "dims", "L", "r.*")
+        "rule", "dims", "chunk", "L", "r.*")
     # A change row at pos 2mq-1 must see panes at pos in [2mq-2L, 2mq-2]. Scaling
     # positions by 1/(2L) makes that a frame of one unit for every rule; pane and
     # change positions differ by an odd number, so no row sits on the boundary.
     rows = rows.withColumn("pos_d", F.col("pos") / (F.lit(2.0) * F.col("L")))
-    part = Window.partitionBy("rule", "dims").orderBy("pos_d")
+    part = Window.partitionBy("rule", "dims", "chunk").orderBy("pos_d")
     frame = part.rangeBetween(-1, 0)
     at_change = rows.select(
-        "rule", "dims", "kind", "m", "pos_d",
+        "rule", "dims", "chunk", "kind", "m", "pos_d",
         F.sum("cnt").over(frame).alias("cnt"),
         F.sum("s").over(frame).alias("s"),
         F.min("mn").over(frame).alias("mn"),

@@ -129,3 +129,37 @@ def test_rule_health_counts_match_expanded_ticks(spark):
     h = W.rule_health(ev, rules).first()
     assert h["group_ticks"] == len(every) and h["breaching_group_ticks"] == len(breaching)
     assert h["groups"] == 3
+
+
+def test_chunks_of_ticks_leave_results_unchanged(spark):
+    register_functions(spark)
+    rows = [(f"e{i}", "payments", NOW + dt.timedelta(seconds=(i * i * 37) % 9000), {"region": "r", "x": str(i % 11 - 3)})
+            for i in range(150)]
+    ev = events(spark, rows)
+    rules, _ = R.compile_window_rules([
+        window_rule(id=f"{function}-{seconds}", dimensions=[], function=function, fact_field="x", window_seconds=seconds)
+        for function, seconds in [("SUM", 120), ("MIN", 45), ("COUNT", 5), ("MAX", 300)]])
+
+    def ticks(chunk_seconds):
+        spans = W.window_spans(ev, rules, chunk_seconds=chunk_seconds)
+        return {(r["rule"], m): (r["value"], r["cnt"]) for r in spans.collect() for m in range(r["m"], r["next_m"])}
+
+    whole = ticks(10**9)
+    assert whole and ticks(600) == whole and ticks(10) == whole
+    for rule, m in list(whole)[::97]:  # the plain definition of a window
+        r, t = rules[rule], m * 10
+        inside = [int(a["x"]) for _, _, at, a in rows if t - r.window_seconds <= at.timestamp() < t]
+        expected = {"SUM": sum, "MIN": min, "COUNT": len, "MAX": max}[r.function](inside)
+        assert whole[rule, m] == (expected, len(inside))
+
+
+def test_one_group_is_spread_over_tasks(spark):
+    register_functions(spark)
+    ev = events(spark, [(f"e{i}", "payments", NOW + dt.timedelta(hours=i), {}) for i in range(24 * 30)])
+    rules, _ = R.compile_window_rules([window_rule(dimensions=[], function="COUNT", fact_field=None)])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        used = W.window_spans(ev, rules).select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert used > 4
