@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertloom.functions.attributes import attr_number, attr_text
+from alertloom.functions.evidence import utc_day
 from alertloom.session import register_functions
 
 HOUR_MICROS = 3_600_000_000
@@ -14,11 +15,14 @@ HOUR_MICROS = 3_600_000_000
 def scan_time_range(events: DataFrame, topic: str, start: Column, end: Column) -> DataFrame:
     """One topic's events in ``[start, end)``; exact topic match.
 
-    Topic and time are plain columns, so on a table partitioned by topic and
-    date the predicate prunes partitions and pushes into the Parquet scan.
+    On the stored event table, which is partitioned by topic and UTC date
+    (``event_date``), only the folders of that topic and those days are read.
     """
-    return events.where((F.col("topic") == F.lit(topic)) & (F.col("occurred_at") >= start)
-                        & (F.col("occurred_at") < end))
+    found = events.where((F.col("topic") == F.lit(topic)) & (F.col("occurred_at") >= start)
+                         & (F.col("occurred_at") < end))
+    if "event_date" not in events.columns:
+        return found
+    return found.where(F.col("event_date").between(utc_day(start), utc_day(end))).drop("event_date")
 
 
 def required_topics(event_rule_rows: list[dict], window_rule_rows: list[dict]) -> list[str]:

@@ -41,6 +41,11 @@ from alertloom.sources.telemetry import EVENT_COLUMNS, build_events, write_event
 EVENT_PARTITIONED = T.StructType(EVENT_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
 
 
+def stored_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The event table that an ingest job left in ``folder``, with its partition column ``event_date``."""
+    return spark.read.schema(EVENT_PARTITIONED).parquet(f"{folder}/events").select(*EVENT_COLUMNS, "event_date")
+
+
 class Funnel:
     def __init__(self, spark: SparkSession, root: str, tick: int = TICK_SECONDS, out_dir: str | None = None,
                  event_layout: bool = False, stored: bool = False):
@@ -87,8 +92,7 @@ class Funnel:
         if not self.event_layout:
             return self._written(events, "events"), self._written(quarantine, "quarantine")
         write_events(events, quarantine, ev_path, q_path)
-        return (self.spark.read.schema(EVENT_PARTITIONED).parquet(ev_path).select(*EVENT_COLUMNS),
-                self.spark.read.parquet(q_path))
+        return stored_events(self.spark, self.out_dir).drop("event_date"), self.spark.read.parquet(q_path)
 
     @property
     def events(self) -> DataFrame:

@@ -23,7 +23,7 @@ from alertloom.operators import versions as V
 from alertloom.operators import windows as W
 from alertloom.operators.rules import compile_event_rules
 from alertloom.operators.detect import rule_matches
-from alertloom.plans.funnel import EditedFunnel, Funnel, job_funnel
+from alertloom.plans.funnel import EditedFunnel, Funnel, job_funnel, stored_events
 from alertloom.session import work_path
 
 UTC = dt.timezone.utc
@@ -47,9 +47,15 @@ def ingest_telemetry(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def scan_time_range(spark: SparkSession, root: str, topic: str = "payments",
-                    start: str = "2026-02-10T00:00:00Z", end: str = "2026-02-11T00:00:00Z") -> DataFrame:
-    """Events of one topic with ``start <= occurred_at < end``."""
-    return E.scan_time_range(Funnel(spark, root).events, topic, ts(start), ts(end))
+                    start: str = "2026-02-10T00:00:00Z", end: str = "2026-02-11T00:00:00Z",
+                    stored: str | None = None) -> DataFrame:
+    """Events of one topic with ``start <= occurred_at < end``.
+
+    ``stored`` names the folder that ``ingest_telemetry`` wrote. Then only
+    its files of that topic and those days are read, and no raw telemetry.
+    """
+    events = stored_events(spark, stored) if stored else Funnel(spark, root).events
+    return E.scan_time_range(events, topic, ts(start), ts(end))
 
 
 def topic_gate(spark: SparkSession, root: str) -> DataFrame:

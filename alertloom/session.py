@@ -93,17 +93,14 @@ def shared_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder when one is set.
+    """Materialise ``df`` in the shared checkpoint folder, where it survives the loss of executors.
 
-    Reliable checkpoints survive executor loss; without a configured folder
-    the plan is returned unchanged and Spark recomputes from lineage.
+    A cluster session without that folder is an error, as in ``work_path``:
+    a loop over growing plans would repeat all earlier steps in each round.
     """
     spark = df.sparkSession
-    d = shared_dir(spark)
-    if not d:
-        return df
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
+        spark.sparkContext.setCheckpointDir(work_path(spark, "checkpoints").rsplit("/", 1)[0])
     return df.checkpoint(eager=True)
 
 

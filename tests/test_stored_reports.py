@@ -72,3 +72,19 @@ def test_lists_and_counts(spark, tables):
     counts = rows(CQ.detector_daily_counts(spark, tables).orderBy("day"), F.col("day").cast("string"), "detector_id", "alerts", "distinct_sources")
     assert counts == [("2026-02-01", "slow", 2, 1), ("2026-02-02", "slow", 1, 1)]
     assert sorted(r.event_id for r in Q.all_alerts(spark, tables).collect()) == ["a", "b", "c"]
+
+
+def test_range_scan_reads_only_its_partitions(spark, tables, tmp_path):
+    folder = str(tmp_path)
+    Q.ingest_telemetry(spark, tables, folder)
+    days = {"start": "2026-02-01T01:30:00Z", "end": "2026-02-01T12:00:00Z"}
+    found = Q.scan_time_range(spark, tables, "payments", **days, stored=folder)
+    assert sorted(found.columns) == sorted(Q.scan_time_range(spark, tables, "payments", **days).columns)
+    assert [r.event_id for r in found.collect()] == ["b"]
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = Q.scan_time_range(spark, tables, "payments", **days, stored=folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    wanted = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "= payments" in wanted and ">= 2026-02-01" in wanted and "<= 2026-02-01" in wanted
