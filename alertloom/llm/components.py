@@ -8,10 +8,20 @@ from pyspark.sql import functions as F
 from alertloom.session import cut_lineage
 
 
+PARTS = 64  # tasks that may share the links of one id
+
+
 def _to_smallest(links: DataFrame) -> DataFrame:
-    """Each row of ``links`` with the smallest of its ``id`` and all that this id links to."""
-    least = links.groupBy("id").agg(F.min("other").alias("least"))
-    return links.join(least, "id").withColumn("least", F.least("id", "least"))
+    """Each row of ``links`` with the smallest of its ``id`` and all that this id links to.
+
+    The links of an id are dealt over parts by their other end. Only each
+    part's minimum meets at the id, and the result returns to the parts that exist.
+    """
+    links = links.withColumn("part", F.pmod(F.xxhash64("other"), F.lit(PARTS)).cast("int"))
+    parts = links.groupBy("id", "part").agg(F.min("other").alias("least"))
+    least = parts.groupBy("id").agg(F.min("least").alias("least"), F.collect_list("part").alias("parts"))
+    least = least.select("id", F.explode("parts").alias("part"), F.least("id", "least").alias("least"))
+    return links.join(least, ["id", "part"]).select("id", "other", "least")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -29,8 +39,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` of every id in ``links`` (``id``, ``other``) but the smallest of each component.
 
     Alternates the large-star and small-star steps until the links no longer
-    change. Both only need a minimum per id, which Spark aggregates before
-    the shuffle, so an id with very many links is no burden. Each round is
+    change. Both only need a minimum per id, and an id with very many links
+    is split over tasks for it. Each round is
     written to the checkpoint folder, so a lost executor repeats one round.
     """
     links = links.where("id <> other").select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other"))

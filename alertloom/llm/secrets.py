@@ -113,8 +113,17 @@ class Scanner:
                 if end - head.end(data, at) >= rule.least:
                     spans.append((at, place, end))
                 at = end
-        chars = (lambda k: k) if len(data) == len(text) else (lambda k: len(data[:k].decode("utf-8", "surrogatepass")))
-        return [(self.rules[place][0].kind, chars(at), chars(end)) for at, place, end in sorted(spans)]
+        chars = _characters(data, {k for at, _, end in spans for k in (at, end)})
+        return [(self.rules[place][0].kind, chars[at], chars[end]) for at, place, end in sorted(spans)]
+
+
+def _characters(data: bytes, places: set[int]) -> dict[int, int]:
+    """The number of characters before each of some bytes, counted in one pass."""
+    counts, done, count = {}, 0, 0
+    for place in sorted(places):
+        count += len(data[done:place].decode("utf-8", "surrogatepass"))
+        counts[place], done = count, place
+    return counts
 
 
 @lru_cache(maxsize=4)

@@ -59,9 +59,10 @@ def fill(arcs: Sequence[int], owners: Sequence[int], shards: int) -> list[tuple[
 def assign_shards(docs: DataFrame, shards: int, points: int = POINTS) -> DataFrame:
     """``docs`` with ``shard`` (0 to ``shards - 1``) and ``slot``, its gapless number there.
 
-    ``docs`` has unique ids ``doc_id`` and should hold few other columns, as
-    rows are ranked within their arc of the ring. A null id is hashed like a
-    number of its own. Shards of an empty table are empty.
+    ``docs`` should hold few columns beside ``doc_id``, as rows are ranked
+    within their arc of the ring. A null id is hashed like a number of its
+    own, and rows that repeat an id get a slot each. Columns of ``docs``
+    named like the two new ones are replaced. Shards of an empty table are empty.
     """
     positions, owners = ring(shards, points)
 
@@ -69,12 +70,12 @@ def assign_shards(docs: DataFrame, shards: int, points: int = POINTS) -> DataFra
     def arc_of(hashes: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(positions, hashes.to_numpy()) % len(positions)).astype("int32")
 
-    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
-    rows = docs.withColumn("_arc", arc_of(place))
-    counts = {r["_arc"]: r["count"] for r in rows.groupBy("_arc").count().collect()}  # at most one row per virtual node
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("shard", "slot")]
+    rows = docs.select(F.struct(*kept).alias("doc"), F.xxhash64("doc_id").alias("hash"))
+    rows = rows.withColumn("arc", arc_of(F.shiftrightunsigned("hash", 1)))
+    counts = {r["arc"]: r["count"] for r in rows.groupBy("arc").count().collect()}  # at most one row per virtual node
     plan = fill([counts.get(a, 0) for a in range(len(owners))], owners.tolist(), shards)
-    parts = docs.sparkSession.createDataFrame(plan, "_arc int, _first long, _end long, shard int, _slot long")
-    ranked = rows.withColumn("_rank", F.expr("row_number() over (partition by _arc order by xxhash64(doc_id), doc_id) - 1"))
-    fits = (ranked["_arc"] == parts["_arc"]) & F.col("_rank").between(F.col("_first"), F.col("_end") - 1)
-    return ranked.join(F.broadcast(parts), fits).select(
-        *(ranked[c] for c in docs.columns), "shard", (F.col("_slot") + F.col("_rank") - F.col("_first")).alias("slot"))
+    parts = docs.sparkSession.createDataFrame(plan, "arc int, first long, end long, shard int, slot long")
+    ranked = rows.withColumn("rank", F.expr("row_number() over (partition by arc order by hash, doc.doc_id) - 1"))
+    return ranked.join(F.broadcast(parts), "arc").where("rank >= first and rank < end").select(
+        "doc.*", "shard", F.expr("slot + rank - first").alias("slot"))

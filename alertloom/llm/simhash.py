@@ -59,9 +59,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     id reachable over such links (the document's own, if it has none). Equal
     fingerprints collapse to one node before any comparison, so a text with
     a million copies costs one node. Other columns of ``docs`` are ignored.
+
+    A row without ``doc_id`` links nothing; it gets the group of its
+    fingerprint, or a null one if no row with an id has that fingerprint.
+    Rows that repeat an id are one document, whose group all their
+    fingerprints join.
     """
     prints = cut_lineage(fingerprints(docs, shingle))
-    nodes = cut_lineage(prints.groupBy("print").agg(F.min("doc_id").alias("id")))
-    groups = smallest_reachable(near_links(nodes, max_bits))
+    named = prints.where("doc_id is not null")
+    nodes = cut_lineage(named.groupBy("print").agg(F.min("doc_id").alias("id")))
+    repeated = named.groupBy("doc_id").agg(F.min("print").alias("a"), F.max("print").alias("b")).where("a <> b").select("doc_id")
+    # a repeated id links the nodes of its fingerprints
+    same = named.join(repeated, "doc_id").join(nodes, "print").select(F.col("doc_id").alias("id"), F.col("id").alias("other"))
+    groups = smallest_reachable(near_links(nodes, max_bits).union(same))
     nodes = nodes.join(groups, "id", "left").select("print", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(nodes, "print").select("doc_id", "print", "component_id")
+    return prints.join(nodes, "print", "left").select("doc_id", "print", "component_id")

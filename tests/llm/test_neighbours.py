@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from alertloom.llm.neighbours import nearest_neighbours
+from alertloom.llm.neighbours import fit_centres, nearest_neighbours, share_to_probe
 
 
 def test_recall_ties_and_odd_rows(spark):
@@ -33,6 +33,21 @@ def test_recall_ties_and_odd_rows(spark):
     assert nearest_neighbours(few, few).count() == 6
 
 
+def test_vectors_of_another_length_take_no_part(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(5)] + [(5, [1.0]), (6, [1.0, 2.0, 3.0]), (7, [])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in nearest_neighbours(table, table).collect()}
+    assert got == {(a, b) for a in range(5) for b in range(5) if a != b}
+
+
+def test_clear_groups_need_few_lists():
+    rng = np.random.default_rng(2)
+    grouped = np.repeat(rng.normal(size=(40, 24)) * 10, 50, axis=0) + rng.normal(size=(2000, 24))
+    for points, low, high in [(grouped, 0, 0.3), (rng.normal(size=(2000, 24)), 0.3, 1)]:
+        centres, own = fit_centres(points, 45)
+        assert low < share_to_probe(points, own, centres, 10, 0.97) <= high
+
+
 def test_small_lists_still_give_k_rows(spark):
     rng = np.random.default_rng(5)
     data = np.r_[rng.normal(size=(3, 8)) + 50, rng.normal(size=(15, 8))]  # the first three are far from all others

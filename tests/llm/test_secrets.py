@@ -50,3 +50,8 @@ def test_tables_keep_other_columns_and_odd_rows(spark):
     clean = {r.doc_id: (r.text, r.secrets) for r in redact_secrets(docs).collect()}
     assert clean[2] == ("é <assign>' end", "mine") and clean[0] == (None, "mine") and clean[5][0].endswith("x <access>")
     assert find_secrets(docs.limit(0)).count() == 0
+
+
+def test_a_text_with_very_many_secrets():
+    text = "é token=abc123XYZ 😀 " * 20_000
+    assert Scanner().spans(text) == expected(text)

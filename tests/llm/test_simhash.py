@@ -7,8 +7,9 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from alertloom.llm.components import smallest_reachable
+from alertloom.llm.components import _to_smallest, smallest_reachable
 from alertloom.llm.hamming import near_links
 from alertloom.llm.simhash import near_duplicates, text_fingerprint
 
@@ -65,3 +66,23 @@ def test_groups_of_documents(spark):
     assert got.columns == ["doc_id", "print", "component_id"]
     assert {r.doc_id: r.component_id for r in got.collect()} == want
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_missing_and_repeated_ids(spark):
+    rows = [(None, "alone"), (None, "a b c d"), (5, "a b c d"), (4, "quite other words"), (4, "a b c d"), (3, "quite other words"), (3, "quite other words")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in got if r.component_id) == [(0, 3), (3, 3), (3, 3), (4, 3), (4, 3), (5, 3)]
+    assert [r.doc_id for r in got if r.component_id is None] == [None]
+
+
+def test_one_id_with_most_links_is_split(spark):
+    links = spark.range(1, 20_001).selectExpr("id", "0L as other").union(spark.range(20_001, 20_100).selectExpr("id", "id - 1"))
+    got = smallest_reachable(links)
+    assert got.where("component = 0").count() == got.count() == 20_099
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        star = spark.range(1, 20_001).selectExpr("0L as id", "id as other")
+        rows = [r["count"] for r in _to_smallest(star).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert max(rows) < 20_000 / 2
