@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -54,6 +55,22 @@ def test_layout_is_gapless_and_keeps_shares():
     assert pieces.groupby("row")["length"].sum().tolist() == sizes.tolist()
 
 
+@pytest.mark.parametrize("weights", [[5, 3, 2], [1, 1, 6], [7, 1, 1]])
+def test_slots_are_dealt_in_turn(weights):
+    totals, quantum = [83, 40, 61], 4
+    mixture = Mixture(totals, weights, quantum)
+    left, sent, order = list(totals), [0] * 3, []
+    while any(left):
+        # the source whose next slot is due first by its target share sends it
+        source = min((s for s in range(3) if left[s]), key=lambda s: (Fraction(2 * sent[s] + 1, int(mixture.parts[s])), s))
+        size = min(quantum, left[source])
+        order += [(source, totals[source] - left[source] + k) for k in range(size)]
+        left[source] -= size
+        sent[source] += 1
+    place = mixture.places(np.array([s for s, _ in order]), np.array([t for _, t in order]))
+    assert place.tolist() == list(range(sum(totals)))
+
+
 @pytest.mark.parametrize("weights", [None, {"a": 3.0, "b": 1.0}])
 def test_pieces_of_documents(spark, weights):
     rng = random.Random(6)
