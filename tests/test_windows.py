@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from alertloom.operators import rules as R
 from alertloom.operators import windows as W
 from alertloom.session import register_functions
+from alertloom.sources.telemetry import build_events
 from tests.builders import NOW, at, events, window_rule
 
 
@@ -163,3 +164,16 @@ def test_one_group_is_spread_over_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert used > 4
+
+
+def test_window_rules_parse_each_payload_once(spark, capsys):
+    register_functions(spark)
+    rules, _ = R.compile_window_rules([window_rule(id=f"wd-{i}", dimensions=["region", "service"]) for i in range(3)])
+    raw = spark.createDataFrame([("a", "payments", "host-1", at(), at(), '{"region": "r", "failed": 1}')],
+                                "event_id STRING, topic STRING, source STRING, occurred_at TIMESTAMP, arrived_at TIMESTAMP, payload STRING")
+    ingested, _ = build_events(raw)
+    found = W.window_as_of(ingested, rules, now_col())
+    capsys.readouterr()
+    found.explain("formatted")
+    assert capsys.readouterr().out.count("from_json(") <= 2  # the parse itself, and its mention among the step's results
+    assert [(r["rule"], r["dims"], r["value"]) for r in found.orderBy("rule").collect()] == [(i, ["r", ""], 100.0) for i in range(3)]
