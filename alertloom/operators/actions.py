@@ -33,7 +33,7 @@ from alertloom.functions.evidence import utc_iso
 from alertloom.functions.json_text import one_document
 from alertloom.model import DEFAULT_SUCCESS_STATUSES, STR_MAP
 from alertloom.operators.rules import CASE_RULE_COLUMNS, RuleError, analyse
-from alertloom.session import register_functions, repeated_keys, strict_expressions, tried, value_of
+from alertloom.session import allow_repeated_keys, register_functions, strict_expressions, tried, value_of
 
 KEY = ["case_type_id", "classifier"]
 PAIR = ["action_id", *KEY]
@@ -380,8 +380,9 @@ def results(bound: DataFrame, replies: DataFrame, actions: list[ActionDef]) -> D
     names = spark.createDataFrame([(a.id, a.name) for a in actions] or [("", "")],
                                   "action_id STRING, action_name STRING")
     named = pair(bound)
-    with repeated_keys(spark):  # each body is parsed once, into its own column
-        j = bound.join(replies, named, "left").withColumn("doc", reply_document(F.col("body")))
+    allow_repeated_keys(spark)
+    # each body is parsed once, into its own column
+    j = bound.join(replies, named, "left").withColumn("doc", reply_document(F.col("body")))
     listed = F.coalesce(_by_action(actions, lambda a: F.col("status_code").isin(a.statuses)), F.lit(False))
     ok = F.col("bound") & F.col("transport_error").isNull() & F.col("status_code").isNotNull()
     success = ok & listed

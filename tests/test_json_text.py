@@ -39,3 +39,9 @@ def test_reply_bodies(spark):
         reply = bound.select(*X.PAIR, F.lit(200).alias("status_code"), F.lit(body).cast("string").alias("body"), F.lit(None).cast("string").alias("transport_error"))
         result = X.results(bound, reply, actions).first()
         assert result.successful and result.outputs == outputs, body
+
+
+def test_repeated_keys_count_in_every_copy_of_the_events(spark):
+    now = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    events, _ = build_events(spark.createDataFrame([("1", "t", None, now, now, '{"a":1,"a":2}')], TELEMETRY_SCHEMA))
+    assert [r.attributes for r in events.unionByName(events).collect()] == [{"a": "2"}] * 2
