@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from alertloom.functions.json_text import with_text_map
+from alertloom.operators import cases as C
+from alertloom.operators import detect as D
+from alertloom.operators import rules as R
+from tests.builders import NOW, at, case_type, event_rule, events
+from tests.test_cases import alerts, m
 
 
 def plan(df) -> str:
@@ -17,3 +22,17 @@ def test_payload_numbers_are_looked_for_once(spark):
     assert plan(out).count("RLIKE") == 1
     assert [r.attributes for r in out.orderBy("id").collect()] == [{"ref": "cu_1e50", "amount": "1.5", "n": str(k)} for k in range(2)]
 
+
+def test_conditions_are_evaluated_once(spark):
+    rules, _ = R.compile_event_rules(spark, [event_rule(condition="source = 'only-here'", name="x")])
+    found = D.rule_matches(events(spark, [("a", "payments", at(), {}, "only-here"), ("b", "payments", at(), {})]).repartition(2), rules)
+    assert plan(found.drop("condition")).count("= only-here") == 1
+    assert [r.event_id for r in found.collect()] == ["a"]
+
+
+def test_case_filters_are_evaluated_once(spark):
+    types, _ = R.compile_case_types(spark, [case_type(filter="severity = 'only-here'")])
+    claimed = C.classify(alerts(spark, [("a", "only-here", m()), ("b", "HIGH", m())]).repartition(2), types)
+    assert plan(claimed).count("= only-here") == 1
+    assert [r.event_id for r in claimed.collect()] == ["a"]
+
