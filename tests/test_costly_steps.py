@@ -36,3 +36,11 @@ def test_case_filters_are_evaluated_once(spark):
     assert plan(claimed).count("= only-here") == 1
     assert [r.event_id for r in claimed.collect()] == ["a"]
 
+
+def test_merging_a_batch_finds_the_alerts_once(spark):
+    types, _ = R.compile_case_types(spark, [case_type()])
+    found = alerts(spark, [("a", "HIGH", m()), ("b", "HIGH", m(), 5), ("c", "HIGH", m("us-east")), ("d", "HIGH", m("sa-east"), 5)])
+    merged = C.attach_or_open(C.fanout(C.classify(found, types)), types, F.lit(NOW) + F.expr("interval 1 minute"))
+    assert "marker" not in plan(merged)
+    assert {r.classifier: (r.origin, r.alert_count) for r in merged.collect()} == {
+        "eu-west": ("attached", 2), "us-east": ("untouched", 1), "sa-east": ("opened", 1)}
