@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from alertloom.operators import actions as X
 from alertloom.plans.case_queries import case_history
 from alertloom.plans.funnel import Funnel
-from alertloom.session import lasting_path, work_path
+from alertloom.session import cut_lineage, lasting_path, work_path
 from alertloom.sources.tables import rule_rows
 
 
@@ -80,7 +80,7 @@ def action_dispatch(spark: SparkSession, root: str, out_dir: str | None = None)
 def action_results(spark: SparkSession, root: str) -> DataFrame:
     """Success or failure of each (action, case), with inputs and outputs."""
     run = ActionRun(spark, root)
-    bound = run.bound()
+    bound = cut_lineage(run.bound())  # read twice: for the requests and for their results
     replies = X.dispatch(X.render(bound, run.actions), run.transport())
     return X.results(bound, replies, run.actions)
 
