@@ -154,6 +154,29 @@ def test_chunks_of_ticks_leave_results_unchanged(spark):
         assert whole[rule, m] == (expected, len(inside))
 
 
+def test_infinite_facts_count_only_while_in_the_window(spark):
+    register_functions(spark)
+    facts = ["1", "Infinity", "2", "-Infinity", "3", "1e308", "1e308", "4"]
+    ev = events(spark, [(f"e{i}", "payments", NOW + dt.timedelta(seconds=10 * i), {"x": x}) for i, x in enumerate(facts)])
+    rules, _ = R.compile_window_rules([window_rule(dimensions=[], function="SUM", fact_field="x", window_seconds=20)])
+    got = [r["value"] for r in W.window_values(ev, rules, breaching_only=False).orderBy("m").collect()]
+    assert got == [1, math.inf, math.inf, -math.inf, -math.inf, 1e308, math.inf, 1e308, 4]
+
+
+def test_many_groups_and_batches_give_the_same_windows(spark):
+    register_functions(spark)
+    rows = [(f"e{i}", "payments", NOW + dt.timedelta(seconds=7 * i), {"region": f"r{i % 5}", "x": str(i % 13)}) for i in range(400)]
+    rules, _ = R.compile_window_rules([window_rule(id=f"{f}-{w}", function=f, fact_field="x", window_seconds=w, threshold=3.0)
+                                       for f, w in [("SUM", 90), ("MAX", 40), ("AVERAGE", 600)]])
+    found = W.window_values(events(spark, rows), rules)
+    whole = sorted(found.collect())
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert whole and sorted(found.select("*").collect()) == whole
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_one_group_is_spread_over_tasks(spark):
     register_functions(spark)
     ev = events(spark, [(f"e{i}", "payments", NOW + dt.timedelta(hours=i), {}) for i in range(24 * 30)])
