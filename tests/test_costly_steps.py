@@ -8,6 +8,7 @@ from alertloom.functions.json_text import with_text_map
 from alertloom.operators import cases as C
 from alertloom.operators import detect as D
 from alertloom.operators import rules as R
+from alertloom.plans.funnel import Funnel
 from tests.builders import NOW, at, case_type, event_rule, events
 from tests.test_cases import alerts, m
 
@@ -44,3 +45,7 @@ def test_merging_a_batch_finds_the_alerts_once(spark):
     assert "marker" not in plan(merged)
     assert {r.classifier: (r.origin, r.alert_count) for r in merged.collect()} == {
         "eu-west": ("attached", 2), "us-east": ("untouched", 1), "sa-east": ("opened", 1)}
+
+
+def test_both_kinds_of_alerts_share_the_parsed_payloads(spark, small):
+    assert "from_json" not in plan(Funnel(spark, small).alerts)
