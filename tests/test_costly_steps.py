@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from alertloom.functions.json_text import with_text_map
 from alertloom.operators import cases as C
 from alertloom.operators import detect as D
 from alertloom.operators import rules as R
+from alertloom.operators import windows as W
 from alertloom.plans.funnel import Funnel
-from tests.builders import NOW, at, case_type, event_rule, events
+from tests.builders import NOW, at, case_type, event_rule, events, window_rule
 from tests.test_cases import alerts, m
 
 
@@ -49,3 +52,32 @@ def test_merging_a_batch_finds_the_alerts_once(spark):
 
 def test_both_kinds_of_alerts_share_the_parsed_payloads(spark, small):
     assert "from_json" not in plan(Funnel(spark, small).alerts)
+
+
+def longest_method(df) -> int:
+    """Bytes of the longest method that Spark generates for ``df``; the JVM compiles none above 8,000."""
+    spark = df.sparkSession
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan generates its code only when it runs
+    try:
+        code = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    return max(int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code))
+
+
+def test_window_alerts_of_many_rules_run_as_compiled_code(spark):
+    kinds = zip(["COUNT", "SUM", "AVERAGE", "MIN", "MAX", "PERCENTAGE", "COUNT", "SUM"],
+                ["GREATER_THAN", "GREATER_OR_EQUAL", "LESS_THAN", "LESS_OR_EQUAL"] * 2)
+    rules, _ = R.compile_window_rules([window_rule(id=f"r{n:02}", function=f, operator=o) for n, (f, o) in enumerate(kinds)])
+    ev = events(spark, [("a", "payments", at(), {"region": "r", "failed": "1"})])
+    assert longest_method(W.window_alerts(W.window_values(ev, rules), rules)) <= 8000
+
+
+def test_window_alerts_carry_their_dimensions_by_name(spark):
+    dimensions = {"none": [], "one": ["region"], "twice": ["region", "host", "region"]}
+    rules, _ = R.compile_window_rules([window_rule(id=k, dimensions=d) for k, d in dimensions.items()])
+    ev = events(spark, [("a", "payments", at(), {"region": "r", "failed": "1"})])
+    found = W.window_alerts(W.window_values(ev, rules), rules).select("detector_id", "attributes", "dimension_values")
+    assert {r[0]: (r[1], r[2]) for r in found.collect()} == {
+        "none": ({}, []), "one": ({"region": "r"}, ["r"]), "twice": ({"region": "r", "host": ""}, ["r", "", "r"])}
