@@ -81,3 +81,10 @@ def test_window_alerts_carry_their_dimensions_by_name(spark):
     found = W.window_alerts(W.window_values(ev, rules), rules).select("detector_id", "attributes", "dimension_values")
     assert {r[0]: (r[1], r[2]) for r in found.collect()} == {
         "none": ({}, []), "one": ({"region": "r"}, ["r"]), "twice": ({"region": "r", "host": ""}, ["r", "", "r"])}
+
+
+def test_case_types_are_asked_without_pattern_matching(spark):
+    types, _ = R.compile_case_types(spark, [case_type(filter="severity = 'HIGH'")])
+    claimed = C.classify(alerts(spark, [("a", "HIGH", m()), ("b", "LOW", m())]).repartition(2), types)
+    assert "split(" not in plan(claimed)
+    assert [(r.event_id, r.classifier) for r in claimed.collect()] == [("a", "eu-west")]
