@@ -6,12 +6,14 @@ import re
 
 from pyspark.sql import functions as F
 
+from alertloom.functions.attributes import attr_number
 from alertloom.functions.json_text import with_text_map
 from alertloom.operators import cases as C
 from alertloom.operators import detect as D
 from alertloom.operators import rules as R
 from alertloom.operators import windows as W
 from alertloom.plans.funnel import Funnel
+from alertloom.session import register_functions
 from tests.builders import NOW, at, case_type, event_rule, events, window_rule
 from tests.test_cases import alerts, m
 
@@ -88,3 +90,12 @@ def test_case_types_are_asked_without_pattern_matching(spark):
     claimed = C.classify(alerts(spark, [("a", "HIGH", m()), ("b", "LOW", m())]).repartition(2), types)
     assert "split(" not in plan(claimed)
     assert [(r.event_id, r.classifier) for r in claimed.collect()] == [("a", "eu-west")]
+
+
+def test_numbers_are_read_with_one_pattern(spark):
+    texts = {"\t 12.5\n": 12.5, "\x00-1e2": -100.0, "1d": 0.0, "1 2": 0.0, "\u00a05": 0.0, "": 0.0}
+    register_functions(spark)
+    read = spark.createDataFrame([({"n": t},) for t in texts], "attributes map<string, string>").repartition(2).select(
+        F.col("attributes")["n"], attr_number("attributes", "n"))
+    assert "regexp_replace" not in plan(read)
+    assert {r[0]: r[1] for r in read.collect()} == texts
